@@ -7,7 +7,7 @@ AQE's skew-join handling; the stem side holds one row per key, so splitting neve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import genre_of, stem_of, track_ids_of, train_folder, year_of
@@ -70,12 +70,22 @@ def mixes_with_files(clean: DataFrame, stems: DataFrame, lo: int | None = None,
                       "tracklist", "available_files", "files_count")
 
 
-def tracks_table(mixes: DataFrame, stems: DataFrame, feature_type: str = "mel") -> DataFrame:
+def available_occurrences(records: DataFrame, stems: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per tracklist id found on disk: ``track_pos`` is its 0-based place among the
+    record's matches (its index in ``available_files``); ``keep`` columns ride along.
+
+    The numbering window is partitioned by ``src_pos``, so a partition is one record's list.
+    """
+    matched = on_disk(tracklist_entries(records, keep=keep), stems)
+    w = Window.partitionBy("src_pos").orderBy("track_pos")
+    return matched.withColumn("track_pos", (F.row_number().over(w) - 1).cast("int"))
+
+
+def tracks_table(clean: DataFrame, stems: DataFrame, feature_type: str = "mel") -> DataFrame:
     """One row per available occurrence, with the audio path and the feature folder of its mix."""
-    occ = mixes.select("src_pos", "genre", "mix_id",
-                       F.posexplode("available_files").alias("track_pos", "track_id"))
+    occ = available_occurrences(clean, stems, keep=["genre", "mix_id"])
     return (occ.join(stems.select("track_id", "input_path"), "track_id")
-            .select("src_pos", F.col("track_pos").cast("int").alias("track_pos"), "track_id", "genre", "mix_id",
+            .select("src_pos", "track_pos", "track_id", "genre", "mix_id",
                     "input_path", train_folder("mix_id", feature_type).alias("output_path")))
 
 
@@ -107,3 +117,21 @@ def genre_file_report(raw: DataFrame, library: DataFrame, lo: int | None = None,
         F.count(F.lit(1)).alias("mix_count"),
         F.sum("files_count").cast("long").alias("files_count"),
     )
+
+
+def clean_records(raw: DataFrame) -> DataFrame:
+    """Records with genre and id list but without the year fill (for jobs that do not need it)."""
+    return raw.select("src_pos", "mix_id", genre_of("tags").alias("genre"), track_ids_of("tracklist").alias("tracklist"))
+
+
+def latest_capture(records: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per non-null ``mix_id``: the record with the latest ``captured_at``, ties to the
+    larger ``src_pos``. ``max_by`` combines map-side, so a mix with very many recaptures does not
+    gather its records in one task.
+    """
+    order = F.struct("captured_at", "src_pos")
+    payload = F.struct(*[F.col(c) for c in columns])
+    return (records.where(F.col("mix_id").isNotNull())
+            .groupBy("mix_id")
+            .agg(F.max_by(payload, order).alias("_latest"))
+            .select("mix_id", "_latest.*"))

@@ -44,7 +44,7 @@ def _bucket_offsets(b: DataFrame) -> DataFrame:
     return counts.select(
         _B,
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_rows").over(everything).alias("_total"),
+        F.sum("_bucket_rows").over(everything).alias("_all_rows"),
     )
 
 
@@ -61,8 +61,8 @@ def global_position(df: DataFrame, pos_col: str, out_col: str, tie_cols: list[st
     ranked = b.withColumn("_row", F.row_number().over(w)).join(offsets, _B, "left")
     out = ranked.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
     if total_col:
-        out = out.withColumn(total_col, F.col("_total"))
-    return out.drop(_B, "_row", "_offset", "_total")
+        out = out.withColumn(total_col, F.col("_all_rows"))
+    return out.drop(_B, "_row", "_offset", "_all_rows")
 
 
 def near_equal_batches(rank: Column, total: Column, target: int = 50) -> tuple[Column, Column]:

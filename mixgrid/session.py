@@ -75,3 +75,9 @@ def store_root(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, name: str) -> str:
     return os.path.join(store_root(spark), name)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
