@@ -78,3 +78,27 @@ def near_equal_batches(rank: Column, total: Column, target: int = 50) -> tuple[C
     batch = F.when(rank < head, F.floor(rank / (q + 1))).otherwise(rem + F.floor((rank - head) / q))
     size = F.when(rank < head, q + 1).otherwise(q)
     return batch.cast("int"), size.cast("int")
+
+
+def global_rank(df: DataFrame, order_cols: list[str], out_col: str, partitions: int | None = None,
+                total_col: str | None = None) -> DataFrame:
+    """0-based rank in ``order_cols`` order for any key distribution (ties must be broken by the
+    caller's columns).
+
+    Rows are range-partitioned on the full order key, so even one hot leading value is split
+    across tasks by the later columns. Offsets come from one count per partition: a table of at
+    most ``partitions`` rows, broadcast back to every task.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_part_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = counts.select("_part", F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_offset"),
+                            F.sum("_part_rows").over(everything).alias("_all_rows"))
+    w = Window.partitionBy("_part").orderBy(*order_cols)
+    ranked = parted.withColumn("_row", F.row_number().over(w)).join(F.broadcast(offsets), "_part")
+    out = ranked.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
+    if total_col:
+        out = out.withColumn(total_col, F.col("_all_rows"))
+    return out.drop("_part", "_row", "_offset", "_all_rows")

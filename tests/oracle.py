@@ -28,9 +28,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
@@ -53,8 +53,40 @@ def rows_of_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return round(x, 2)
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(r):
-    return tuple((x is None, str(x)) for x in r)
+    return tuple((x is None, str(_coarse(x))) for x in r)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _same_rows(got, expected) -> bool:
+    if len(got) != len(expected):
+        return False
+    if all(_close(a, b) for a, b in zip(got, expected)):
+        return True
+    pending = list(expected)
+    for row in got:
+        for i, cand in enumerate(pending):
+            if _close(row, cand):
+                pending.pop(i)
+                break
+        else:
+            return False
+    return True
 
 
 def assert_matches_sql(df, data_dir: str, sql: str):
@@ -63,7 +95,7 @@ def assert_matches_sql(df, data_dir: str, sql: str):
     got = rows_of_spark(df)
     got_sorted = sorted(got, key=_key)
     exp_sorted = sorted(expected, key=_key)
-    if got_sorted != exp_sorted:
-        extra = [r for r in got_sorted if r not in exp_sorted][:5]
-        missing = [r for r in exp_sorted if r not in got_sorted][:5]
+    if not _same_rows(got_sorted, exp_sorted):
+        extra = [r for r in got_sorted if not any(_close(r, e) for e in exp_sorted)][:5]
+        missing = [r for r in exp_sorted if not any(_close(r, g) for g in got_sorted)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(expected)} expected; extra {extra}; missing {missing}")
