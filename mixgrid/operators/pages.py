@@ -138,12 +138,18 @@ def listings(pages: DataFrame) -> DataFrame:
 
 
 def tracklist_entries(pages: DataFrame) -> DataFrame:
-    """Identified tracklist entries of every mix page, with the page's mix title.
+    """Identified tracklist entries of the latest usable capture of every mix page."""
+    return tracklist_entries_of(chosen_captures(pages))
+
+
+def tracklist_entries_of(captures: DataFrame) -> DataFrame:
+    """Identified tracklist entries of the given captures ``(url, fetched_at, html)``, with the
+    page's mix title.
 
     Entries are ``<span data-youtubeid>`` elements inside an ``<li>`` inside an ``<ol>``; a
     repeated id keeps its first position and the artist and title of its last occurrence.
     """
-    els = cut_lineage(page_elements(chosen_captures(pages), tags=["title", "span"]))
+    els = cut_lineage(page_elements(captures, tags=["title", "span"]))
     titles = (els.where(F.col("tag") == "title").groupBy("url")
               .agg(F.min_by("text", "pos").alias("_title")))
     tags = F.col("path_tags")

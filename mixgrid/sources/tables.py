@@ -69,3 +69,16 @@ def read_tempos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "playlist_seeds")
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Table ``name`` of ``data_dir`` as a file stream with its fixed schema.
+
+    A table stored as a folder is streamed as it is; a single-file table is streamed from its
+    folder with a file-name filter, because a file stream needs a folder to watch.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
