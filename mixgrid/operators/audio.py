@@ -90,12 +90,16 @@ def track_features(decoded: DataFrame) -> DataFrame:
 
 
 def mel_decibels(frame_rows: DataFrame) -> DataFrame:
-    """Mel power in dB relative to each file's peak, floored at -80 dB (silence gives 0 dB)."""
-    peaks = frame_rows.groupBy("path").agg(F.max(F.array_max("mel")).alias("_peak"))
+    """Mel power in dB relative to each file's peak, floored at -80 dB (silence gives 0 dB).
+
+    The peak is a window over the file's frames, so the frames (a Python step) are produced once
+    rather than once for a peak aggregate and again for the join back.
+    """
+    peak = F.max(F.array_max("mel")).over(Window.partitionBy("path"))
     ref = F.lit(10.0) * F.log10(F.greatest(F.col("_peak").cast("double"), F.lit(1e-10)))
     db = F.transform("mel", lambda v: F.greatest(
         F.lit(10.0) * F.log10(F.greatest(v.cast("double"), F.lit(1e-10))) - ref, F.lit(-80.0)).cast("float"))
-    return frame_rows.join(peaks, "path").select("path", "frame_idx", db.alias("mel_db"))
+    return frame_rows.withColumn("_peak", peak).select("path", "frame_idx", db.alias("mel_db"))
 
 
 def feature_records(decoded: DataFrame, frame_rows: DataFrame) -> DataFrame:
