@@ -70,23 +70,29 @@ def mixes_with_files(clean: DataFrame, stems: DataFrame, lo: int | None = None,
                       "tracklist", "available_files", "files_count")
 
 
-def available_occurrences(records: DataFrame, stems: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def available_occurrences(records: DataFrame, stems: DataFrame, keep: list[str] | None = None,
+                          stem_cols: list[str] | None = None) -> DataFrame:
     """One row per tracklist id found on disk: ``track_pos`` is its 0-based place among the
-    record's matches (its index in ``available_files``); ``keep`` columns ride along.
+    record's matches (its index in ``available_files``); ``keep`` columns ride along, and
+    ``stem_cols`` of the matching stem are attached by the same join.
 
-    The numbering window is partitioned by ``src_pos``, so a partition is one record's list.
+    Stems are unique per id, so the inner join both filters and attaches. The numbering window is
+    partitioned by ``src_pos``, so a partition is one record's list.
     """
-    matched = on_disk(tracklist_entries(records, keep=keep), stems)
+    entries = tracklist_entries(records, keep=keep)
+    if stem_cols:
+        matched = entries.join(stems.select("track_id", *stem_cols), "track_id")
+    else:
+        matched = on_disk(entries, stems)
     w = Window.partitionBy("src_pos").orderBy("track_pos")
     return matched.withColumn("track_pos", (F.row_number().over(w) - 1).cast("int"))
 
 
 def tracks_table(clean: DataFrame, stems: DataFrame, feature_type: str = "mel") -> DataFrame:
     """One row per available occurrence, with the audio path and the feature folder of its mix."""
-    occ = available_occurrences(clean, stems, keep=["genre", "mix_id"])
-    return (occ.join(stems.select("track_id", "input_path"), "track_id")
-            .select("src_pos", "track_pos", "track_id", "genre", "mix_id",
-                    "input_path", train_folder("mix_id", feature_type).alias("output_path")))
+    occ = available_occurrences(clean, stems, keep=["genre", "mix_id"], stem_cols=["input_path"])
+    return occ.select("src_pos", "track_pos", "track_id", "genre", "mix_id",
+                      "input_path", train_folder("mix_id", feature_type).alias("output_path"))
 
 
 def files_per_mix(raw: DataFrame, stems: DataFrame, keep: list[str] | None = None) -> DataFrame:

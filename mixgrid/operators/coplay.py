@@ -73,7 +73,7 @@ def _subsets(arr: Column) -> Column:
                        lambda m: F.filter(arr, lambda x, i: F.floor(m / F.pow(F.lit(2), i)) % 2 == 1))
 
 
-def similar_mixes(raw: DataFrame, k: int = 5, hot_threshold: int = 1000, max_hot: int = 10) -> DataFrame:
+def similar_mixes(raw: DataFrame, k: int = 5, hot_threshold: int = 256, max_hot: int = 10) -> DataFrame:
     """For every record, the ``k`` other records sharing the most distinct tracks (ties: smaller
     ``src_pos``); records sharing nothing give no rows. Exact; see the module notes."""
     sets = record_id_sets(raw)
@@ -82,30 +82,37 @@ def similar_mixes(raw: DataFrame, k: int = 5, hot_threshold: int = 1000, max_hot
     flagged = entries.join(df, "track_id").withColumn("_hot", F.col("_df") > hot_threshold)
     cold = flagged.where(~F.col("_hot")).select("track_id", "src_pos")
     hot = flagged.where(F.col("_hot")).select("track_id", "src_pos")
-
-    via_cold = (cold.join(cold.select("track_id", F.col("src_pos").alias("b")), "track_id")
-                .where(F.col("src_pos") != F.col("b")).select(F.col("src_pos").alias("a"), "b"))
-
     hot_sets = hot.groupBy("src_pos").agg(F.array_sort(F.collect_list("track_id")).alias("_h"))
+
+    # Pairs sharing a cold track: the cold overlap is counted while the pairs are formed, and the
+    # hot overlap is added from the two records' (short) hot-track lists.
+    cold_overlap = (cold.join(cold.select("track_id", F.col("src_pos").alias("b")), "track_id")
+                    .where(F.col("src_pos") != F.col("b"))
+                    .groupBy(F.col("src_pos").alias("a"), "b").agg(F.count(F.lit(1)).alias("_cold")))
+    ha = hot_sets.select(F.col("src_pos").alias("a"), F.col("_h").alias("_ha"))
+    hb = hot_sets.select(F.col("src_pos").alias("b"), F.col("_h").alias("_hb"))
+    hot_overlap = F.coalesce(F.size(F.array_intersect("_ha", "_hb")), F.lit(0))
+    via_cold = (cold_overlap.join(ha, "a", "left").join(hb, "b", "left")
+                .select("a", "b", (F.col("_cold") + hot_overlap).cast("long").alias("shared")))
+
+    # Pairs sharing only hot tracks: subset leaders (exact by the dominance argument), plus direct
+    # pairs for records with too many hot tracks to enumerate subsets.
     small = hot_sets.where(F.size("_h") <= max_hot).select("src_pos", F.explode(_subsets(F.col("_h"))).alias("_t"))
     first = Window.partitionBy("_t").orderBy("src_pos")
     leaders = small.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k + 1) \
         .select("_t", F.col("src_pos").alias("b"))
     via_subsets = (small.join(leaders, "_t").where(F.col("src_pos") != F.col("b"))
                    .select(F.col("src_pos").alias("a"), "b"))
-
     crowded = hot_sets.where(F.size("_h") > max_hot).select("src_pos")
-    crowded_hot = hot.join(crowded, "src_pos")
-    direct = (crowded_hot.join(hot.select("track_id", F.col("src_pos").alias("b")), "track_id")
+    direct = (hot.join(crowded, "src_pos").join(hot.select("track_id", F.col("src_pos").alias("b")), "track_id")
               .where(F.col("src_pos") != F.col("b")).select(F.col("src_pos").alias("a"), "b"))
-    via_crowded = direct.unionByName(direct.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-    cands = via_cold.unionByName(via_subsets).unionByName(via_crowded).distinct()
+    hot_pairs = via_subsets.unionByName(direct).unionByName(direct.select(F.col("b").alias("a"), F.col("a").alias("b")))
     left = sets.select(F.col("src_pos").alias("a"), F.col("ids").alias("_ia"))
     right = sets.select(F.col("src_pos").alias("b"), F.col("ids").alias("_ib"))
-    scored = (cands.join(left, "a").join(right, "b")
-              .select("a", "b", F.size(F.array_intersect("_ia", "_ib")).cast("long").alias("shared"))
-              .where(F.col("shared") >= 1))
+    via_hot = (hot_pairs.distinct().join(left, "a").join(right, "b")
+               .select("a", "b", F.size(F.array_intersect("_ia", "_ib")).cast("long").alias("shared")))
+
+    scored = via_cold.unionByName(via_hot).groupBy("a", "b").agg(F.max("shared").alias("shared"))
     order = Window.partitionBy("a").orderBy(F.col("shared").desc(), F.col("b").asc())
     return (scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
             .select(F.col("a").alias("src_pos"), "rank", F.col("b").alias("other_src_pos"), "shared"))
