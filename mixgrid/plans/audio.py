@@ -22,7 +22,13 @@ STRETCHED_PREFIX = "bpm_adjusted_"
 
 
 def _blobs(spark, data_dir):
-    return read_audio(spark, data_dir)
+    """The audio blobs, spread over all cores when the table has fewer splits than cores (a small
+    table in few row groups); a large table already has many more splits and is read as it is."""
+    blobs = read_audio(spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if blobs.rdd.getNumPartitions() < cores:
+        blobs = blobs.repartition(cores, "path")
+    return blobs
 
 
 def _dataset_key(data_dir: str) -> str:
@@ -59,7 +65,7 @@ def feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_pending_frames(spark: SparkSession, blobs: DataFrame, store: str, batches: int = 1) -> int:
-    """Append frame features of files with no rows in ``store``; returns the files appended.
+    """Append frame features of files with no rows in ``store``; returns the files considered.
 
     Work is split into ``batches`` appends by a hash of the path, each a complete unit: a stopped
     run loses at most the batch in flight, and a rerun picks up exactly the files still missing.
@@ -73,11 +79,8 @@ def extract_pending_frames(spark: SparkSession, blobs: DataFrame, store: str, ba
     done = 0
     for b in range(batches):
         part = pending.where(F.pmod(F.xxhash64("path"), F.lit(batches)) == b)
-        rows = au.frames(part)
-        files = rows.select("path").distinct().count()
-        if files:
-            rows.write.mode("append").parquet(store)
-            done += files
+        au.frames(part).write.mode("append").parquet(store)
+        done += part.count()
     return done
 
 
