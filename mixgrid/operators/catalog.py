@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import genre_of, stem_of, track_ids_of, train_folder, year_of
 from mixgrid.operators.ordering import fill_forward, global_position
+from mixgrid.session import cut_lineage
 
 
 def clean_catalog(raw: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def mixes_with_files(clean: DataFrame, stems: DataFrame, lo: int | None = None,
         out = out.where(F.col("files_count") >= lo)
     if hi is not None:
         out = out.where(F.col("files_count") <= hi)
-    out = global_position(out, "src_pos", "mix_pos")
+    out = global_position(cut_lineage(out), "src_pos", "mix_pos")
     return out.select("src_pos", "mix_pos", "mix_id", "genre", "year", "tracks_identified", "tracks_total",
                       "tracklist", "available_files", "files_count")
 

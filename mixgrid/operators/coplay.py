@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import track_ids_of
+from mixgrid.session import cut_lineage
 
 
 def record_id_sets(raw: DataFrame) -> DataFrame:
@@ -75,11 +76,14 @@ def _subsets(arr: Column) -> Column:
 
 def similar_mixes(raw: DataFrame, k: int = 5, hot_threshold: int = 256, max_hot: int = 10) -> DataFrame:
     """For every record, the ``k`` other records sharing the most distinct tracks (ties: smaller
-    ``src_pos``); records sharing nothing give no rows. Exact; see the module notes."""
-    sets = record_id_sets(raw)
+    ``src_pos``); records sharing nothing give no rows. Exact; see the module notes.
+
+    The id sets and the flagged entries feed several branches, so each is materialised once.
+    """
+    sets = cut_lineage(record_id_sets(raw))
     entries = sets.select("src_pos", F.explode("ids").alias("track_id"))
     df = entries.groupBy("track_id").agg(F.count(F.lit(1)).alias("_df"))
-    flagged = entries.join(df, "track_id").withColumn("_hot", F.col("_df") > hot_threshold)
+    flagged = cut_lineage(entries.join(df, "track_id").withColumn("_hot", F.col("_df") > hot_threshold))
     cold = flagged.where(~F.col("_hot")).select("track_id", "src_pos")
     hot = flagged.where(F.col("_hot")).select("track_id", "src_pos")
     hot_sets = hot.groupBy("src_pos").agg(F.array_sort(F.collect_list("track_id")).alias("_h"))

@@ -23,26 +23,29 @@ def fill_forward(df: DataFrame, pos_col: str, value_col: str, out_col: str,
                  width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Carry the last non-null ``value_col`` forward in ``pos_col`` order over the whole table.
 
-    Rows before the first non-null value stay null. ``pos_col`` must be unique.
+    Rows before the first non-null value stay null. ``pos_col`` must be unique. The per-bucket
+    summary reads only the position and value columns of the input and combines map-side, so
+    for a scanned input it costs a narrow second scan; give a heavy input materialised.
     """
     b = _bucketed(df, pos_col, width)
     value = F.col(value_col)
     summary = b.groupBy(_B).agg(F.max_by(value, F.when(value.isNotNull(), F.col(pos_col))).alias("_bucket_last"))
-    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(_B, F.last("_bucket_last", ignorenulls=True).over(before).alias("_carry"))
     within = Window.partitionBy(_B).orderBy(pos_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = b.withColumn("_within", F.last(value, ignorenulls=True).over(within))
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(_B, F.last("_bucket_last", ignorenulls=True).over(before).alias("_carry"))
     return (filled.join(carry, _B, "left")
             .withColumn(out_col, F.coalesce(F.col("_within"), F.col("_carry")))
             .drop(_B, "_within", "_carry"))
 
 
-def _bucket_offsets(b: DataFrame) -> DataFrame:
-    counts = b.groupBy(_B).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _offsets(ranked: DataFrame, key: str, rows: str) -> DataFrame:
+    """Rows before each bucket (or partition) and the table total, from one row per bucket."""
+    counts = ranked.groupBy(key).agg(F.max(rows).alias("_bucket_rows"))
+    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.select(
-        _B,
+        key,
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_offset"),
         F.sum("_bucket_rows").over(everything).alias("_all_rows"),
     )
@@ -52,14 +55,15 @@ def global_position(df: DataFrame, pos_col: str, out_col: str, tie_cols: list[st
                     width: int = DEFAULT_BUCKET_WIDTH, total_col: str | None = None) -> DataFrame:
     """0-based rank of each row in ``(pos_col, *tie_cols)`` order over the whole table.
 
-    Optionally adds ``total_col``, the table's row count, without a cross join.
+    Optionally adds ``total_col``, the table's row count, without a cross join. The bucket sizes
+    are a second, narrow pass over the input, so a heavy input should be given materialised.
     """
     b = _bucketed(df, pos_col, width)
-    offsets = _bucket_offsets(b)
     order = [F.col(pos_col)] + [F.col(c) for c in (tie_cols or [])]
     w = Window.partitionBy(_B).orderBy(*order)
-    ranked = b.withColumn("_row", F.row_number().over(w)).join(offsets, _B, "left")
-    out = ranked.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
+    ranked = b.withColumn("_row", F.row_number().over(w))
+    out = ranked.join(_offsets(ranked, _B, "_row"), _B, "left")
+    out = out.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
     if total_col:
         out = out.withColumn(total_col, F.col("_all_rows"))
     return out.drop(_B, "_row", "_offset", "_all_rows")
@@ -87,18 +91,15 @@ def global_rank(df: DataFrame, order_cols: list[str], out_col: str, partitions:
 
     Rows are range-partitioned on the full order key, so even one hot leading value is split
     across tasks by the later columns. Offsets come from one count per partition: a table of at
-    most ``partitions`` rows, broadcast back to every task.
+    most ``partitions`` rows, broadcast back to every task. The counts are a second, narrow pass
+    over the input, so a heavy input should be given materialised.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_part_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = counts.select("_part", F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_offset"),
-                            F.sum("_part_rows").over(everything).alias("_all_rows"))
     w = Window.partitionBy("_part").orderBy(*order_cols)
-    ranked = parted.withColumn("_row", F.row_number().over(w)).join(F.broadcast(offsets), "_part")
-    out = ranked.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
+    ranked = parted.withColumn("_row", F.row_number().over(w))
+    out = ranked.join(F.broadcast(_offsets(ranked, "_part", "_row")), "_part")
+    out = out.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
     if total_col:
         out = out.withColumn(total_col, F.col("_all_rows"))
     return out.drop("_part", "_row", "_offset", "_all_rows")

@@ -11,6 +11,7 @@ from mixgrid.operators import catalog as cat
 from mixgrid.operators import reports as rep
 from mixgrid.operators.ordering import global_position, near_equal_batches
 from mixgrid.plans.catalog import CATALOG_CTES_SQL, CLEAN_SQL, GENRE_SQL, STEMS_SQL, TITLE_YEAR_SQL, stems, tracks
+from mixgrid.session import cut_lineage
 from mixgrid.sources.tables import MIX_CATALOG_COLUMNS, read_catalog, read_library
 
 # Genres removed by exclude_genres: two non-genre tags, two kinds of show and three unwanted genres.
@@ -345,7 +346,7 @@ def select_genres(spark: SparkSession, data_dir: str, genres: list[str] | None =
 
 def assign_batches(spark: SparkSession, data_dir: str, target: int = 50) -> DataFrame:
     """Track occurrences on disk cut into contiguous near-equal batches of about ``target`` rows."""
-    occ = tracks(spark, data_dir).select("src_pos", "track_pos", "track_id")
+    occ = cut_lineage(tracks(spark, data_dir).select("src_pos", "track_pos", "track_id"))
     ranked = global_position(occ, "src_pos", "_rank", tie_cols=["track_pos"], total_col="_total")
     batch, size = near_equal_batches(F.col("_rank"), F.col("_total"), target)
     return ranked.select("src_pos", "track_pos", "track_id", batch.alias("batch_id"), size.alias("batch_size"))
