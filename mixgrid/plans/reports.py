@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixgrid.functions.columns import genre_of, starts_with_year
+from mixgrid.functions.columns import genre_of, starts_with_year, stem_of
 from mixgrid.operators import catalog as cat
 from mixgrid.operators import reports as rep
 from mixgrid.operators.ordering import global_position, near_equal_batches
@@ -237,6 +237,14 @@ SELECT genre, count(*) AS identified, count(*) FILTER (WHERE on_disk) AS on_disk
 FROM f GROUP BY genre
 """
 
+# Reference SQL: library files whose stem no catalog tracklist lists.
+LIBRARY_ORPHANS_SQL = rf"""WITH {WANTED_SQL}
+SELECT path, track_id, length FROM (
+  SELECT path, length, regexp_replace(regexp_extract(path, '[^/]*$'), '(?s)^(.+)\.[^.]*$', '\1') AS track_id
+  FROM library_files
+) WHERE track_id NOT IN (SELECT track_id FROM wanted WHERE track_id IS NOT NULL)
+"""
+
 
 def _raw(spark, data_dir):
     return read_catalog(spark, data_dir)
@@ -401,3 +409,11 @@ def genre_balanced_sample(spark: SparkSession, data_dir: str, per_genre: int = 1
     """At most ``per_genre`` records of every genre, chosen repeatably."""
     records = _raw(spark, data_dir).select("src_pos", genre_of("tags").alias("genre"))
     return rep.balanced_sample(records, per_genre)
+
+
+def library_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Library files whose stem no catalog tracklist lists: candidates for clean-up or for a
+    missing catalog capture."""
+    library = read_library(spark, data_dir).select("path", stem_of("path").alias("track_id"), "length")
+    return library.join(rep.wanted_ids(_raw(spark, data_dir)), "track_id", "left_anti").select(
+        "path", "track_id", "length")
