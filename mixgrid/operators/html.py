@@ -40,9 +40,10 @@ _ARROW_SCHEMA = pa.schema([
 class _ElementCollector(HTMLParser):
     """Tracks open elements on a stack and records each element when it closes."""
 
-    def __init__(self, keep: frozenset | None):
+    def __init__(self, keep: frozenset | None, with_attr: str | None = None):
         super().__init__(convert_charrefs=True)
         self.keep = keep
+        self.with_attr = with_attr
         self.stack: list[dict] = []
         self.chunks: list[str] = []
         self.done: list[dict] = []
@@ -57,7 +58,10 @@ class _ElementCollector(HTMLParser):
 
     def _close(self, el):
         el["end_pos"] = self.count - 1
-        if self.keep is None or el["tag"] in self.keep:
+        wanted = self.keep is None or el["tag"] in self.keep
+        if wanted and self.with_attr is not None:
+            wanted = any(k == self.with_attr for k, _ in el["attrs"])
+        if wanted:
             el["text"] = "".join(self.chunks[el["text_start"]:])
             self.done.append(el)
 
@@ -110,15 +114,16 @@ def _first_of_each(attrs: list[tuple]) -> list[tuple]:
     return out
 
 
-def parse_page(html: str, keep: frozenset | None = None) -> list[dict]:
-    """Elements of one page in document order (only tags in ``keep`` when given)."""
-    collector = _ElementCollector(keep)
+def parse_page(html: str, keep: frozenset | None = None, with_attr: str | None = None) -> list[dict]:
+    """Elements of one page in document order (only tags in ``keep``, and only elements carrying
+    the attribute ``with_attr``, when given)."""
+    collector = _ElementCollector(keep, with_attr)
     collector.feed(html)
     return collector.finish()
 
 
 def _elements_of_batches(batches: Iterator[pa.RecordBatch], keep: frozenset | None,
-                         flush_rows: int) -> Iterator[pa.RecordBatch]:
+                         flush_rows: int, with_attr: str | None = None) -> Iterator[pa.RecordBatch]:
     cols = {name: [] for name in _ARROW_SCHEMA.names}
 
     def flush():
@@ -132,7 +137,7 @@ def _elements_of_batches(batches: Iterator[pa.RecordBatch], keep: frozenset | No
         for url, fetched_at, html in zip(data["url"], data["fetched_at"], data["html"]):
             if html is None:
                 continue
-            for el in parse_page(html, keep):
+            for el in parse_page(html, keep, with_attr):
                 cols["url"].append(url)
                 cols["fetched_at"].append(fetched_at)
                 cols["pos"].append(el["pos"])
@@ -149,15 +154,17 @@ def _elements_of_batches(batches: Iterator[pa.RecordBatch], keep: frozenset | No
         yield flush()
 
 
-def page_elements(pages: DataFrame, tags: list[str] | None = None, flush_rows: int = 4096) -> DataFrame:
-    """``pages(url, fetched_at, html)`` -> element rows (all tags, or only ``tags``).
+def page_elements(pages: DataFrame, tags: list[str] | None = None, flush_rows: int = 4096,
+                  with_attr: str | None = None) -> DataFrame:
+    """``pages(url, fetched_at, html)`` -> element rows (all tags, or only ``tags``; only elements
+    carrying ``with_attr`` when given).
 
     Positions and ancestor paths always count every element, so they agree between calls with
-    different ``tags``. Attribute values are entity-decoded; a repeated attribute keeps the first.
+    different filters. Attribute values are entity-decoded; a repeated attribute keeps the first.
     """
     keep = frozenset(tags) if tags else None
 
     def run(batches):
-        return _elements_of_batches(batches, keep, flush_rows)
+        return _elements_of_batches(batches, keep, flush_rows, with_attr)
 
     return pages.select("url", "fetched_at", "html").mapInArrow(run, ELEMENT_SCHEMA)

@@ -213,7 +213,7 @@ def list_links(pages: DataFrame, url_mark: str = ARTIST_INDEX_MARK) -> DataFrame
 
 def artists(pages: DataFrame, css_class: str = "artist") -> DataFrame:
     """Distinct stripped texts of elements whose class list contains ``css_class``, with page counts."""
-    els = page_elements(chosen_captures(pages))
+    els = page_elements(chosen_captures(pages), with_attr="class")
     classes = F.split(F.coalesce(F.col("attrs").getItem("class"), F.lit("")), r"[ \t\n\r\f]+")
     marked = els.where(F.array_contains(classes, css_class))
     name = F.regexp_replace("text", r"^[ \t\n\r\f\x0b]+|[ \t\n\r\f\x0b]+$", "")

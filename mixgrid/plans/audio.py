@@ -185,18 +185,23 @@ def extended_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.extended_descriptors(_blobs(spark, data_dir))
 
 
-def _track_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The WAV blob of each track id (smallest path when a track has several files)."""
-    blobs = _blobs(spark, data_dir).select(cut_last_dot(file_name_of("path")).alias("track_id"), "path", "content")
-    first = blobs.groupBy("track_id").agg(F.min("path").alias("path"))
-    return blobs.join(first, ["track_id", "path"])
+def _track_audio(spark: SparkSession, data_dir: str, track_ids: DataFrame) -> DataFrame:
+    """The WAV blob of each wanted track id (smallest path when a track has several files).
+
+    Paths are chosen from names alone; only the chosen blobs' contents are then read, by a join
+    on path against that short list.
+    """
+    blobs = _blobs(spark, data_dir)
+    names = blobs.select(cut_last_dot(file_name_of("path")).alias("track_id"), "path")
+    chosen = names.join(track_ids.distinct(), "track_id").groupBy("track_id").agg(F.min("path").alias("path"))
+    return blobs.select("path", "content").join(chosen, "path")
 
 
 def _stretched(spark: SparkSession, data_dir: str):
     """Distinct (file, ratio) stretch jobs of the playlists, each run once on its track's audio."""
-    rows = playlists(spark, data_dir).withColumn("track_id", cut_last_dot("file"))
+    rows = cut_lineage(playlists(spark, data_dir).withColumn("track_id", cut_last_dot("file")))
     jobs = (rows.select("file", "track_id", F.col("stretch_ratio").alias("ratio")).distinct()
-            .join(_track_audio(spark, data_dir), "track_id"))
+            .join(_track_audio(spark, data_dir, rows.select("track_id")), "track_id"))
     return cut_lineage(au.stretch_files(jobs)), rows
 
 
@@ -221,7 +226,7 @@ def audit_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = stretched.where(F.col("error").isNull())
     blobs_after = ok.select(F.concat_ws("|", "file", F.col("ratio").cast("string")).alias("path"), "content")
     after = au.estimate_tempo(au.onset_strength(au.mel_decibels(au.frames(blobs_after))), au.decode(blobs_after))
-    originals = (_track_audio(spark, data_dir)
+    originals = (_track_audio(spark, data_dir, rows.select("track_id"))
                  .join(rows.select("file", "track_id").distinct(), "track_id")
                  .join(ok.select("file").distinct(), "file").select("file", "path", "content"))
     before = au.estimate_tempo(au.onset_strength(au.mel_decibels(au.frames(originals))), au.decode(originals))

@@ -16,7 +16,7 @@ from mixgrid.operators import catalog as cat
 from mixgrid.session import cut_lineage, store_path
 from mixgrid.sources.tables import read_catalog, read_library
 
-# Reference SQL building blocks (DuckDB): library stems, genre of a tag list, year of a title,
+# SQL building blocks (DuckDB dialect) for the equivalent statements below: library stems, genre of a tag list, year of a title,
 # clean mixes with the year carried forward, tracklist entries and entries found on disk.
 STEMS_SQL = r"""stems AS (
   SELECT regexp_replace(regexp_extract(path, '[^/]*$'), '(?s)^(.+)\.[^.]*$', '\1') AS track_id, path
@@ -47,26 +47,26 @@ WITH_FILES_SQL = """with_files AS (
 )"""
 CATALOG_CTES_SQL = f"WITH {STEMS_SQL}, {CLEAN_SQL}, {ENTRIES_SQL}, {WITH_FILES_SQL}"
 
-# Reference SQL: mixes and available file occurrences per genre, mixes with 5 to 20 files.
+# Same result in SQL (DuckDB dialect): mixes and available file occurrences per genre, mixes with 5 to 20 files.
 GENRE_REPORT_SQL = f"""{CATALOG_CTES_SQL}
 SELECT genre, count(*) AS mix_count, CAST(sum(files_count) AS BIGINT) AS files_count
 FROM with_files WHERE files_count BETWEEN 5 AND 20 AND genre IS NOT NULL
 GROUP BY genre
 """
 
-# Reference SQL: clean mixes.
+# Same result in SQL (DuckDB dialect): clean mixes.
 CLEAN_CATALOG_SQL = f"""WITH {CLEAN_SQL}
 SELECT src_pos, mix_id, genre, year, tracks_identified, tracks_total, tracklist FROM clean
 """
 
-# Reference SQL: clean mixes with their tracks on disk, renumbered.
+# Same result in SQL (DuckDB dialect): clean mixes with their tracks on disk, renumbered.
 MIXES_WITH_FILES_SQL = f"""{CATALOG_CTES_SQL}
 SELECT src_pos, row_number() OVER (ORDER BY src_pos) - 1 AS mix_pos, mix_id, genre, year,
        tracks_identified, tracks_total, tracklist, available_files, files_count
 FROM with_files
 """
 
-# Reference SQL: one row per available track occurrence.
+# Same result in SQL (DuckDB dialect): one row per available track occurrence.
 TRACKS_TABLE_SQL = f"""{CATALOG_CTES_SQL}
 SELECT m.src_pos, CAST(row_number() OVER (PARTITION BY m.src_pos ORDER BY m.list_pos) - 1 AS INTEGER) AS track_pos,
        m.track_id, m.genre, m.mix_id, s.input_path,
@@ -74,14 +74,14 @@ SELECT m.src_pos, CAST(row_number() OVER (PARTITION BY m.src_pos ORDER BY m.list
 FROM matched m JOIN (SELECT track_id, min(path) AS input_path FROM stems GROUP BY track_id) s USING (track_id)
 """
 
-# Reference SQL: the exported mix list with its lists as compact JSON text.
+# Same result in SQL (DuckDB dialect): the exported mix list with its lists as compact JSON text.
 MIX_OUTPUT_SQL = f"""{CATALOG_CTES_SQL}
 SELECT src_pos, mix_id, year, genre, tracks_total, tracks_identified, files_count AS tracks_in_files,
        CAST(to_json(tracklist) AS VARCHAR) AS tracklist, CAST(to_json(available_files) AS VARCHAR) AS filelist
 FROM with_files
 """
 
-# Reference SQL: library audio files listed as test tracks.
+# Same result in SQL (DuckDB dialect): library audio files listed as test tracks.
 SCAN_LIBRARY_SQL = r"""
 WITH f AS (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM library_files)
 SELECT path, file_name, regexp_replace(file_name, '(?s)^(.+)\.[^.]*$', '\1') AS track_id,

@@ -11,7 +11,7 @@ from mixgrid.session import store_path
 from mixgrid.sources.tables import read_catalog
 from mixgrid.streaming import ingest
 
-# Reference SQL: adjacent identified track pairs.
+# Same result in SQL (DuckDB dialect): adjacent identified track pairs.
 TRACK_TRANSITIONS_SQL = """
 WITH e AS (
   SELECT src_pos, unnest(tracklist)['id'] AS track_id, generate_subscripts(tracklist, 1) AS pos FROM mix_catalog
@@ -22,7 +22,7 @@ SELECT from_track, to_track, count(*) AS transitions FROM p
 WHERE from_track IS NOT NULL AND to_track IS NOT NULL GROUP BY from_track, to_track
 """
 
-# Reference SQL: track pairs sharing at least two records.
+# Same result in SQL (DuckDB dialect): track pairs sharing at least two records.
 CO_PLAYED_TRACKS_SQL = """
 WITH e AS (SELECT DISTINCT src_pos, unnest(tracklist)['id'] AS track_id FROM mix_catalog)
 SELECT x.track_id AS track_a, y.track_id AS track_b, count(*) AS mixes
@@ -31,7 +31,7 @@ WHERE x.track_id IS NOT NULL AND y.track_id IS NOT NULL
 GROUP BY x.track_id, y.track_id HAVING count(*) >= 2
 """
 
-# Reference SQL: the five records sharing the most distinct tracks with each record.
+# Same result in SQL (DuckDB dialect): the five records sharing the most distinct tracks with each record.
 SIMILAR_MIXES_SQL = """
 WITH e AS (SELECT DISTINCT src_pos, unnest(tracklist)['id'] AS track_id FROM mix_catalog),
 s AS (
@@ -42,7 +42,7 @@ s AS (
 SELECT a AS src_pos, CAST(rank AS INTEGER) AS rank, b AS other_src_pos, shared FROM r WHERE rank <= 5
 """
 
-# Reference SQL: latest capture of every mix id with its number of records.
+# Same result in SQL (DuckDB dialect): latest capture of every mix id with its number of records.
 UPSERT_MIX_CATALOG_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY mix_id ORDER BY captured_at DESC, src_pos DESC) AS rn,
@@ -55,6 +55,7 @@ SELECT mix_id, src_pos, captured_at, mix_title, tracks_identified, tracks_total,
 FROM r WHERE rn = 1
 """
 
+# Same result in SQL (DuckDB dialect): the streamed latest-capture table.
 STREAM_CATALOG_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY mix_id ORDER BY captured_at DESC, src_pos DESC) AS rn,

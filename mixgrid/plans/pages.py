@@ -10,7 +10,7 @@ from mixgrid.operators import pages as pg
 from mixgrid.plans.catalog import stems, write_table
 from mixgrid.sources.tables import read_catalog, read_pages
 
-# Reference SQL: capture counts per url and the time of the latest usable capture.
+# Same result in SQL (DuckDB dialect): capture counts per url and the time of the latest usable capture.
 LATEST_PAGE_CAPTURES_SQL = """
 WITH c AS (SELECT url, fetched_at, coalesce(status = 200 AND html IS NOT NULL, false) AS ok FROM captured_pages)
 SELECT url, count(*) AS captures, count(*) FILTER (WHERE NOT ok) AS failed, bool_or(ok) AS ok,

@@ -21,14 +21,14 @@ RARE_GENRES = ["Vapor Ämber Groove", "Drum & Wire", "Late Neon Garage", "Quartz
                "Raw Velvet Electro", "Brass Breaks"]
 DESCRIBED_COLUMNS = ["tracks_identified", "tracks_total", "year", "files_count"]
 
-# Reference SQL: one-line summary of mixes with 5 to 20 files.
+# Same result in SQL (DuckDB dialect): one-line summary of mixes with 5 to 20 files.
 CATALOG_SUMMARY_SQL = f"""{CATALOG_CTES_SQL}
 SELECT count(*) AS mixes, CAST(sum(files_count) AS BIGINT) AS files_total, min(files_count) AS files_min,
        max(files_count) AS files_max, count(DISTINCT genre) AS genres
 FROM with_files WHERE files_count BETWEEN 5 AND 20
 """
 
-# Reference SQL: top and bottom ten genres by mixes with 5 to 20 files.
+# Same result in SQL (DuckDB dialect): top and bottom ten genres by mixes with 5 to 20 files.
 GENRE_EXTREMES_SQL = f"""{CATALOG_CTES_SQL}, report AS (
   SELECT genre, count(*) AS mix_count FROM with_files
   WHERE files_count BETWEEN 5 AND 20 AND genre IS NOT NULL GROUP BY genre
@@ -43,34 +43,34 @@ SELECT side, CAST(position AS INTEGER) AS position, genre, mix_count, upper(genr
 FROM sides
 """
 
-# Reference SQL: mixes per genre over all records.
+# Same result in SQL (DuckDB dialect): mixes per genre over all records.
 MIXES_PER_GENRE_SQL = f"""
 SELECT genre, count(*) AS mix_count FROM (SELECT {GENRE_SQL} AS genre FROM mix_catalog)
 WHERE genre IS NOT NULL GROUP BY genre
 """
 
-# Reference SQL: file occurrences and mixes per genre over every mix with a track on disk.
+# Same result in SQL (DuckDB dialect): file occurrences and mixes per genre over every mix with a track on disk.
 FILES_PER_GENRE_SQL = f"""{CATALOG_CTES_SQL}
 SELECT genre, count(*) AS mix_count, CAST(sum(files_count) AS BIGINT) AS files_count
 FROM with_files WHERE genre IS NOT NULL GROUP BY genre
 """
 
-# Reference SQL: mixes per carried-forward year.
+# Same result in SQL (DuckDB dialect): mixes per carried-forward year.
 YEAR_COUNTS_SQL = f"""WITH {CLEAN_SQL}
 SELECT year, count(*) AS mixes FROM clean WHERE year IS NOT NULL GROUP BY year
 """
 
-# Reference SQL: mixes per number of tracks on disk.
+# Same result in SQL (DuckDB dialect): mixes per number of tracks on disk.
 FILES_COUNT_DISTRIBUTION_SQL = f"""{CATALOG_CTES_SQL}
 SELECT files_count, count(*) AS mixes FROM with_files GROUP BY files_count
 """
 
-# Reference SQL: occurrences and mixes of each track on disk.
+# Same result in SQL (DuckDB dialect): occurrences and mixes of each track on disk.
 TRACK_POPULARITY_SQL = f"""{CATALOG_CTES_SQL}
 SELECT track_id, count(*) AS occurrences, count(DISTINCT src_pos) AS mixes FROM matched GROUP BY track_id
 """
 
-# Reference SQL: catalog-wide tracklist entry totals.
+# Same result in SQL (DuckDB dialect): catalog-wide tracklist entry totals.
 TRACK_TOTALS_SQL = """
 WITH e AS (SELECT unnest(tracklist)['id'] AS track_id FROM mix_catalog),
 per_id AS (SELECT track_id, count(*) AS n FROM e GROUP BY track_id)
@@ -82,7 +82,7 @@ SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS entries,
 FROM per_id
 """
 
-# Reference SQL: occurrences on disk of tracks occurring more than once.
+# Same result in SQL (DuckDB dialect): occurrences on disk of tracks occurring more than once.
 REPEATED_TRACKS_SQL = f"""{CATALOG_CTES_SQL}, occ AS (
   SELECT src_pos, CAST(row_number() OVER (PARTITION BY src_pos ORDER BY list_pos) - 1 AS INTEGER) AS track_pos,
          track_id, mix_id FROM matched
@@ -91,7 +91,7 @@ SELECT src_pos, track_pos, track_id, mix_id, occurrences
 FROM (SELECT *, count(*) OVER (PARTITION BY track_id) AS occurrences FROM occ) WHERE occurrences >= 2
 """
 
-# Reference SQL: descriptive statistics of the numeric mix columns.
+# Same result in SQL (DuckDB dialect): descriptive statistics of the numeric mix columns.
 DESCRIBE_MIXES_SQL = f"""{CATALOG_CTES_SQL}, long AS (
   UNPIVOT (SELECT CAST(tracks_identified AS DOUBLE) AS tracks_identified, CAST(tracks_total AS DOUBLE) AS tracks_total,
                   CAST(year AS DOUBLE) AS year, CAST(files_count AS DOUBLE) AS files_count FROM with_files)
@@ -103,22 +103,22 @@ SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS
 FROM long GROUP BY column_name
 """
 
-# Reference SQL: null and non-null counts of every raw catalog column.
+# Same result in SQL (DuckDB dialect): null and non-null counts of every raw catalog column.
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls FROM mix_catalog"
     for c in MIX_CATALOG_COLUMNS)
 
-# Reference SQL: records whose title gives no year.
+# Same result in SQL (DuckDB dialect): records whose title gives no year.
 MISSING_YEAR_SQL = f"""
 SELECT src_pos, mix_id, mix_title FROM mix_catalog WHERE ({TITLE_YEAR_SQL}) IS NULL
 """
 
-# Reference SQL: mixes per genre and carried-forward year.
+# Same result in SQL (DuckDB dialect): mixes per genre and carried-forward year.
 GENRE_YEAR_MATRIX_SQL = f"""WITH {CLEAN_SQL}
 SELECT genre, year, count(*) AS mixes FROM clean WHERE genre IS NOT NULL AND year IS NOT NULL GROUP BY genre, year
 """
 
-# Reference SQL: records more than half identified.
+# Same result in SQL (DuckDB dialect): records more than half identified.
 FILTER_IDENTIFIED_RATIO_SQL = """
 SELECT src_pos, mix_id, tracks_identified, tracks_total, CAST(tracks_identified AS DOUBLE) / tracks_total AS ratio
 FROM mix_catalog
@@ -126,25 +126,25 @@ WHERE (tracks_total > 0 AND 2 * CAST(tracks_identified AS BIGINT) > tracks_total
    OR (tracks_total < 0 AND 2 * CAST(tracks_identified AS BIGINT) < tracks_total)
 """
 
-# Reference SQL: records outside the excluded genres.
+# Same result in SQL (DuckDB dialect): records outside the excluded genres.
 EXCLUDE_GENRES_SQL = f"""
 SELECT src_pos, mix_id, genre FROM (SELECT src_pos, mix_id, {GENRE_SQL} AS genre FROM mix_catalog)
 WHERE genre IS NULL OR genre NOT IN ({", ".join("'" + g + "'" for g in EXCLUDED_GENRES)})
 """
 
-# Reference SQL: short mixes.
+# Same result in SQL (DuckDB dialect): short mixes.
 FILTER_IDENTIFIED_COUNT_SQL = """
 SELECT src_pos, mix_id, tracks_identified FROM mix_catalog WHERE tracks_identified < 11
 """
 
-# Reference SQL: records of the listed rare genres.
+# Same result in SQL (DuckDB dialect): records of the listed rare genres.
 SELECT_GENRES_SQL = f"""
 WITH listed(list_pos, genre) AS (VALUES {", ".join(f"({i}, '{g}')" for i, g in enumerate(RARE_GENRES))})
 SELECT CAST(l.list_pos AS INTEGER) AS list_pos, m.src_pos, m.mix_id, m.genre
 FROM (SELECT src_pos, mix_id, {GENRE_SQL} AS genre FROM mix_catalog) m JOIN listed l USING (genre)
 """
 
-# Reference SQL: near-equal contiguous batches of about fifty track occurrences.
+# Same result in SQL (DuckDB dialect): near-equal contiguous batches of about fifty track occurrences.
 ASSIGN_BATCHES_SQL = f"""{CATALOG_CTES_SQL}, occ AS (
   SELECT src_pos, CAST(row_number() OVER (PARTITION BY src_pos ORDER BY list_pos) - 1 AS INTEGER) AS track_pos, track_id
   FROM matched
@@ -161,7 +161,7 @@ SELECT src_pos, track_pos, track_id,
 FROM parts
 """
 
-# Reference SQL: first and last five records in file order.
+# Same result in SQL (DuckDB dialect): first and last five records in file order.
 HEAD_TAIL_SQL = """
 SELECT 'head' AS side, CAST(row_number() OVER (ORDER BY src_pos) AS INTEGER) AS position, src_pos, mix_id, mix_title
 FROM (SELECT * FROM mix_catalog ORDER BY src_pos LIMIT 5)
@@ -172,12 +172,12 @@ FROM (SELECT * FROM mix_catalog ORDER BY src_pos DESC LIMIT 5)
 
 WANTED_SQL = "wanted AS (SELECT DISTINCT unnest(tracklist)['id'] AS track_id FROM mix_catalog)"
 
-# Reference SQL: wanted ids on disk, with their file counts.
+# Same result in SQL (DuckDB dialect): wanted ids on disk, with their file counts.
 TRACKS_PRESENT_SQL = f"""WITH {STEMS_SQL}, {WANTED_SQL}
 SELECT w.track_id, count(*) AS files FROM wanted w JOIN stems s USING (track_id) GROUP BY w.track_id
 """
 
-# Reference SQL: wanted ids not on disk, with the records listing them.
+# Same result in SQL (DuckDB dialect): wanted ids not on disk, with the records listing them.
 TRACKS_MISSING_SQL = f"""WITH {STEMS_SQL}, e AS (
   SELECT src_pos, unnest(tracklist)['id'] AS track_id FROM mix_catalog
 )
@@ -186,7 +186,7 @@ WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT track_id FROM stems WHERE
 GROUP BY track_id
 """
 
-# Reference SQL: first title and number of spellings of every known track.
+# Same result in SQL (DuckDB dialect): first title and number of spellings of every known track.
 TRACK_DICTIONARY_SQL = """
 WITH e AS (
   SELECT src_pos, unnest(tracklist) AS t, generate_subscripts(tracklist, 1) AS pos FROM mix_catalog
@@ -195,7 +195,7 @@ SELECT t['id'] AS track_id, arg_min_null(t['title'], (src_pos, pos)) AS title, c
 FROM e WHERE t['id'] IS NOT NULL GROUP BY t['id']
 """
 
-# Reference SQL: first-dot and last-dot ids of library file names.
+# Same result in SQL (DuckDB dialect): first-dot and last-dot ids of library file names.
 FILE_IDS_FIRST_DOT_SQL = r"""
 WITH f AS (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM library_files)
 SELECT path, file_name, split_part(file_name, '.', 1) AS first_dot_id,
@@ -204,7 +204,7 @@ SELECT path, file_name, split_part(file_name, '.', 1) AS first_dot_id,
 FROM f
 """
 
-# Reference SQL: ids read by dropping an eight-character suffix.
+# Same result in SQL (DuckDB dialect): ids read by dropping an eight-character suffix.
 FILE_IDS_STRIP_SUFFIX_SQL = f"""WITH {WANTED_SQL}, f AS (
   SELECT CASE WHEN length(n) > 8 THEN left(n, length(n) - 8) ELSE '' END AS id
   FROM (SELECT regexp_extract(path, '[^/]*$') AS n FROM library_files)
@@ -213,7 +213,7 @@ SELECT id, count(*) AS files, id IN (SELECT track_id FROM wanted WHERE track_id
 FROM f GROUP BY id
 """
 
-# Reference SQL: genre of the first available occurrence of every track.
+# Same result in SQL (DuckDB dialect): genre of the first available occurrence of every track.
 LABEL_EXAMPLES_SQL = f"""{CATALOG_CTES_SQL}, occ AS (
   SELECT src_pos, CAST(row_number() OVER (PARTITION BY src_pos ORDER BY list_pos) - 1 AS INTEGER) AS track_pos,
          track_id, genre, mix_id FROM matched
@@ -224,7 +224,7 @@ SELECT track_id, arg_min_null(src_pos, (src_pos, track_pos)) AS first_src_pos,
 FROM occ GROUP BY track_id
 """
 
-# Reference SQL: identified entries per genre and how many are on disk.
+# Same result in SQL (DuckDB dialect): identified entries per genre and how many are on disk.
 LIBRARY_COVERAGE_SQL = f"""WITH {STEMS_SQL}, e AS (
   SELECT {GENRE_SQL} AS genre, unnest(tracklist)['id'] AS track_id FROM mix_catalog
 ), f AS (
@@ -237,7 +237,7 @@ SELECT genre, count(*) AS identified, count(*) FILTER (WHERE on_disk) AS on_disk
 FROM f GROUP BY genre
 """
 
-# Reference SQL: library files whose stem no catalog tracklist lists.
+# Same result in SQL (DuckDB dialect): library files whose stem no catalog tracklist lists.
 LIBRARY_ORPHANS_SQL = rf"""WITH {WANTED_SQL}
 SELECT path, track_id, length FROM (
   SELECT path, length, regexp_replace(regexp_extract(path, '[^/]*$'), '(?s)^(.+)\.[^.]*$', '\1') AS track_id
