@@ -52,8 +52,8 @@ def merge_captures(spark: SparkSession, batch: DataFrame, root: str) -> None:
     new_seen = recs.select("mix_id", "src_pos").distinct()
     if seen is not None:
         new_seen = new_seen.join(seen.select("mix_id", "src_pos"), ["mix_id", "src_pos"], "left_anti")
-    new_seen = cut_lineage(new_seen.withColumn("_bucket", _bucket("mix_id")))
-    new_seen.write.mode("append").partitionBy("_bucket").parquet(seen_path)
+    # Appending while the same table is read is safe: its files were listed when the plan was made.
+    new_seen.withColumn("_bucket", _bucket("mix_id")).write.mode("append").partitionBy("_bucket").parquet(seen_path)
 
     candidates = latest_capture(recs, LATEST_COLUMNS).withColumn("_bucket", _bucket("mix_id"))
     latest = read_or_none(spark, latest_path)
