@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import file_name_of, first_dot_id, genre_of, stem_of_name, strip_suffix, track_ids_of
 from mixgrid.operators.catalog import tracklist_entries
+from mixgrid.session import cut_lineage
 
 
 def count_by(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -36,6 +37,7 @@ def extremes(report: DataFrame, metric: str, name: str, k: int) -> DataFrame:
     Both sides are listed in that same descending order; each uses a distributed top-k
     (``TakeOrderedAndProject``), and the numbering windows see at most ``k`` rows.
     """
+    report = cut_lineage(report)
     top = report.orderBy(F.col(metric).desc(), F.col(name).asc()).limit(k)
     bottom = report.orderBy(F.col(metric).asc(), F.col(name).desc()).limit(k)
     order = Window.orderBy(F.col(metric).desc(), F.col(name).asc())
@@ -52,10 +54,21 @@ def genre_extremes(report: DataFrame, k: int = 10) -> DataFrame:
 
 
 def head_tail(raw: DataFrame, k: int = 5) -> DataFrame:
-    """First and last ``k`` records in file order, both numbered ascending by position."""
+    """First and last ``k`` records in file order, both numbered ascending by position.
+
+    The two cut-off positions come from a top-k over the position column alone; the records are
+    then read with a position filter that Parquet statistics push down to skip row groups.
+    """
     cols = ["src_pos", "mix_id", "mix_title"]
-    head = raw.select(*cols).orderBy("src_pos").limit(k)
-    tail = raw.select(*cols).orderBy(F.col("src_pos").desc()).limit(k)
+    pos = raw.select("src_pos")
+    first = [r[0] for r in pos.orderBy("src_pos").limit(k).collect()]
+    last = [r[0] for r in pos.orderBy(F.col("src_pos").desc()).limit(k).collect()]
+    if not first:
+        return raw.sparkSession.createDataFrame([], "side STRING, position INT, src_pos BIGINT, mix_id STRING, "
+                                                    "mix_title STRING")
+    edge = raw.where((F.col("src_pos") <= max(first)) | (F.col("src_pos") >= min(last))).select(*cols)
+    head = edge.where(F.col("src_pos") <= max(first))
+    tail = edge.where(F.col("src_pos") >= min(last))
     order = Window.orderBy("src_pos")
     return (head.withColumn("side", F.lit("head")).withColumn("position", F.row_number().over(order))
             .unionByName(tail.withColumn("side", F.lit("tail")).withColumn("position", F.row_number().over(order)))
