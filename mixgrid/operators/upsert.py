@@ -1,9 +1,10 @@
-"""Idempotent merges of new rows into keyed Parquet tables (no table format needed).
+"""Idempotent merges of new rows into keyed Parquet tables, without deleting anything stored.
 
-State tables are partitioned by a hash bucket of their key. A merge reads only the buckets its
-batch touches, computes their new content, materialises it in the checkpoint folder and
-overwrites just those buckets (dynamic partition overwrite). Applying a batch twice, or batches
-in any order, gives the same table, so a restarted job may safely re-apply its last batch.
+State tables are split into hash buckets of their key and kept as numbered versions:
+``<table>/v=<n>/_bucket=<b>/``. A merge reads the newest version of only the buckets its batch
+touches, computes their new content and writes it as the next version; readers take, for every
+bucket, its newest version. Applying a batch twice, or batches in any order, gives the same
+table, so a restarted job may safely re-apply its last batch, and no earlier file is ever removed.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 from mixgrid.functions.columns import genre_of, track_ids_of
 from mixgrid.operators.catalog import latest_capture
 from mixgrid.operators.pages import chosen_captures, tracklist_entries_of
-from mixgrid.session import cut_lineage
+from mixgrid.session import child_dirs, exists
 
 BUCKETS = 16
 LATEST_COLUMNS = ["src_pos", "captured_at", "mix_title", "tracks_identified", "tracks_total", "genre", "tracklist"]
+PAGE_STATE_SCHEMA = "url STRING, fetched_at TIMESTAMP"
+ENTRY_SCHEMA = ("url STRING, fetched_at TIMESTAMP, mix_title STRING, pos INT, track_id STRING, artist STRING, "
+                "title STRING")
 
 
 def _bucket(key: str, buckets: int = BUCKETS):
@@ -32,9 +36,35 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
+def _bucket_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """For every bucket, the newest version folder name that holds it."""
+    newest: dict[int, str] = {}
+    for version in child_dirs(spark, table):
+        if version.startswith("v="):
+            for part in child_dirs(spark, f"{table}/{version}"):
+                if part.startswith("_bucket="):
+                    newest[int(part.split("=", 1)[1])] = version
+    return newest
+
+
+def _next_version(spark: SparkSession, table: str) -> str:
+    versions = [v for v in child_dirs(spark, table) if v.startswith("v=")]
+    return f"v={(int(versions[-1][2:]) + 1 if versions else 0):08d}"
+
+
+def read_buckets(spark: SparkSession, table: str, versions: dict[int, str], schema: str | None = None,
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """Rows of the chosen version of each bucket (all buckets, or only ``buckets``)."""
+    paths = [f"{table}/{v}/_bucket={b}" for b, v in sorted(versions.items())
+             if (buckets is None or b in buckets) and exists(spark, f"{table}/{v}/_bucket={b}")]
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*paths)
+
+
+def _write_version(df: DataFrame, table: str, version: str) -> None:
+    df.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{table}/{version}")
 
 
 def captures_of(raw: DataFrame) -> DataFrame:
@@ -44,8 +74,8 @@ def captures_of(raw: DataFrame) -> DataFrame:
 
 
 def merge_captures(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Merges catalog captures into ``root/latest`` (one row per mix id, latest capture wins,
-    ties to the larger position) and ``root/seen`` (every distinct (mix id, position) seen)."""
+    """Merges catalog captures into ``root/latest`` (one row per mix id, latest capture wins, ties to
+    the larger position) and ``root/seen`` (every distinct (mix id, position) seen, append-only)."""
     recs = batch.where(F.col("mix_id").isNotNull())
     seen_path, latest_path = f"{root}/seen", f"{root}/latest"
     seen = read_or_none(spark, seen_path)
@@ -56,47 +86,62 @@ def merge_captures(spark: SparkSession, batch: DataFrame, root: str) -> None:
     new_seen.withColumn("_bucket", _bucket("mix_id")).write.mode("append").partitionBy("_bucket").parquet(seen_path)
 
     candidates = latest_capture(recs, LATEST_COLUMNS).withColumn("_bucket", _bucket("mix_id"))
-    latest = read_or_none(spark, latest_path)
-    if latest is not None:
-        touched = candidates.select("_bucket").distinct()
-        current = latest.join(touched, "_bucket").drop("_bucket")
-        # Every mix of the touched buckets is recomputed here, so overwriting them is complete.
-        candidates = latest_capture(current.unionByName(candidates.drop("_bucket")), LATEST_COLUMNS) \
-            .withColumn("_bucket", _bucket("mix_id"))
-    _overwrite_buckets(cut_lineage(candidates), latest_path)
+    touched = [r[0] for r in candidates.select("_bucket").distinct().collect()]
+    if not touched:
+        return
+    current = read_buckets(spark, latest_path, _bucket_versions(spark, latest_path), buckets=touched)
+    if current is not None:
+        # Every mix of the touched buckets is recomputed, so the new version of a bucket is complete.
+        merged = latest_capture(current.select("mix_id", *LATEST_COLUMNS).unionByName(candidates.drop("_bucket")),
+                                LATEST_COLUMNS)
+        candidates = merged.withColumn("_bucket", _bucket("mix_id"))
+    _write_version(candidates, latest_path, _next_version(spark, latest_path))
 
 
 def latest_table(spark: SparkSession, root: str) -> DataFrame:
     """The merged table with ``versions``, the distinct records seen for each mix id."""
     versions = spark.read.parquet(f"{root}/seen").groupBy("mix_id").agg(F.count(F.lit(1)).alias("versions"))
-    return spark.read.parquet(f"{root}/latest").drop("_bucket").join(versions, "mix_id")
+    table = f"{root}/latest"
+    latest = read_buckets(spark, table, _bucket_versions(spark, table))
+    return latest.select("mix_id", *LATEST_COLUMNS).join(versions, "mix_id")
 
 
 def merge_page_captures(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Keeps ``root/entries`` equal to the tracklists of each url's latest usable capture.
 
     A capture newer than the stored one replaces all of that page's entries (also with none); an
-    older or equal capture changes nothing.
+    older or equal capture changes nothing. Pages and entries of a bucket are written under the
+    same version, and entries are read at the version of their page bucket, so a bucket whose
+    pages lost all entries reads as empty rather than falling back to older entries.
     """
     state_path, entries_path = f"{root}/pages", f"{root}/entries"
     chosen = chosen_captures(batch)
-    state = read_or_none(spark, state_path)
+    page_versions = _bucket_versions(spark, state_path)
+    state = read_buckets(spark, state_path, page_versions, PAGE_STATE_SCHEMA)
     if state is not None:
         known = state.select("url", F.col("fetched_at").alias("_known"))
         chosen = chosen.join(known, "url", "left").where(
             F.col("_known").isNull() | (F.col("fetched_at") > F.col("_known"))).drop("_known")
-    newer = cut_lineage(chosen.withColumn("_bucket", _bucket("url")))
-    if newer.isEmpty():
+    newer = chosen.withColumn("_bucket", _bucket("url"))
+    touched = [r[0] for r in newer.select("_bucket").distinct().collect()]
+    if not touched:
         return
-    touched = newer.select("_bucket").distinct()
+    version = _next_version(spark, state_path)
     fresh_entries = tracklist_entries_of(newer.drop("_bucket")).withColumn("_bucket", _bucket("url"))
     pages = newer.select("url", "fetched_at", "_bucket")
-    entries = read_or_none(spark, entries_path)
     if state is not None:
-        kept_pages = state.join(touched, "_bucket").join(pages.select("url"), "url", "left_anti")
-        pages = pages.unionByName(kept_pages.select(pages.columns))
-    if entries is not None:
-        kept = entries.join(touched, "_bucket").join(newer.select("url"), "url", "left_anti")
-        fresh_entries = fresh_entries.unionByName(kept.select(fresh_entries.columns))
-    _overwrite_buckets(cut_lineage(fresh_entries), entries_path)
-    _overwrite_buckets(cut_lineage(pages), state_path)
+        old_pages = read_buckets(spark, state_path, page_versions, PAGE_STATE_SCHEMA, touched)
+        kept = old_pages.join(pages.select("url"), "url", "left_anti").withColumn("_bucket", _bucket("url"))
+        pages = pages.unionByName(kept.select(pages.columns))
+        old_entries = read_buckets(spark, entries_path, page_versions, ENTRY_SCHEMA, touched)
+        if old_entries is not None:
+            kept_entries = (old_entries.join(newer.select("url"), "url", "left_anti")
+                            .withColumn("_bucket", _bucket("url")))
+            fresh_entries = fresh_entries.unionByName(kept_entries.select(fresh_entries.columns))
+    _write_version(fresh_entries, entries_path, version)
+    _write_version(pages, state_path, version)
+
+
+def page_entries(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current entries table: each bucket at the version of its page state."""
+    return read_buckets(spark, f"{root}/entries", _bucket_versions(spark, f"{root}/pages"), ENTRY_SCHEMA)

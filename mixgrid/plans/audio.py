@@ -13,7 +13,7 @@ from mixgrid.operators import audio as au
 from mixgrid.operators.neighbors import projection_neighbors
 from mixgrid.plans.catalog import tracks, write_table
 from mixgrid.plans.playlists import playlists
-from mixgrid.session import cut_lineage, store_path
+from mixgrid.session import cut_lineage, fresh_path, store_path
 from mixgrid.sources.tables import read_audio
 
 SPECTROGRAM_WIDTH = 64
@@ -135,13 +135,13 @@ def export_features_by_mix(spark: SparkSession, data_dir: str, max_rows: int = 3
     files = decoded.select("path", "track_id", (F.col("n_samples") / F.col("sample_rate")).alias("duration"))
     matched = files.join(pairs, "track_id", "left").withColumn("mix_id", F.coalesce("mix_id", F.lit("test")))
     out = matched.join(fr, "path").select("mix_id", "track_id", "path", "duration", "centroid_mean", "zcr_mean")
-    path = store_path(spark, f"features_by_mix/{_dataset_key(data_dir)}")
+    path = fresh_path(spark, f"features_by_mix/{_dataset_key(data_dir)}")
     # Range partitioning on (mix_id, path) gives each mix folder about one file per task range while
     # still spreading a very large mix (such as the unmatched 'test' files) over several tasks.
     # The partition count is explicit so AQE keeps the writers parallel (one folder per mix means
     # many small files; coalescing them into one task would serialise every file commit).
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (out.repartitionByRange(writers, "mix_id", "path").write.mode("overwrite").option("maxRecordsPerFile", max_rows)
+    (out.repartitionByRange(writers, "mix_id", "path").write.mode("errorifexists").option("maxRecordsPerFile", max_rows)
      .partitionBy("mix_id").parquet(path))
     written = spark.read.schema(out.schema).parquet(path)
     return written.select("mix_id", "track_id", "path", "duration", "centroid_mean", "zcr_mean")

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from mixgrid.functions.columns import ext_of_name, file_name_of, stem_of_name, test_folder
 from mixgrid.operators import catalog as cat
-from mixgrid.session import cut_lineage, store_path
+from mixgrid.session import cut_lineage, fresh_path
 from mixgrid.sources.tables import read_catalog, read_library
 
 # SQL building blocks (DuckDB dialect) for the equivalent statements below: library stems, genre of a tag list, year of a title,
@@ -97,13 +97,13 @@ STRETCHED_PREFIX = "bpm_adjusted"
 
 
 def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite table ``name`` in the store and read it back."""
-    path = store_path(spark, name)
-    writer = df.write.mode("overwrite")
+    """Store ``df`` as a new version of table ``name`` and read that version back."""
+    path = fresh_path(spark, name)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def stems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +147,8 @@ def _json_lists(df: DataFrame) -> DataFrame:
 
 
 def _write_csv(df: DataFrame, spark: SparkSession, name: str) -> str:
-    path = store_path(spark, name)
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    path = fresh_path(spark, name)
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
     return path
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +85,38 @@ def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new, never used version folder of table ``name`` in the store.
+
+    Jobs never overwrite or delete what an earlier run stored: each write is a new version, and
+    readers take the newest (names sort by creation time).
+    """
+    version = f"v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    return store_path(spark, f"{name}/{version}")
+
+
+def latest_path(spark: SparkSession, name: str) -> str | None:
+    """The newest stored version of table ``name``, or None."""
+    versions = [v for v in child_dirs(spark, store_path(spark, name)) if v.startswith("v=")]
+    return store_path(spark, f"{name}/{versions[-1]}") if versions else None

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep the latest-capture tables current.
 
 Both read their source table as a file stream and apply each micro-batch with ``foreachBatch``
-to an idempotent merge. Progress is checkpointed, so a restarted query neither loses nor repeats
+to an idempotent, append-only versioned merge. Progress is checkpointed, so a restarted query neither loses nor repeats
 input; a micro-batch re-applied after a failure leaves the tables unchanged.
 """
 
@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from mixgrid.operators import upsert
 from mixgrid.sources.tables import read_stream
 
-ENTRY_SCHEMA = ("url STRING, fetched_at TIMESTAMP, mix_title STRING, pos INT, track_id STRING, artist STRING, "
-                "title STRING")
-
 
 def _run(spark: SparkSession, source: DataFrame, apply, root: str) -> None:
     query = (source.writeStream
@@ -36,7 +33,5 @@ def ingest_pages(spark: SparkSession, data_dir: str, root: str, files_per_batch:
     """Streams ``captured_pages`` into the tracklist entries table under ``root``."""
     source = read_stream(spark, data_dir, "captured_pages", files_per_batch)
     _run(spark, source, upsert.merge_page_captures, root)
-    entries = upsert.read_or_none(spark, f"{root}/entries")
-    if entries is None:
-        return spark.createDataFrame([], ENTRY_SCHEMA)
-    return entries.drop("_bucket")
+    entries = upsert.page_entries(spark, root)
+    return spark.createDataFrame([], upsert.ENTRY_SCHEMA) if entries is None else entries

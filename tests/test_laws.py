@@ -53,8 +53,9 @@ def test_category_names_decode(spark):
 
 
 def test_export_layout(spark, sf_mid):
-    out = audio.export_features_by_mix(spark, sf_mid, max_rows=2).collect()
-    root = os.path.join(spark.conf.get("spark.mixgrid.store"), "features_by_mix", audio._dataset_key(sf_mid))
+    written = audio.export_features_by_mix(spark, sf_mid, max_rows=2)
+    out = written.collect()
+    root = os.path.dirname(os.path.dirname(written.inputFiles()[0].replace("file://", "")))
     folders = {d for d in os.listdir(root) if d.startswith("mix_id=")}
     assert folders == {f"mix_id={m}" for m in {r.mix_id for r in out}}
     for folder in folders:
