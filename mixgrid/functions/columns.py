@@ -105,11 +105,6 @@ def search_url(name) -> Column:
     return F.concat(F.lit(SEARCH_URL), F.translate(_c(name), " ", "+"))
 
 
-def category_name(href) -> Column:
-    """Category name of a ``/w/Category:`` link, up to ``?``; percent escapes are kept."""
-    rest = F.substring(_c(href), len(CATEGORY_PREFIX) + 1, 1 << 30)
-    return F.substring_index(rest, "?", 1)
-
 
 def decode_category(name) -> Column:
     """Category link name as a catalog genre: percent escapes read as UTF-8, ``_`` as a space."""

@@ -164,10 +164,6 @@ def frame_features(samples: np.ndarray, rate: int, block: int = 512):
         yield idx, mel, centroid, zcr[idx]
 
 
-def power_to_db(mel: np.ndarray, peak: float) -> np.ndarray:
-    ref = 10.0 * np.log10(max(peak, 1e-10))
-    return np.maximum(10.0 * np.log10(np.maximum(mel, 1e-10)) - ref, -80.0)
-
 
 def tempo_from_onsets(onset: np.ndarray, rate: int, min_bpm: float = 30.0, max_bpm: float = 300.0,
                       prior_bpm: float = 120.0, prior_octaves: float = 1.0) -> float | None:
@@ -193,13 +189,6 @@ def tempo_from_onsets(onset: np.ndarray, rate: int, min_bpm: float = 30.0, max_b
     return float(bpms[best])
 
 
-def onset_envelope(mel_db: np.ndarray) -> np.ndarray:
-    """Mean positive change of the decibel mel spectrum between consecutive frames."""
-    if len(mel_db) < 2:
-        return np.zeros(len(mel_db))
-    diff = np.maximum(0.0, np.diff(mel_db, axis=0)).mean(axis=1)
-    return np.concatenate([[0.0], diff])
-
 
 def stretch(samples: np.ndarray, rate: float) -> np.ndarray:
     """Phase-vocoder time stretch by ``rate`` (> 1 is faster and shorter), pitch kept."""

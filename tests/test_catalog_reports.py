@@ -1,4 +1,4 @@
-import os
+"""The flagship genre report against its SQL statement on three data sets."""
 
 from mixgrid.plans import catalog as pc
 from oracle import assert_matches_sql

@@ -1,6 +1,5 @@
 """Co-occurrence jobs against brute force, and merges and streams against their batch results."""
 
-import datetime as dt
 import os
 import shutil
 import tempfile
