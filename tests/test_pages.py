@@ -1,9 +1,12 @@
-"""Page extraction on small hand-written pages."""
+"""Page extraction on small hand-written pages, and against a regex reading of the generated pages."""
 
 import datetime as dt
+import html as stdhtml
+import re
 
 from mixgrid.operators import html
 from mixgrid.operators import pages as pg
+from mixgrid.sources.tables import read_pages
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 6, 1)
@@ -97,3 +100,47 @@ def test_capture_choice_and_quarantine(spark):
     report = {r.url: (r.captures, r.failed, r.ok) for r in pg.capture_report(pages).collect()}
     assert report == {u: (4, 1, True), "https://x/b": (1, 1, False)}
     assert pg.failed_captures(pages).count() == 2
+
+
+def _regex_tracklists(chosen):
+    out = {}
+    for url, doc in chosen.items():
+        m = re.search(r"<ol>(.*)</ol>", doc, re.S) or re.search(r"<ol>(.*)$", doc, re.S)
+        if not m:
+            continue
+        merged = {}
+        spans = [dict((k, stdhtml.unescape(v)) for k, v in re.findall(r'([\w-]+)="([^"]*)"', s))
+                 for s in re.findall(r"<span([^>]*)>", m.group(1))]
+        for i, a in enumerate(x for x in spans if "data-youtubeid" in x):
+            tid = a["data-youtubeid"]
+            first = merged[tid][0] if tid in merged else i
+            merged[tid] = (first, a.get("data-keywordsartist"), a.get("data-keywordstitle"))
+        out.update({(url, tid): v for tid, v in merged.items()})
+    return out
+
+
+def _regex_listings(chosen):
+    out = {}
+    for url, doc in chosen.items():
+        h2 = re.search(r'<h2 id="Mixes">', doc)
+        if not h2:
+            continue
+        ul = re.search(r'<ul id="catMixesList">(.*?)(</ul>|$)', doc[h2.end():], re.S)
+        if not ul:
+            continue
+        pos = 0
+        for item in re.findall(r"<li>(.*?)(?=<li>|$)", ul.group(1), re.S):
+            a = re.search(r'<a href="([^"]*)"[^>]*>(.*?)</a>', item, re.S)
+            if a:
+                pos += 1
+                out[(url, pos)] = ("https://mixes.example.org" + stdhtml.unescape(a.group(1)), stdhtml.unescape(a.group(2)))
+    return out
+
+
+def test_extraction_matches_a_regex_reading(spark, sf_mid):
+    pages = read_pages(spark, sf_mid)
+    chosen = {r.url: r.html for r in pg.chosen_captures(pages).collect()}
+    got = {(r.url, r.track_id): (r.pos, r.artist, r.title) for r in pg.tracklist_entries(pages).collect()}
+    assert got == _regex_tracklists(chosen) and got
+    listed = {(r.url, r.pos): (r.link, r.title) for r in pg.listings(pages).collect()}
+    assert listed == _regex_listings(chosen) and listed
