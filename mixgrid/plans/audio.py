@@ -14,7 +14,8 @@ from mixgrid.operators.neighbors import projection_neighbors
 from mixgrid.plans.catalog import tracks, write_table
 from mixgrid.plans.playlists import playlists
 from mixgrid.session import cut_lineage, fresh_path, store_path
-from mixgrid.sources.tables import read_audio
+from mixgrid.operators.catalog import library_stems
+from mixgrid.sources.tables import read_audio, read_library
 
 SPECTROGRAM_WIDTH = 64
 FEATURE_TYPE = "mel"
@@ -240,3 +241,11 @@ def audit_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
                     "measured_after",
                     (F.col("measured_after") / F.col("target_bpm")).alias("after_to_target")))
 
+
+
+def feature_audio_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored spectrogram picture with the library file to play for it: the smallest path
+    whose stem equals the picture's track id, or null when the library has none."""
+    pictures = extract_spectrograms(spark, data_dir).select("feature_type", "split", "mix_id", "track_id")
+    first = library_stems(read_library(spark, data_dir)).select("track_id", F.col("input_path").alias("audio_path"))
+    return pictures.join(first, "track_id", "left").select("feature_type", "split", "mix_id", "track_id", "audio_path")

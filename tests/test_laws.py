@@ -107,3 +107,13 @@ def test_held_out_split_is_by_track(spark, sf_mid):
     share = sum(r.h for r in flags) / len(flags)
     assert 0.05 < share < 0.4
     assert raw.count() > 0
+
+
+def test_feature_pictures_find_their_audio(spark, sf_mid):
+    rows = audio.feature_audio_files(spark, sf_mid).collect()
+    assert rows
+    for r in rows:
+        if r.audio_path is not None:
+            name = r.audio_path.rsplit("/", 1)[-1]
+            assert name.rsplit(".", 1)[0] == r.track_id
+    assert all(r.audio_path is not None for r in rows if r.split == "test")
