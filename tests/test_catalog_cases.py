@@ -25,6 +25,7 @@ def rec(pos, mix, title, tags, ids, ident, total):
 
 @pytest.fixture(scope="module")
 def catalog(spark):
+    # Catalog records made up for the test.
     rows = [
         rec(0, "m0", "2001-05-01 - A", ["2001", "House"], ["a", "b", None, "a"], 3, 4),
         rec(1, "m1", "1999 - B", ["Techno"], ["z"], 1, 1),

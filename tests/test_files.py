@@ -9,6 +9,7 @@ from mixgrid.sources.files import list_library
 
 def test_listing_keeps_hidden_and_underscore_names(spark):
     root = tempfile.mkdtemp(prefix="lib-")
+    # A small library folder made up for the test.
     names = {"3e/_abcdefghij.mp3": b"x", "3e/.sync_tmp": b"", "ff/Abc.WAV": b"yy", "loose.flac": b"z",
              "ff/deep/bpm_adjusted_a.mp3": b"q"}
     for rel, content in names.items():

@@ -11,6 +11,7 @@ from mixgrid.sources.tables import read_pages
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 6, 1)
 
+# The pages below are made up for the test, in the shapes of the captured site pages.
 GENRES = """<html><body>
 <p><a href="/w/Category:Alpha">Alpha</a><br /><a href="/w/Category:Beta_%26_Co">Beta &amp; Co</a></p>
 <p><a href="/w/Category:Gamma">Gamma</a><br><a href="/w/Category:Gamma">Alias</a><a href="/w/Help">x</a></p>

@@ -21,6 +21,7 @@ def seeds_df(spark, rows):
 
 
 def test_band_edges_are_inclusive(spark):
+    # Tempo tags and requests here and below are made up for the test.
     tempos = tempos_df(spark, [("seed", 120.0, T0), ("a", 107.9, T0), ("b", 108.0, T0), ("c", 120.0, T0),
                                ("d", 129.9, T0), ("e", 130.0, T0),
                                ("f", 125.0, T0), ("f", 0.0, T1),  # retagged to an unusable value
