@@ -58,13 +58,17 @@ def _entry_index(order: str = "pos") -> Column:
     return F.row_number().over(Window.partitionBy("url").orderBy(order)) - 1
 
 
-def taxonomy_occurrences(pages: DataFrame, index_url: str = GENRE_INDEX_URL) -> DataFrame:
+def taxonomy_occurrences(pages: DataFrame, index_url: str = GENRE_INDEX_URL,
+                         elements: DataFrame | None = None) -> DataFrame:
     """Every category link on the genre index, in document order, with its level.
 
     A link is a subgenre when an earlier sibling element within its parent is a ``<br>``.
+    ``elements`` may pass pages that were already parsed (with at least ``a`` and ``br``).
     """
-    page = chosen_captures(pages.where(F.col("url") == index_url))
-    els = page_elements(page, tags=["a", "br"])
+    if elements is None:
+        els = page_elements(chosen_captures(pages.where(F.col("url") == index_url)), tags=["a", "br"])
+    else:
+        els = elements.where((F.col("url") == index_url) & F.col("tag").isin("a", "br"))
     earlier = Window.partitionBy("url", "parent_pos").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     marked = els.withColumn("_after_br", F.coalesce(F.bool_or(F.col("tag") == "br").over(earlier), F.lit(False)))
     links = marked.where((F.col("tag") == "a") & _href().startswith(CATEGORY_PREFIX))
@@ -109,13 +113,17 @@ def _first_anchor_per_item(items: DataFrame, anchors: DataFrame) -> DataFrame:
         .select("url", "item_pos", "_a.a_pos", "_a.text", "_a.href")
 
 
-def listings(pages: DataFrame) -> DataFrame:
+def listings(pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Numbered mix links of every genre listing page.
 
     The list is the first ``<ul id="catMixesList">`` after the first ``<h2 id="Mixes">``; each of
-    its ``<li>`` children contributes its first anchor.
+    its ``<li>`` children contributes its first anchor. ``elements`` may pass pages that were
+    already parsed (with at least ``h2``, ``ul``, ``li`` and ``a``).
     """
-    els = cut_lineage(page_elements(chosen_captures(pages), tags=["h2", "ul", "li", "a"]))
+    if elements is None:
+        els = cut_lineage(page_elements(chosen_captures(pages), tags=["h2", "ul", "li", "a"]))
+    else:
+        els = elements.where(F.col("tag").isin("h2", "ul", "li", "a"))
     h2 = (els.where((F.col("tag") == "h2") & (F.col("attrs").getItem("id") == "Mixes"))
           .groupBy("url").agg(F.min("pos").alias("h2_pos")))
     lists = (els.where((F.col("tag") == "ul") & (F.col("attrs").getItem("id") == "catMixesList"))
@@ -137,19 +145,25 @@ def listings(pages: DataFrame) -> DataFrame:
     )
 
 
-def tracklist_entries(pages: DataFrame) -> DataFrame:
-    """Identified tracklist entries of the latest usable capture of every mix page."""
+def tracklist_entries(pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
+    """Identified tracklist entries of the latest usable capture of every mix page (``elements``
+    may pass those captures already parsed, with at least ``title`` and ``span``)."""
+    if elements is not None:
+        return entries_of_elements(elements.where(F.col("tag").isin("title", "span")))
     return tracklist_entries_of(chosen_captures(pages))
 
 
 def tracklist_entries_of(captures: DataFrame) -> DataFrame:
-    """Identified tracklist entries of the given captures ``(url, fetched_at, html)``, with the
-    page's mix title.
+    """Identified tracklist entries of the given captures ``(url, fetched_at, html)``."""
+    return entries_of_elements(cut_lineage(page_elements(captures, tags=["title", "span"])))
+
+
+def entries_of_elements(els: DataFrame) -> DataFrame:
+    """Tracklist entries from parsed ``title`` and ``span`` elements, with the page's mix title.
 
     Entries are ``<span data-youtubeid>`` elements inside an ``<li>`` inside an ``<ol>``; a
     repeated id keeps its first position and the artist and title of its last occurrence.
     """
-    els = cut_lineage(page_elements(captures, tags=["title", "span"]))
     titles = (els.where(F.col("tag") == "title").groupBy("url")
               .agg(F.min_by("text", "pos").alias("_title")))
     tags = F.col("path_tags")
@@ -189,6 +203,14 @@ def fetch_manifest(entries: DataFrame, stems: DataFrame) -> DataFrame:
         "track_id", video_url("track_id").alias("source_url"), library_target("track_id").alias("target_path"), "pages")
 
 
+CHAIN_TAGS = ["a", "br", "h2", "ul", "li", "title", "span"]
+
+
+def parsed_captures(pages: DataFrame, tags: list[str]) -> DataFrame:
+    """The chosen captures parsed once into the given tags, materialised for several readers."""
+    return cut_lineage(page_elements(chosen_captures(pages), tags=tags))
+
+
 def link_chain(taxonomy_rows: DataFrame, listing_rows: DataFrame, pages: DataFrame, entries: DataFrame) -> DataFrame:
     """Top-level genres -> their listed mix links, with whether each page is captured and its entries."""
     genres = taxonomy_rows.where(F.col("level") == "genre").select(F.col("name").alias("genre"))

@@ -85,8 +85,9 @@ def crawl_link_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level genres -> listed mix pages, with capture state and entry counts; links not yet
     captured are stored as the ``pending_pages`` table."""
     pages = read_pages(spark, data_dir)
-    tax = pg.taxonomy(pg.taxonomy_occurrences(pages))
-    chain = pg.link_chain(tax, pg.listings(pages), pages, pg.tracklist_entries(pages))
+    els = pg.parsed_captures(pages, pg.CHAIN_TAGS)
+    tax = pg.taxonomy(pg.taxonomy_occurrences(pages, elements=els))
+    chain = pg.link_chain(tax, pg.listings(pages, elements=els), pages, pg.tracklist_entries(pages, elements=els))
     write_table(chain.where(~F.col("captured")).select("genre", "link"), spark, "pending_pages")
     return chain
 

@@ -145,3 +145,15 @@ def test_extraction_matches_a_regex_reading(spark, sf_mid):
     assert got == _regex_tracklists(chosen) and got
     listed = {(r.url, r.pos): (r.link, r.title) for r in pg.listings(pages).collect()}
     assert listed == _regex_listings(chosen) and listed
+
+
+def test_one_parse_serves_every_extraction(spark, sf_mid):
+    pages = read_pages(spark, sf_mid)
+    els = pg.parsed_captures(pages, pg.CHAIN_TAGS)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert rows(pg.taxonomy_occurrences(pages, elements=els)) == rows(pg.taxonomy_occurrences(pages))
+    assert rows(pg.listings(pages, elements=els)) == rows(pg.listings(pages))
+    assert rows(pg.tracklist_entries(pages, elements=els)) == rows(pg.tracklist_entries(pages))
