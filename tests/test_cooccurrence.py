@@ -73,3 +73,19 @@ def test_page_stream_keeps_latest_capture(spark, sf_mid):
     expected = pg_plans.crawl_tracklists(spark, sf_mid)
     assert sorted(map(tuple, got.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
     shutil.rmtree(src)
+
+
+def test_catalog_stream_resumes_after_new_files(spark, sf_mid):
+    src = tempfile.mkdtemp(prefix="catalog-src-")
+    root = tempfile.mkdtemp(prefix="catalog-stream-")
+    table = os.path.join(src, "mix_catalog.parquet")
+    raw = read_catalog(spark, sf_mid)
+    early = raw.where(F.pmod(F.col("src_pos"), F.lit(2)) == 0)
+    late = raw.where(F.pmod(F.col("src_pos"), F.lit(2)) == 1)
+    early.coalesce(1).write.parquet(table)
+    ingest.ingest_catalog(spark, src, root)
+    late.coalesce(1).write.mode("append").parquet(table)
+    got = ingest.ingest_catalog(spark, src, root)
+    assert_matches_sql(got.select("mix_id", "src_pos", "captured_at", "genre", "tracks_total", "versions"),
+                       sf_mid, co.STREAM_CATALOG_SQL)
+    shutil.rmtree(src)
