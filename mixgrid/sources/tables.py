@@ -82,3 +82,13 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog captures stored as JSON Lines (one record per line, each with its ``src_pos``), read
+    with the catalog's fixed schema so that a malformed record fails instead of changing types.
+
+    Capture times keep their microseconds when the writer used a microsecond pattern (Spark's own
+    JSON writer defaults to milliseconds).
+    """
+    return spark.read.schema(MIX_CATALOG).option("mode", "FAILFAST").json(path)
