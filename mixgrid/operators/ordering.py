@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixgrid.session import cut_lineage
+
 DEFAULT_BUCKET_WIDTH = 1 << 16
 _B = "_order_bucket"
 
@@ -39,9 +41,9 @@ def fill_forward(df: DataFrame, pos_col: str, value_col: str, out_col: str,
             .drop(_B, "_within", "_carry"))
 
 
-def _offsets(ranked: DataFrame, key: str, rows: str) -> DataFrame:
-    """Rows before each bucket (or partition) and the table total, from one row per bucket."""
-    counts = ranked.groupBy(key).agg(F.max(rows).alias("_bucket_rows"))
+def _offsets(rows: DataFrame, key: str) -> DataFrame:
+    """Rows before each bucket (or partition) and the table total, from one count per bucket."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.select(
@@ -62,7 +64,7 @@ def global_position(df: DataFrame, pos_col: str, out_col: str, tie_cols: list[st
     order = [F.col(pos_col)] + [F.col(c) for c in (tie_cols or [])]
     w = Window.partitionBy(_B).orderBy(*order)
     ranked = b.withColumn("_row", F.row_number().over(w))
-    out = ranked.join(_offsets(ranked, _B, "_row"), _B, "left")
+    out = ranked.join(_offsets(b, _B), _B, "left")
     out = out.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
     if total_col:
         out = out.withColumn(total_col, F.col("_all_rows"))
@@ -91,14 +93,14 @@ def global_rank(df: DataFrame, order_cols: list[str], out_col: str, partitions:
 
     Rows are range-partitioned on the full order key, so even one hot leading value is split
     across tasks by the later columns. Offsets come from one count per partition: a table of at
-    most ``partitions`` rows, broadcast back to every task. The counts are a second, narrow pass
-    over the input, so a heavy input should be given materialised.
+    most ``partitions`` rows, broadcast back to every task. The partitioned rows are materialised
+    with their partition id, so the numbering and the counts see the same assignment.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parted = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    parted = cut_lineage(df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()))
     w = Window.partitionBy("_part").orderBy(*order_cols)
     ranked = parted.withColumn("_row", F.row_number().over(w))
-    out = ranked.join(F.broadcast(_offsets(ranked, "_part", "_row")), "_part")
+    out = ranked.join(F.broadcast(_offsets(parted, "_part")), "_part")
     out = out.withColumn(out_col, (F.col("_row") - 1 + F.col("_offset")).cast("long"))
     if total_col:
         out = out.withColumn(total_col, F.col("_all_rows"))
