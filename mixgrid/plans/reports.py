@@ -245,6 +245,13 @@ SELECT path, track_id, length FROM (
 ) WHERE track_id NOT IN (SELECT track_id FROM wanted WHERE track_id IS NOT NULL)
 """
 
+# Same result in SQL (DuckDB dialect): mixes captured more than once and how their counts changed.
+RECAPTURED_MIXES_SQL = """
+SELECT mix_id, count(*) AS captures, min(captured_at) AS first_captured_at, max(captured_at) AS last_captured_at,
+       count(DISTINCT tracks_total) AS distinct_totals, count(DISTINCT tracks_identified) AS distinct_identified
+FROM mix_catalog WHERE mix_id IS NOT NULL GROUP BY mix_id HAVING count(*) >= 2
+"""
+
 
 def _raw(spark, data_dir):
     return read_catalog(spark, data_dir)
@@ -417,3 +424,14 @@ def library_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     library = read_library(spark, data_dir).select("path", stem_of("path").alias("track_id"), "length")
     return library.join(rep.wanted_ids(_raw(spark, data_dir)), "track_id", "left_anti").select(
         "path", "track_id", "length")
+
+
+def recaptured_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mixes captured more than once: captures, first and last capture time, and how many distinct
+    claimed totals and identified counts the captures carry (1 means they agree)."""
+    raw = _raw(spark, data_dir).where(F.col("mix_id").isNotNull())
+    return (raw.groupBy("mix_id").agg(
+        F.count(F.lit(1)).alias("captures"), F.min("captured_at").alias("first_captured_at"),
+        F.max("captured_at").alias("last_captured_at"), F.count_distinct("tracks_total").alias("distinct_totals"),
+        F.count_distinct("tracks_identified").alias("distinct_identified"))
+        .where(F.col("captures") >= 2))
