@@ -31,13 +31,15 @@ def record_id_sets(raw: DataFrame) -> DataFrame:
     return raw.select("src_pos", ids.alias("ids")).where(F.size("ids") > 0)
 
 
-def _pairs_of(ids: Column) -> Column:
-    """All (a, b) with a before b in a sorted array, as an array of structs (one row's own pairs)."""
-    n = F.size(ids)
-    return F.when(n >= 2, F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(F.slice(ids, i + 1, n - i),
-                              lambda b: F.struct(F.element_at(ids, i).alias("a"), b.alias("b"))))))
+def _pairs(sets: DataFrame) -> DataFrame:
+    """All (a, b) with a before b in each row's sorted ``ids``.
+
+    Pairs are produced per first element (the element, then its tail), so an intermediate row holds
+    at most one record's list, never the record's whole quadratic set of pairs.
+    """
+    firsts = sets.select(F.posexplode("ids").alias("i", "a"), "ids")
+    tails = firsts.select("a", F.slice("ids", F.col("i") + 2, F.size("ids")).alias("_tail"))
+    return tails.select("a", F.explode("_tail").alias("b"))
 
 
 def co_played(raw: DataFrame, min_mixes: int = 2) -> DataFrame:
@@ -50,7 +52,7 @@ def co_played(raw: DataFrame, min_mixes: int = 2) -> DataFrame:
     frequent = entries.groupBy("track_id").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") >= min_mixes)
     kept = entries.join(frequent.select("track_id"), "track_id")
     sets = kept.groupBy("src_pos").agg(F.array_sort(F.collect_list("track_id")).alias("ids"))
-    pairs = sets.select(F.explode(_pairs_of(F.col("ids"))).alias("p")).select("p.a", "p.b")
+    pairs = _pairs(sets)
     return (pairs.groupBy(F.col("a").alias("track_a"), F.col("b").alias("track_b"))
             .agg(F.count(F.lit(1)).alias("mixes")).where(F.col("mixes") >= min_mixes))
 
