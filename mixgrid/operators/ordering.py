@@ -94,7 +94,8 @@ def global_rank(df: DataFrame, order_cols: list[str], out_col: str, partitions:
     Rows are range-partitioned on the full order key, so even one hot leading value is split
     across tasks by the later columns. Offsets come from one count per partition: a table of at
     most ``partitions`` rows, broadcast back to every task. The partitioned rows are materialised
-    with their partition id, so the numbering and the counts see the same assignment.
+    with their partition id, so the numbering and the counts see the same assignment. Cost: the
+    range shuffle, plus a second shuffle that regroups the rows by that id for the numbering window.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = cut_lineage(df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()))
