@@ -22,14 +22,14 @@ def _run(spark: SparkSession, source: DataFrame, apply, root: str) -> None:
     query.awaitTermination()
 
 
-def ingest_catalog(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_catalog(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 64) -> DataFrame:
     """Streams ``mix_catalog`` into the latest-capture mixes table under ``root``."""
     source = read_stream(spark, data_dir, "mix_catalog", files_per_batch)
     _run(spark, upsert.captures_of(source), upsert.merge_captures, root)
     return upsert.latest_table(spark, root)
 
 
-def ingest_pages(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_pages(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 64) -> DataFrame:
     """Streams ``captured_pages`` into the tracklist entries table under ``root``."""
     source = read_stream(spark, data_dir, "captured_pages", files_per_batch)
     _run(spark, source, upsert.merge_page_captures, root)
