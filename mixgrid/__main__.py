@@ -20,6 +20,7 @@ MODULES = ["catalog", "reports", "playlists", "pages", "audio", "ml", "cooccurre
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<job>`` in ``mixgrid.plans``."""
     module, _, job = name.partition(".")
     if module not in MODULES or not job:
         raise SystemExit(f"job must be <module>.<job> with module one of {', '.join(MODULES)}")
@@ -30,6 +31,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="mixgrid", description="Run one mixgrid job on a folder of tables.")
     parser.add_argument("job", help="<module>.<job>, e.g. catalog.catalog_genre_report")
     parser.add_argument("data_dir", help="folder holding one Parquet table per input name")

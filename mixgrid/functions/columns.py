@@ -31,6 +31,7 @@ def year_of(title="mix_title") -> Column:
 
 
 def starts_with_year(title="mix_title") -> Column:
+    """Whether the title starts with four ASCII digits (false for null titles)."""
     return F.coalesce(F.substring(_c(title), 1, 4).rlike(r"\A[0-9]{4}\z"), F.lit(False))
 
 
@@ -80,14 +81,17 @@ def strip_suffix(name, width: int = 8) -> Column:
 
 
 def site_link(href) -> Column:
+    """Absolute link of a site-relative ``href``."""
     return F.concat(F.lit(SITE_BASE), _c(href))
 
 
 def video_url(track_id) -> Column:
+    """Watch URL of a video id."""
     return F.concat(F.lit(VIDEO_URL), _c(track_id))
 
 
 def library_target(track_id) -> Column:
+    """Library path a fetched track is stored under."""
     return F.concat(F.lit(LIBRARY_ROOT), _c(track_id), F.lit(".mp3"))
 
 
@@ -97,6 +101,7 @@ def train_folder(mix_id, feature_type: str = "mel") -> Column:
 
 
 def test_folder(feature_type: str = "mel") -> Column:
+    """Feature folder of library tracks that belong to no mix."""
     return F.lit(f"{FEATURE_ROOT}/{feature_type}/test/")
 
 

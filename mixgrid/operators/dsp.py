@@ -19,7 +19,7 @@ N_MELS = 128
 
 
 class DecodeError(ValueError):
-    pass
+    """A file that is not decodable PCM WAV; the message says why."""
 
 
 def decode_wav(content: bytes) -> tuple[int, int, np.ndarray]:
@@ -78,6 +78,7 @@ def decode_wav(content: bytes) -> tuple[int, int, np.ndarray]:
 
 
 def frame_count(n_samples: int) -> int:
+    """Frames of a signal: one centred every hop, ``n // 512 + 1``."""
     return n_samples // HOP + 1
 
 

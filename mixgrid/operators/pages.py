@@ -20,6 +20,7 @@ VIDEO_ID_LENGTH = 11
 
 
 def usable(pages: DataFrame) -> Column:
+    """A capture is usable when its status is 200 and it has a body."""
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
 
@@ -244,6 +245,7 @@ def artists(pages: DataFrame, css_class: str = "artist") -> DataFrame:
 
 
 def artist_queries(artist_rows: DataFrame) -> DataFrame:
+    """One search URL per artist name; only spaces are escaped, as ``+``."""
     return artist_rows.select("name", search_url("name").alias("query_url"))
 
 

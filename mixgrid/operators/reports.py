@@ -46,6 +46,7 @@ def extremes(report: DataFrame, metric: str, name: str, k: int) -> DataFrame:
 
 
 def genre_extremes(report: DataFrame, k: int = 10) -> DataFrame:
+    """Top and bottom ``k`` genres by mix count with an upper-cased report line."""
     ext = extremes(report, "mix_count", "genre", k)
     return ext.select(
         "side", F.col("position").cast("int").alias("position"), "genre", "mix_count",
@@ -160,10 +161,12 @@ def wanted_ids(raw: DataFrame) -> DataFrame:
 
 
 def tracks_present(raw: DataFrame, stems: DataFrame) -> DataFrame:
+    """Distinct wanted ids equal to a library stem, with that stem's file count."""
     return wanted_ids(raw).join(stems.select("track_id", "files"), "track_id")
 
 
 def tracks_missing(raw: DataFrame, stems: DataFrame) -> DataFrame:
+    """Distinct wanted ids equal to no library stem, with the records listing them."""
     entries = tracklist_entries(raw.select("src_pos", track_ids_of("tracklist").alias("tracklist")))
     missing = entries.join(stems.select("track_id"), "track_id", "left_anti")
     return missing.groupBy("track_id").agg(F.count_distinct("src_pos").alias("mixes"))

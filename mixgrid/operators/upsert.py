@@ -30,6 +30,7 @@ def _bucket(key: str, buckets: int = BUCKETS):
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was stored there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:

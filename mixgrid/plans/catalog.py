@@ -107,6 +107,7 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
 
 
 def stems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct library stems of ``data_dir`` with file counts and smallest paths."""
     return cat.library_stems(read_library(spark, data_dir))
 
 
@@ -121,6 +122,7 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixes_with_files(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Clean mixes with their tracks on disk, not stored (see ``build_mixes_with_files``)."""
     clean = cat.clean_catalog(read_catalog(spark, data_dir))
     return cat.mixes_with_files(clean, stems(spark, data_dir), lo, hi)
 
@@ -132,6 +134,7 @@ def build_mixes_with_files(spark: SparkSession, data_dir: str, lo: int | None =
 
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available track occurrences, not stored (see ``build_tracks_table``)."""
     return cat.tracks_table(cat.clean_records(read_catalog(spark, data_dir)), stems(spark, data_dir))
 
 

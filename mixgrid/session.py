@@ -78,6 +78,7 @@ def store_root(spark: SparkSession) -> str:
 
 
 def store_path(spark: SparkSession, name: str) -> str:
+    """Path of table ``name`` inside the store."""
     return os.path.join(store_root(spark), name)
 
 
@@ -94,6 +95,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     p, fs = _fs(spark, path)
     return fs.exists(p)
 

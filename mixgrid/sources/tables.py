@@ -39,6 +39,7 @@ MIX_CATALOG_COLUMNS = [
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of input table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -48,26 +49,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured catalog records (one per row, with file position)."""
     return read_table(spark, data_dir, "mix_catalog")
 
 
 def read_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files found under the library folder."""
     return read_table(spark, data_dir, "library_files")
 
 
 def read_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of the library's WAV files."""
     return read_table(spark, data_dir, "audio_blobs")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HTTP captures of the site's pages."""
     return read_table(spark, data_dir, "captured_pages")
 
 
 def read_tempos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tempo tags read from library files."""
     return read_table(spark, data_dir, "track_tempos")
 
 
 def read_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playlist requests."""
     return read_table(spark, data_dir, "playlist_seeds")
 
 
