@@ -117,3 +117,13 @@ def test_feature_pictures_find_their_audio(spark, sf_mid):
             name = r.audio_path.rsplit("/", 1)[-1]
             assert name.rsplit(".", 1)[0] == r.track_id
     assert all(r.audio_path is not None for r in rows if r.split == "test")
+
+
+def test_mix_model_predicts_training_mixes(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    held = ml.train_mix_classifier(spark, data_dir).collect()
+    data = ml._labelled_examples(spark, data_dir, "mix_id")
+    train_labels = {r.label for r in data.where(~ml.ml.held_out()).select("label").distinct().collect()}
+    held_keys = {(r.mix_id, r.track_id) for r in data.where(ml.ml.held_out()).collect()}
+    assert {(r.mix_id, r.track_id) for r in held} == held_keys and len(held) == len(held_keys)
+    assert all(r.predicted_label in train_labels for r in held)

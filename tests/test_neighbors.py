@@ -48,3 +48,24 @@ def test_similar_tracks_on_library_audio(spark, sf_mid):
     from mixgrid.sources.tables import read_audio
     profiles = au.mean_profiles(au.mel_decibels(au.frames(read_audio(spark, sf_mid)))).collect()
     check(rows, {r.path: list(r.profile) for r in profiles})
+
+
+def test_nearest_centroids_answers_every_query(spark):
+    from mixgrid.operators.neighbors import nearest_centroids
+
+    rng = np.random.default_rng(5)
+    cents = {f"c{i:03d}": rng.normal(0, 5, 32).tolist() for i in range(150)}
+    queries = {f"q{i:03d}": (np.array(cents[f"c{rng.integers(150):03d}"]) + rng.normal(0, 1, 32)).tolist()
+               for i in range(100)}
+    cdf = spark.createDataFrame(list(cents.items()), "label STRING, features ARRAY<DOUBLE>")
+    qdf = spark.createDataFrame(list(queries.items()), "qid STRING, features ARRAY<DOUBLE>")
+    got = {r.qid: (r.label, r.distance) for r in nearest_centroids(qdf, "qid", cdf, "label").collect()}
+    assert set(got) == set(queries)
+    keys = list(cents)
+    m = np.array([cents[k] for k in keys])
+    hits = 0
+    for q, v in queries.items():
+        label, dist = got[q]
+        assert np.isclose(dist, np.linalg.norm(np.array(cents[label]) - np.array(v)))
+        hits += label == keys[int(np.argmin(((m - np.array(v)) ** 2).sum(axis=1)))]
+    assert hits / len(queries) >= 0.7
