@@ -3,11 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mixgrid.llm import simhash
+from mixgrid.llm import decontaminate, lines, packing, simhash
 from mixgrid.llm.storage import read_corpus
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_corpus(spark, data_dir, "documents"), shingle=4, max_bits=4)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: lines, lines dropped because other documents hold them too, and a digest of the rest."""
+    done = lines.drop_repeated_lines(read_corpus(spark, data_dir, "documents"), min_chars=40, min_docs=5)
+    return done.select("doc_id", "deduplicated.n_lines", "deduplicated.n_dropped",
+                       F.sha2("deduplicated.text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those inside 10-word benchmark passages, and the items these come from."""
+    found = decontaminate.find_passages(read_corpus(spark, data_dir, "documents").select("doc_id", "text"),
+                                        read_corpus(spark, data_dir, "benchmark"), window=10)
+    hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select("doc_id", "found.n_words", hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in training sequences of at most 1,024, filled best-fit decreasing."""
+    return packing.pack(read_corpus(spark, data_dir, "documents"), capacity=1024)
