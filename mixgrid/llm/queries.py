@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixgrid.llm import decontaminate, lines, packing, simhash
+from mixgrid.llm import decontaminate, lines, packing, simhash, toxicity, vectors
 from mixgrid.llm.storage import read_corpus
 
 
@@ -33,3 +33,22 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 1,024, filled best-fit decreasing."""
     return packing.pack(read_corpus(spark, data_dir, "documents"), capacity=1024)
+
+
+def fold(key: str, folds: int):
+    """Fold of a row, from 0: CRC-32 of its id written as text."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, by a model that never sees the labels of the held-out fold."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_corpus(spark, data_dir, "labels"), learn=fold("doc_id", 4) != 2)
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    return vectors.top_products(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
