@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixgrid.llm import decontaminate, lines, packing, simhash, toxicity, vectors
+from mixgrid.llm import decontaminate, katz, lines, packing, secret_spans, simhash, toxicity, vectors
 from mixgrid.llm.storage import read_corpus
 
 
@@ -52,3 +52,26 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth embedding with all others."""
     return vectors.top_products(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a Katz backoff model of the documents outside the held-out fold."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 10) == 0
+    return katz.score(docs, katz.fit(docs.where(~held_out)), held_out)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: credentials by pattern, and all spans with those that the tagger adds."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_spans.find_secrets(docs, secret_spans.fit(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
