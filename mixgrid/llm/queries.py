@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixgrid.llm import decontaminate, katz, lines, packing, secret_spans, simhash, toxicity, vectors
+from mixgrid.llm import decontaminate, katz, lines, packing, paragraphs, secret_spans, simhash, substrings, toxicity, vectors
 from mixgrid.llm.storage import read_corpus
 
 
@@ -75,3 +75,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] != "tagged")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph that several places share, exactly or nearly, and whether it is a copy to remove."""
+    return paragraphs.repeated_passages(read_corpus(spark, data_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, those inside 200-byte strings found elsewhere too, and a digest of the rest."""
+    docs = read_corpus(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("row"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    changed = (substrings.remove_spans(substrings.repeated_spans(docs.select("row", "text"), length=200))
+               .select("row", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("sha")).dropDuplicates(["row"]))
+    whole = docs.select("doc_id", "row", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("all"))
+    zero = F.lit(0).cast("long")
+    return whole.join(changed, "row", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"), F.coalesce("n_spans", zero).alias("n_spans"),
+        F.coalesce("sha", "all").alias("kept_sha256"))

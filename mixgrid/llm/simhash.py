@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixgrid.llm.batches import byte_texts, key_runs, map_texts
+from mixgrid.llm.buckets import PLACE, placed_entries, spanning_links
 from mixgrid.llm.components import components
 from mixgrid.llm.storage import stored
 
@@ -159,59 +160,27 @@ def _bucket_entries(fps: DataFrame, plan: list[tuple[list[int], int]]) -> DataFr
     return fps.select("fp").mapInArrow(run, "part int, key long, fp long, own boolean")
 
 
-def spanning_links(fps: np.ndarray, own: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Index pairs that connect everything linked within one bucket, at most one less than its entries.
-
-    A breadth-first walk compares each reached entry only with those not reached yet. Two entries
-    that are both away from their own key are not compared: their bucket is not theirs to meet in.
-    """
-    left, links = np.arange(len(fps)), []
-    while len(left) > 1:
-        queue, left = [left[0]], left[1:]
-        while queue and len(left):
-            at = queue.pop()
-            near = (np.bitwise_count(fps[left] ^ fps[at]) <= max_bits) & (own[left] | own[at])
-            if near.any():
-                found = left[near]
-                links += [(at, x) for x in found.tolist()]
-                queue += found.tolist()
-                left = left[~near]
-    return links
-
-
 def near_links(fps: DataFrame, max_bits: int = 4, block: int = BLOCK) -> DataFrame:
     """``(a, b)``: verified links between distinct fingerprints (column ``fp``) that connect exactly
-    those reachable through steps of at most ``max_bits`` differing bits.
-
-    A bucket with more than ``block`` entries is cut into blocks by hash; every pair of blocks is
-    compared in a task of its own, so no task holds more than two blocks of a bucket.
-    """
+    those reachable through steps of at most ``max_bits`` differing bits."""
     entries = _bucket_entries(fps, plan_parts(*bit_statistics(fps), max_bits))
-    crowded = (entries.groupBy("part", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block)
-               .withColumn("blocks", F.ceil(F.col("n") / block).cast("int")).drop("n"))
-    placed = (entries.join(stored(crowded), ["part", "key"], "left")
-              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-              .withColumn("own_block", F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("part", "key", F.least("own_block", "other").alias("i"), F.greatest("own_block", "other").alias("j"),
-                      "fp", "own"))
-    keys = ["part", "key", "i", "j"]
-
     def run(batches):
-        for table in key_runs(batches, keys, at_least=2):
+        for table in key_runs(batches, PLACE, at_least=2):
             values = table["fp"].to_numpy().astype(np.int64).view(np.uint64)
             own = table["own"].to_numpy()
             if len(values) <= 256:
                 near = np.bitwise_count(values[:, None] ^ values[None, :]) <= max_bits
                 if np.count_nonzero(near) == len(values):
                     continue
-            links = spanning_links(values, own, max_bits)
+            # Two entries away from their own keys aren't compared: this bucket is not theirs to meet in.
+            links = spanning_links(len(values), lambda at, left: (
+                np.bitwise_count(values[left] ^ values[at]) <= max_bits) & (own[left] | own[at]))
             if links:
                 pairs = np.array(links)
                 yield pa.RecordBatch.from_pydict({"a": pa.array(values[pairs[:, 0]].view(np.int64)),
                                                   "b": pa.array(values[pairs[:, 1]].view(np.int64))})
 
-    return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
+    return placed_entries(entries, "fp", block).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
