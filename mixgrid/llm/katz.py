@@ -21,16 +21,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixgrid.llm.batches import byte_texts, small_batches
+from mixgrid.llm.batches import ROWS, byte_texts, small_batches
 from mixgrid.llm.storage import stored
 
 END = b""  # ends every text and is the context of its first word
 MIX = np.uint64(0x9E3779B97F4A7C15)
+CHUNK_ROWS = ROWS
 NO_ID = -2 ** 63  # stands for a null document id between the steps
 #: Tokens counted by one bucket of a table, and the count up to which Good-Turing discounts apply.
 BUCKET_TOKENS = 2_000_000
 DISCOUNTED = 5
-PACKED = "bucket int, keys binary, rows binary, counts binary"
+PACKED = "bucket int, keys binary, counts binary"
+ASKED = PACKED + ", chunk long, docs binary"
+ANSWERS = "chunk long, ids binary, sums binary"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -73,13 +76,13 @@ def tokenise(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def tally(docs: DataFrame, keys_of, buckets: int) -> DataFrame:
-    """``(bucket, keys, rows, counts)``: how often each key occurs in the texts of ``docs``, where
+    """``(bucket, keys, counts)``: how often each key occurs in the texts of ``docs``, where
     ``keys_of`` gives the keys of a list of texts. Counts are summed per batch before the shuffle."""
 
     def count(batches):
         for batch in small_batches(batches):
             keys, n = np.unique(keys_of(byte_texts(batch.column("text"))), return_counts=True)
-            rows = [(b, pack(k), b"", pack(c.astype(np.uint64))) for b, k, c in _by_bucket(keys, buckets, n)]
+            rows = [(b, pack(k), pack(c.astype(np.uint64))) for b, k, c in _by_bucket(keys, buckets, n)]
             yield _packed(rows)
 
     def total(batches):
@@ -96,11 +99,10 @@ def tally(docs: DataFrame, keys_of, buckets: int) -> DataFrame:
             .mapInArrow(total, PACKED))
 
 
-def _packed(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([],) * 4
-    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)],
-                                      names=["bucket", "keys", "rows", "counts"])
+def _packed(rows: list[tuple], names: tuple = ("bucket", "keys", "counts"),
+            types: tuple = (pa.int32(), pa.binary(), pa.binary())) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([],) * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=list(names))
 
 
 def _sum(bucket: int, parts: list) -> tuple:
@@ -109,7 +111,7 @@ def _sum(bucket: int, parts: list) -> tuple:
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return bucket, pack(keys[first]), b"", pack(np.add.reduceat(counts, first))
+    return bucket, pack(keys[first]), pack(np.add.reduceat(counts, first))
 
 
 @dataclass
@@ -258,7 +260,8 @@ def fit(docs: DataFrame, vocabulary: int = 1 << 17, text: str = "text") -> Model
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // (6 * BUCKET_TOKENS) + 1
-    words = stored(tally(rows, lambda texts: tokenise(texts)[0], buckets))
+    word_buckets = buckets // 8 + 1  # each text has far fewer rare words than bigrams
+    words = stored(tally(rows, lambda texts: tokenise(texts)[0], word_buckets))
     known = choose_vocabulary(words, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(known)
     end = int(known.ids(np.array([xxhash.xxh3_64_intdigest(END)], np.uint64))[0])
@@ -268,7 +271,7 @@ def fit(docs: DataFrame, vocabulary: int = 1 << 17, text: str = "text") -> Model
         return bigram_keys(shared.value.ids(tokens), sizes, end)
 
     bigrams = stored(tally(rows, pairs, buckets))
-    return Model(words, bigrams, buckets, buckets, backoff_weights(bigrams, known))
+    return Model(words, bigrams, word_buckets, buckets, backoff_weights(bigrams, known))
 
 
 def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -285,10 +288,13 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
     base_scale = np.log10(vocabulary.tokens + 0.1 * (vocabulary.types + 1))
     unseen = np.log10(vocabulary.unseen_share)
     drawn = np.log10((1 - vocabulary.unseen_share) / max(vocabulary.rare_tokens, 1))
-    # Buckets of words come first, then those of bigrams, then rows that need no table.
-    own = nwb + nbb
+    names, types = ("bucket", "keys", "counts", "chunk", "docs"), (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
+
+    def answered(rows):
+        return _packed(rows, ("chunk", "ids", "sums"), (pa.int64(), pa.binary(), pa.binary()))
 
     def ask(batches):
+        # A chunk is the texts of one batch; its rows say what to look up in one bucket, or (bucket -1) need no table.
         backoff = shared.value
         for batch in small_batches(batches):
             texts = byte_texts(batch.column("text"))
@@ -296,74 +302,88 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
                 continue
             tokens, sizes = tokenise(texts)
             ids = backoff.vocabulary.ids(tokens)
-            numbers = [i or 0 for i in batch.column("doc_id").to_pylist()]
-            rows = np.array([xxhash.xxh3_64_intdigest(t, seed=n & (2 ** 64 - 1)) for t, n in zip(texts, numbers)], np.uint64)
+            numbers = batch.column("doc_id").fill_null(NO_ID).to_numpy()
+            digest = xxhash.xxh3_64(numbers.tobytes())
+            for t in texts:
+                digest.update(t + b"\0")
+            chunk = int(np.uint64(digest.intdigest()).view(np.int64))
             at = np.repeat(np.arange(len(texts)), sizes)
             keys = bigram_keys(ids, sizes, end)
-            common = ids < rare
-            counts = np.append(backoff.vocabulary.counts, 1)[ids.astype(np.int64)]
-            whole = backoff.weight[(keys >> np.uint64(32)).astype(np.int64)] + backoff.unigram[ids.astype(np.int64)]
-            add = lambda values: np.bincount(at, values, minlength=len(texts))
-            sums = np.concatenate([sizes.astype(float), add(common), add(np.where(common, np.log10(counts + 0.1), 0)), add(whole)])
-            out = [(own + int(rows[0] % np.uint64(64)), pack(batch.column("doc_id").fill_null(NO_ID).to_numpy()), pack(rows), pack(sums))]
+            common, word = ids < rare, ids.astype(np.int64)
+            counts = np.append(backoff.vocabulary.counts, 1)[word]
+            whole = backoff.weight[(keys >> np.uint64(32)).astype(np.int64)] + backoff.unigram[word]
+            sums = [sizes] + [np.bincount(at, x, minlength=len(texts))
+                              for x in (common, np.where(common, np.log10(counts + 0.1), 0), whole)]
+            out = [(-1, pack(numbers), pack(np.concatenate(sums).astype(float)), chunk, b"")]
             for first, buckets, chosen, asked in ((0, nwb, ~common, tokens), (nwb, nbb, slice(None), keys)):
-                order = np.lexsort((asked[chosen], at[chosen]))
+                order = np.lexsort((at[chosen], asked[chosen]))
                 k, r = asked[chosen][order], at[chosen][order]
                 if len(k):
                     new = np.flatnonzero(np.append(True, (k[1:] != k[:-1]) | (r[1:] != r[:-1])))
                     n = np.diff(np.append(new, len(k)))
-                    out += [(first + b, pack(kk), pack(rows[rr]), pack(nn))
+                    out += [(first + b, pack(kk), pack(nn), chunk, pack(rr))
                             for b, kk, rr, nn in _by_bucket(k[new], buckets, r[new], n)]
-            yield _packed(out)
+            yield _packed(out, names, types)
 
     def answer(batches):
         backoff, table, at_bucket = shared.value, None, None
         for batch in batches:
-            for b, k, r, n in zip(*(batch.column(x).to_pylist() for x in ("bucket", "keys", "rows", "counts"))):
-                if not r:  # the table of a bucket comes before what is asked of it
-                    table, at_bucket = (unpack(k), unpack(n, np.int64)), b
+            for b, k, n, chunk, docs_at in zip(*(batch.column(x).to_pylist() for x in names)):
+                if b == -1:
+                    yield answered([(chunk, k, n)])
                     continue
-                rows = unpack(r)
-                if b >= own:
-                    ids, sums = unpack(k, np.int64), unpack(n, np.float64).reshape(4, -1)
-                    yield _sums(rows, ids, np.ones(len(rows), np.int64), sums[0], sums[1], sums[2], sums[3])
+                if docs_at is None:  # the table of a bucket comes before what is asked of it
+                    table, at_bucket = (unpack(k), unpack(n, np.int64)), b
                     continue
-                keys, times = unpack(k), unpack(n, np.int64)
+                keys, times, at = unpack(k), unpack(n, np.int64), unpack(docs_at, np.int64)
                 counts = np.zeros(len(keys), np.int64)
                 if at_bucket == b:
-                    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-                    counts = np.where(table[0][at] == keys, table[1][at], 0)
+                    place = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
+                    counts = np.where(table[0][place] == keys, table[1][place], 0)
+                sums = np.zeros((4, at.max() + 1))
                 if b < nwb:
                     known = counts > 0
-                    value = np.where(known, drawn + np.log10(np.maximum(counts, 1)), unseen)
-                    parts = times * known, times * np.log10(counts + 0.1), times * value
+                    sums[1] = np.bincount(at, times * known)
+                    sums[2] = np.bincount(at, times * np.log10(counts + 0.1))
+                    sums[3] = np.bincount(at, times * np.where(known, drawn + np.log10(np.maximum(counts, 1)), unseen))
                 else:
-                    parts = times * 0, times * 0.0, times * backoff.corrections(keys, counts)
-                new = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-                parts = [np.add.reduceat(p, new) for p in parts]
-                nothing = np.zeros(len(new), np.int64)
-                yield _sums(rows[new], None, nothing, nothing, *parts)
+                    sums[3] = np.bincount(at, times * backoff.corrections(keys, counts))
+                yield answered([(chunk, None, pack(sums.ravel()))])
+
+    def gather(batches):
+        """Sums of each chunk over all buckets, one row per text."""
+        held, ids, copies, sums = None, None, 0, None
+
+        def rows():
+            # Equal chunks have shared their sums: each text is returned as often, with its part of them.
+            n_tokens, n_known, base, total = np.tile(sums[:, :len(ids)] / copies, copies)
+            numbers = np.tile(ids, copies)
+            return pa.RecordBatch.from_pydict({
+                "id": pa.array(numbers, mask=numbers == NO_ID), "n_tokens": pa.array(n_tokens.round().astype(np.int64)),
+                "n_known": pa.array(n_known.round().astype(np.int64)), "base": pa.array(base - n_tokens * base_scale),
+                "score": pa.array(total)})
 
-    asked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(ask, PACKED)
+        for batch in batches:
+            for chunk, own, part in zip(*(batch.column(x).to_pylist() for x in ("chunk", "ids", "sums"))):
+                if chunk != held:
+                    if held is not None:
+                        yield rows()
+                    held, copies, sums = chunk, 0, np.zeros((4, CHUNK_ROWS))
+                if own is not None:
+                    ids, copies = unpack(own, np.int64), copies + 1
+                values = unpack(part, np.float64).reshape(4, -1)
+                sums[:, :values.shape[1]] += values
+        if held is not None:
+            yield rows()
+
+    asked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(ask, ASKED)
     tables = model.words.unionByName(model.bigrams.withColumn("bucket", F.col("bucket") + nwb))
-    together = tables.unionByName(asked).withColumn("later", F.length("rows") > 0)
-    answers = together.repartition("bucket").sortWithinPartitions("bucket", "later").drop("later").mapInArrow(
-        answer, "row long, id long, copies long, n_tokens long, n_known long, base double, score double")
-    # Equal rows share their sums, so these are divided by the number of copies, and each copy is returned.
-    summed = answers.groupBy("row").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "score")))
-    each = summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    n_tokens = (F.col("n_tokens") / F.col("copies")).cast("long")
-    return (each.withColumn(doc_id, F.when(F.col("id") != NO_ID, F.col("id")))
-            .select(doc_id, is_held_out.alias("held_out"), n_tokens.alias("n_tokens"),
-                    (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
-                    F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") / F.col("copies") - n_tokens * F.lit(float(base_scale))).alias("base_score"),
-                    (F.col("score") / F.col("copies")).alias("score")))
-
-
-def _sums(rows, ids, copies, n_tokens, n_known, base, score) -> pa.RecordBatch:
-    whole = [pa.nulls(len(rows), pa.int64()) if x is None else pa.array(x, pa.int64()) if isinstance(x, list)
-             else pa.array(np.asarray(x).astype(np.int64)) for x in (ids, copies, n_tokens, n_known)]
-    return pa.RecordBatch.from_arrays([pa.array(rows.view(np.int64)), *whole, pa.array(np.asarray(base, np.float64)),
-                                       pa.array(np.asarray(score, np.float64))],
-                                      names=["row", "id", "copies", "n_tokens", "n_known", "base", "score"])
+    together = tables.unionByName(asked, allowMissingColumns=True).withColumn("later", F.col("docs").isNotNull())
+    spread = F.when(F.col("bucket") < 0, F.col("chunk")).otherwise(F.lit(0))
+    answers = (together.repartition("bucket", spread).sortWithinPartitions("bucket", "later").drop("later")
+               .mapInArrow(answer, ANSWERS))
+    found = answers.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
+        gather, "id long, n_tokens long, n_known long, base double, score double")
+    return found.withColumn(doc_id, F.col("id")).select(
+        doc_id, is_held_out.alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score")

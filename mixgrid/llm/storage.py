@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from mixgrid.session import checkpoint_dir
 from mixgrid.sources.tables import table_path
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Corpus table ``name`` (``documents``, ``embeddings``, ``benchmark``, ``labels``) of ``data_dir``."""
+    """Corpus table ``name`` (``documents``, ``embeddings``, ``benchmark``, ``labels``) of ``data_dir``.
+
+    Texts are long rows, so the session's Arrow batches are held to ``BATCH_ROWS`` rows from here on.
+    """
+    if int(spark.conf.get(BATCH_CONF)) > BATCH_ROWS:
+        spark.conf.set(BATCH_CONF, BATCH_ROWS)
     return spark.read.parquet(table_path(data_dir, name))
 
 
