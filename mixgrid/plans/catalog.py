@@ -149,9 +149,14 @@ def _json_lists(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+# Blanks at the ends of a text, line breaks and quotes inside it all survive a round trip.
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def _write_csv(df: DataFrame, spark: SparkSession, name: str) -> str:
     path = fresh_path(spark, name)
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -170,7 +175,7 @@ def mix_output_csv(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("files_count").alias("tracks_in_files"),
                        F.to_json("tracklist").alias("tracklist"), F.to_json("available_files").alias("filelist"))
     path = _write_csv(out, spark, "csv/output")
-    return spark.read.schema(MIX_OUTPUT_SCHEMA).option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.schema(MIX_OUTPUT_SCHEMA).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def scan_library(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mixgrid.session import is_folder
+
 MIX_CATALOG = (
     "src_pos BIGINT, mix_id STRING, mix_title STRING, url STRING, audio_source STRING, "
     "audio_url STRING, tracks_identified INT, tracks_total INT, transitions STRING, "
@@ -86,7 +88,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
