@@ -4,7 +4,8 @@ A rolling hash triggers the cuts: every window of ``length`` bytes has a smalles
 ``TRIGGER``-byte strings in it, and successive windows with the same smallest hash form a phrase.
 Equal windows thus always fall into phrases with the same trigger, wherever they stand, and a phrase
 whose trigger occurs once needs no further look. The dictionary of shared triggers says which
-phrases are copies as a whole; only where copies begin or end are single windows compared.
+phrases are copies as a whole; only where copies begin or end are single windows compared, and one
+phrase then stands in for all its copies.
 """
 
 from __future__ import annotations
@@ -95,12 +96,14 @@ def _parse(batch: pa.RecordBatch, length: int) -> dict:
             "first": _longs(first), "count": _longs(count)}
 
 
-def _open_windows(batch: pa.RecordBatch, length: int) -> dict:
-    """Every window of the phrases whose trigger also stands in other surroundings."""
+def _open_windows(batch: pa.RecordBatch, length: int, copies: bool) -> dict:
+    """Every window of the phrases to compare: their trigger also stands in other surroundings.
+
+    ``copies`` adds those phrases that stand in for others like them, which repeat as a whole."""
     rows, grams, starts = [], [], []
     for i, (t, found) in enumerate(zip(byte_texts(batch.column("text")), batch.column("phrases").to_pylist())):
         for low in range(0, len(t) - length + 1, SEGMENT):
-            mine = [p for p in found if not p["whole"] and low <= p["first"] < low + SEGMENT]
+            mine = [p for p in found if p["compared"] and (copies or not p["whole"]) and low <= p["first"] < low + SEGMENT]
             if mine:
                 at = np.concatenate([np.arange(p["first"], p["first"] + p["count"]) for p in mine]) - low
                 sums = _prefix(t[low:low + SEGMENT + length - 1])
@@ -141,12 +144,19 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     shared = stored(map_texts(texts, parse, kinds).groupBy("trigger")
                     .agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("whole"))
                     .where("n > 1").drop("n"))
-    found = (map_texts(texts, parse, kinds).drop("content").join(shared, "trigger").groupBy("row")
-             .agg(F.collect_set(F.struct("first", "count", "whole")).alias("phrases")))
+    found = stored(map_texts(texts, parse, kinds).join(shared, "trigger"))
+    copied = stored(found.where("not whole").groupBy("trigger", "content")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("leader"))
+                    .where("n > 1").drop("n"))
+    copy = F.col("leader").isNotNull()
+    compared = ~F.col("whole") & (~copy | (F.struct("row", "first") == F.col("leader")))
+    phrase = F.struct("first", "count", (F.col("whole") | copy).alias("whole"), compared.alias("compared"))
+    found = found.join(copied, ["trigger", "content"], "left").groupBy("row").agg(F.collect_set(phrase).alias("phrases"))
     held = stored(texts.join(stored(found), "row"))
-    windows = map_texts(held, partial(_open_windows, length=length), "row long, gram long, start long")
-    twice = stored(windows.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    starts = windows.join(twice, "gram").groupBy("row").agg(F.collect_set("start").alias("starts"))
+    every, single = (map_texts(held, partial(_open_windows, length=length, copies=copies), "row long, gram long, start long")
+                     for copies in (True, False))
+    twice = stored(every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    starts = single.join(twice, "gram").groupBy("row").agg(F.collect_set("start").alias("starts"))
     kind = "row long, text string, spans array<struct<first long, end long>>"
     return map_texts(held.join(starts, "row", "left"), partial(_spans, length=length), kind).where(F.size("spans") > 0)
 
