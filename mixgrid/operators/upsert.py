@@ -5,6 +5,8 @@ State tables are split into hash buckets of their key and kept as numbered versi
 touches, computes their new content and writes it as the next version; readers take, for every
 bucket, its newest version. Applying a batch twice, or batches in any order, gives the same
 table, so a restarted job may safely re-apply its last batch, and no earlier file is ever removed.
+A version counts only once its write has finished: what a stopped merge left behind is never read,
+and the next merge takes a new number.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from mixgrid.functions.columns import genre_of, track_ids_of
 from mixgrid.operators.catalog import latest_capture
 from mixgrid.operators.pages import chosen_captures, tracklist_entries_of
-from mixgrid.session import child_dirs, exists
+from mixgrid.session import child_dirs, exists, is_complete
 
 BUCKETS = 16
 LATEST_COLUMNS = ["src_pos", "captured_at", "mix_title", "tracks_identified", "tracks_total", "genre", "tracklist"]
@@ -38,19 +40,20 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _bucket_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """For every bucket, the newest version folder name that holds it."""
+    """For every bucket, the newest finished version folder name that holds it."""
     newest: dict[int, str] = {}
     for version in child_dirs(spark, table):
-        if version.startswith("v="):
+        if version.startswith("v=") and is_complete(spark, f"{table}/{version}"):
             for part in child_dirs(spark, f"{table}/{version}"):
                 if part.startswith("_bucket="):
                     newest[int(part.split("=", 1)[1])] = version
     return newest
 
 
-def _next_version(spark: SparkSession, table: str) -> str:
-    versions = [v for v in child_dirs(spark, table) if v.startswith("v=")]
-    return f"v={(int(versions[-1][2:]) + 1 if versions else 0):08d}"
+def _next_version(spark: SparkSession, *tables: str) -> str:
+    """A version that none of ``tables`` has, not even half-written."""
+    taken = [int(v[2:]) for table in tables for v in child_dirs(spark, table) if v.startswith("v=")]
+    return f"v={max(taken, default=-1) + 1:08d}"
 
 
 def read_buckets(spark: SparkSession, table: str, versions: dict[int, str], schema: str | None = None,
@@ -65,7 +68,8 @@ def read_buckets(spark: SparkSession, table: str, versions: dict[int, str], sche
 
 
 def _write_version(df: DataFrame, table: str, version: str) -> None:
-    df.write.mode("errorifexists").partitionBy("_bucket").parquet(f"{table}/{version}")
+    (df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .partitionBy("_bucket").parquet(f"{table}/{version}"))
 
 
 def captures_of(raw: DataFrame) -> DataFrame:
@@ -113,7 +117,8 @@ def merge_page_captures(spark: SparkSession, batch: DataFrame, root: str) -> Non
     A capture newer than the stored one replaces all of that page's entries (also with none); an
     older or equal capture changes nothing. Pages and entries of a bucket are written under the
     same version, and entries are read at the version of their page bucket, so a bucket whose
-    pages lost all entries reads as empty rather than falling back to older entries.
+    pages lost all entries reads as empty rather than falling back to older entries. The pages are
+    written last, so entries of a merge that stopped in between are never read.
     """
     state_path, entries_path = f"{root}/pages", f"{root}/entries"
     chosen = chosen_captures(batch)
@@ -127,7 +132,7 @@ def merge_page_captures(spark: SparkSession, batch: DataFrame, root: str) -> Non
     touched = [r[0] for r in newer.select("_bucket").distinct().collect()]
     if not touched:
         return
-    version = _next_version(spark, state_path)
+    version = _next_version(spark, state_path, entries_path)
     fresh_entries = tracklist_entries_of(newer.drop("_bucket")).withColumn("_bucket", _bucket("url"))
     pages = newer.select("url", "fetched_at", "_bucket")
     if state is not None:

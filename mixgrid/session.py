@@ -114,6 +114,17 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of ``path`` finished: Spark leaves a ``_SUCCESS`` file when it commits a table."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a folder that isn't a single table (such as a model) as written in full."""
+    p, fs = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(p).close()
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, never used version folder of table ``name`` in the store.
 
@@ -125,6 +136,9 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def latest_path(spark: SparkSession, name: str) -> str | None:
-    """The newest stored version of table ``name``, or None."""
-    versions = [v for v in child_dirs(spark, store_path(spark, name)) if v.startswith("v=")]
-    return store_path(spark, f"{name}/{versions[-1]}") if versions else None
+    """The newest version of table ``name`` that was written in full, or None."""
+    for version in reversed(child_dirs(spark, store_path(spark, name))):
+        path = store_path(spark, f"{name}/{version}")
+        if version.startswith("v=") and is_complete(spark, path):
+            return path
+    return None

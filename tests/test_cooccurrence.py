@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -49,6 +50,36 @@ def test_merge_is_idempotent_and_order_free(spark, sf_mid):
     assert_matches_sql(co.upsert_mix_catalog(spark, sf_mid), sf_mid, co.UPSERT_MIX_CATALOG_SQL)
 
 
+def test_page_merge_survives_a_stop_between_and_during_its_writes(spark, sf_mid, monkeypatch):
+    pages = read_pages(spark, sf_mid)
+    parts = [pages.where(F.pmod(F.xxhash64("url", "fetched_at"), F.lit(2)) == b) for b in range(2)]
+    write = upsert._write_version
+
+    def stop_before_pages(df, table, version):
+        if table.endswith("/pages"):
+            raise InterruptedError
+        write(df, table, version)
+
+    def stop_during_pages(df, table, version):
+        if table.endswith("/pages"):
+            df.where("_bucket = 3").drop("_bucket").write.parquet(f"{table}/{version}/_bucket=3")
+            raise InterruptedError
+        write(df, table, version)
+
+    results = []
+    for stops in ([], [stop_before_pages, stop_during_pages]):
+        root = tempfile.mkdtemp(prefix="merge-pages-")
+        for part in parts:
+            for stop in stops:
+                monkeypatch.setattr(upsert, "_write_version", stop)
+                with pytest.raises(InterruptedError):
+                    upsert.merge_page_captures(spark, part, root)
+            monkeypatch.setattr(upsert, "_write_version", write)
+            upsert.merge_page_captures(spark, part, root)
+        results.append(sorted(map(tuple, upsert.page_entries(spark, root).collect())))
+    assert results[0] == results[1] != []
+
+
 def test_stream_restart_and_equivalence(spark, sf_mid):
     root = tempfile.mkdtemp(prefix="stream-")
     first = ingest.ingest_catalog(spark, sf_mid, root)
