@@ -7,9 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import decode_category
-from mixgrid.operators import reports as rep
 from mixgrid.plans import audio, catalog, ml, reports
-from mixgrid.sources.tables import read_catalog
 
 
 def exact(sql, data_dir):
@@ -97,16 +95,17 @@ def test_training_examples_and_labels(spark, sf_mid):
     assert all(r.one_hot == [1 if i == r.label_index else 0 for i in range(len(codes))] for r in codes)
 
 
-def test_held_out_split_is_by_track(spark, sf_mid):
-    raw = read_catalog(spark, sf_mid)
-    occ = catalog.tracks(spark, sf_mid)
-    labels = rep.label_examples(occ)
-    flags = labels.select("track_id", ml.ml.held_out().alias("h")).collect()
-    again = labels.select("track_id", ml.ml.held_out().alias("h")).collect()
-    assert sorted(flags) == sorted(again)
-    share = sum(r.h for r in flags) / len(flags)
-    assert 0.05 < share < 0.4
-    assert raw.count() > 0
+def test_every_fifth_track_is_held_out(spark):
+    for tracks, held in ((1, 0), (2, 1), (6, 1), (7, 2), (100, 20)):
+        examples = spark.range(3 * tracks).select(F.concat(F.lit("t"), F.col("id") % tracks).alias("track_id"), "id")
+        got = {(r.track_id, r.held_out) for r in ml.ml.split_tracks(examples).collect()}
+        assert len(got) == tracks and sum(h for _, h in got) == held
+        assert got == {(r.track_id, r.held_out) for r in ml.ml.split_tracks(examples.repartition(5)).collect()}
+
+
+def test_small_library_has_held_out_predictions(spark, sf_mid):
+    report = ml.evaluate_classifier(spark, sf_mid).first()
+    assert report.examples > 0 and report.accuracy is not None
 
 
 def test_feature_pictures_find_their_audio(spark, sf_mid):
@@ -123,7 +122,7 @@ def test_mix_model_predicts_training_mixes(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     held = ml.train_mix_classifier(spark, data_dir).collect()
     data = ml._labelled_examples(spark, data_dir, "mix_id")
-    train_labels = {r.label for r in data.where(~ml.ml.held_out()).select("label").distinct().collect()}
-    held_keys = {(r.mix_id, r.track_id) for r in data.where(ml.ml.held_out()).collect()}
+    train_labels = {r.label for r in data.where("not held_out").select("label").distinct().collect()}
+    held_keys = {(r.mix_id, r.track_id) for r in data.where("held_out").collect()}
     assert {(r.mix_id, r.track_id) for r in held} == held_keys and len(held) == len(held_keys)
     assert all(r.predicted_label in train_labels for r in held)
