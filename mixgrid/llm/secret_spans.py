@@ -48,9 +48,11 @@ class TokenCodes(dict):
     def __missing__(self, token: str) -> int:
         if len(self) > 200_000:
             self.clear()
-        digits = sum(c.isdigit() for c in token)
-        upper = sum(c.isupper() for c in token)
-        switches = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
+        digits = upper = switches = 0
+        if not (token.isalpha() and token.islower()):
+            digits = sum(c.isdigit() for c in token)
+            upper = sum(c.isupper() for c in token)
+            switches = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:])) if digits else 0
         shape = (min(len(token).bit_length(), 7) | (digits > 0) << 3 | (4 * digits > len(token)) << 4
                  | (upper > 0) << 5 | (upper + digits == len(token)) << 6 | min(switches // 2, 3) << 7)
         # Long or mixed tokens say nothing as words: only their shape counts.
@@ -86,7 +88,7 @@ class Field:
         Where a token favours being outside by more than any moves can make up for, the best sequence
         has it outside; the search therefore only runs through the stretches between such tokens.
         """
-        score = self.emit[found + OFFSETS].sum(axis=1)
+        score = sum(self.emit.take(found[:, i] + first, axis=0) for i, first in enumerate(OFFSETS))
         move = self.move
         gain = max(move[a, x] + move[x, b] - move[a, OUTSIDE] - move[OUTSIDE, b]
                    for a in range(3) for b in range(3) for x in (BEGIN, INSIDE))
