@@ -1,8 +1,10 @@
 """Catalog cleaning and matching of tracklists to the audio library.
 
 Library matching is a semi join of exploded tracklist entries against the distinct library stems,
-shuffled on ``track_id``. A hot track (one id can hold a large share of all entries) is split by
-AQE's skew-join handling; the stem side holds one row per key, so splitting never multiplies rows.
+shuffled on ``track_id`` where the stems are too many to broadcast. A hot track (one id can hold a large
+share of all entries) is then split by AQE's skew-join handling. Spark only does so if both sides are
+shuffled for the join itself, so the stem table is materialised first instead of being aggregated
+in the same plan. It holds one row per key, so splitting never multiplies rows.
 """
 
 from __future__ import annotations
@@ -32,10 +34,10 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
 
 
 def library_stems(library: DataFrame) -> DataFrame:
-    """One row per library stem: ``track_id``, number of files and the smallest path."""
-    return (library.select(stem_of("path").alias("track_id"), "path")
-            .groupBy("track_id")
-            .agg(F.count(F.lit(1)).alias("files"), F.min("path").alias("input_path")))
+    """One row per library stem: ``track_id``, number of files and the smallest path. Materialised, see above."""
+    return cut_lineage(library.select(stem_of("path").alias("track_id"), "path")
+                       .groupBy("track_id")
+                       .agg(F.count(F.lit(1)).alias("files"), F.min("path").alias("input_path")))
 
 
 def tracklist_entries(df: DataFrame, ids_col: str = "tracklist", keep: list[str] | None = None) -> DataFrame:
