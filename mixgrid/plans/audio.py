@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import cut_last_dot, file_name_of
 from mixgrid.operators import audio as au
-from mixgrid.operators.neighbors import projection_neighbors
+from mixgrid.operators.neighbors import nearest_others
 from mixgrid.plans.catalog import tracks, write_table
 from mixgrid.plans.playlists import playlists
 from mixgrid.session import cut_lineage, fresh_path, store_path
@@ -166,7 +166,7 @@ def mix_feature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_tracks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Approximate ``k`` nearest decoded files by Euclidean distance of mean dB mel profiles."""
     profiles = cut_lineage(au.mean_profiles(au.mel_decibels(au.frames(_blobs(spark, data_dir)))))
-    return projection_neighbors(profiles, "path", "profile", k=k).select(
+    return nearest_others(profiles, "path", "profile", k=k).select(
         "path", "rank", F.col("other").alias("other_path"), "distance")
 
 

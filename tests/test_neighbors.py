@@ -1,8 +1,10 @@
 """Approximate neighbours against an exact NumPy search."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from mixgrid.operators.neighbors import projection_neighbors
+from mixgrid.operators.neighbors import nearest_others
 from mixgrid.plans import audio
 
 
@@ -39,7 +41,35 @@ def test_recall_on_clustered_vectors(spark):
     centers = rng.normal(0, 10, (8, 128))
     vectors = {f"v{i:03d}": (centers[i % 8] + rng.normal(0, 1, 128)).tolist() for i in range(240)}
     df = spark.createDataFrame([(k, v) for k, v in vectors.items()], "path STRING, profile ARRAY<DOUBLE>")
-    check(projection_neighbors(df, "path", "profile", k=5).collect(), vectors)
+    check(nearest_others(df, "path", "profile", k=5).collect(), vectors)
+
+
+@pytest.mark.parametrize("count", [1_000, 20_000])
+def test_recall_holds_as_the_library_grows(spark, count):
+    """Made-up profiles: 128 values that follow from 6 hidden ones and a little noise."""
+    rng = np.random.default_rng(count)
+    points = rng.normal(0, 1, (count, 6)) @ rng.normal(0, 5, (6, 128)) + rng.normal(0, 0.1, (count, 128))
+    table = pa.table({"path": np.arange(count), "profile": list(points)})
+    found = nearest_others(spark.createDataFrame(table), "path", "profile", k=5).toPandas()
+    assert len(found) == 5 * count
+    answers = found.groupby("path")["other"].agg(set)
+    hits = 0
+    for i in range(0, count, count // 250):
+        distance = ((points - points[i]) ** 2).sum(axis=1)
+        distance[i] = np.inf
+        hits += len(answers[i] & set(np.argpartition(distance, 5)[:5].tolist()))
+    assert hits / (5 * 250) >= 0.8
+
+
+def test_copies_are_each_others_neighbours(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(500)] + [(500, [1.0, 3.0]), (501, [9.0, 9.0]), (502, None)]
+    got = nearest_others(spark.createDataFrame(rows, "id LONG, v ARRAY<DOUBLE>"), "id", "v", k=2).collect()
+    near = {}
+    for r in sorted(got, key=lambda r: (r.id, r["rank"])):
+        near.setdefault(r.id, []).append((r.other, r.distance))
+    assert set(near) == set(range(502))
+    assert near[0] == [(1, 0.0), (2, 0.0)] and near[1] == [(0, 0.0), (2, 0.0)] and near[400] == [(0, 0.0), (1, 0.0)]
+    assert near[500] == [(0, 1.0), (1, 1.0)] and [o for o, _ in near[501]] == [500, 0]
 
 
 def test_similar_tracks_on_library_audio(spark, sf_mid):
