@@ -9,6 +9,7 @@ are then numbered within their length by Spark and read their place from the pla
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from mixgrid.llm.batches import map_texts
 from mixgrid.llm.storage import stored
@@ -39,8 +41,23 @@ def _encoders(ranks_path: str):
     return whole, single
 
 
+@lru_cache(maxsize=2)
+def _added_tokens(ranks_path: str) -> tuple[re.Pattern, Tokenizer]:
+    """The strings that have ids beside the merges, and the tokenizer that knows them: the JSON file next to the ranks."""
+    path = os.path.splitext(ranks_path)[0] + ".json"
+    with open(path, encoding="utf-8") as f:
+        strings = [re.escape(t["content"]) for t in json.load(f)["added_tokens"]]
+    return re.compile("|".join(strings) or r"(?!)"), Tokenizer.from_file(path)
+
+
 def token_ids(text: str, ranks_path: str) -> list[int]:
-    """Byte-level BPE ids of a text; strings of special tokens are ordinary text."""
+    """Byte-level BPE ids of a text; an added token such as ``<|endoftext|>`` in it is one id.
+
+    Only texts with added tokens need the full tokenizer. All others get the same ids several times faster.
+    """
+    added, tokenizer = _added_tokens(ranks_path)
+    if added.search(text):
+        return tokenizer.encode(text, add_special_tokens=False).ids
     whole, single = _encoders(ranks_path)
     return (whole if BLANK_RUN.search(text) else single).encode_ordinary(text)
 
@@ -177,7 +194,8 @@ def pack(docs: DataFrame, ranks_path: str | None = None, capacity: int = 1024, w
     """Every piece of every document with its place in a training sequence of at most ``capacity`` ids.
 
     Repeated rows are packed as often as they occur; an empty table gives no pieces. The vocabulary
-    file defaults to ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+    file defaults to ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``; its JSON form, which names the added
+    tokens, lies next to it.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return place(stored(pieces_of(docs, ranks_path, capacity=capacity, with_ids=with_ids, **columns)), capacity)
