@@ -36,10 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of SimHash near copies: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of SimHash near copies: the one with the smallest id, or one without id if none has any."""
+    return simhash.drop_near_duplicates(docs, shingle=4, max_bits=4)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

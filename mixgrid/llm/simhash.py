@@ -54,15 +54,19 @@ def fingerprint(text: bytes, shingle: int = 4, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * counts > total, bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, fp)`` with the fingerprint's 64 bits as a signed long. Null texts count as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 4, doc_id: str = "doc_id", text: str = "text", *carried: str) -> DataFrame:
+    """``(doc_id, fp, *carried)`` with the fingerprint's 64 bits as a signed long. Null texts count as empty.
+
+    ``carried`` names columns of longs to keep.
+    """
 
     def run(batch):
         fps = [fingerprint(t, shingle) for t in byte_texts(batch.column(1))]
-        return {"doc_id": batch.column(0), "fp": pa.array(np.array(fps, np.uint64).view(np.int64))}
+        return {"doc_id": batch.column(0), "fp": pa.array(np.array(fps, np.uint64).view(np.int64)),
+                **{c: batch.column(c) for c in carried}}
 
-    return map_texts(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), run,
-                     "doc_id long, fp long")
+    return map_texts(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *carried), run,
+                     ", ".join(f"{c} long" for c in ("doc_id", "fp", *carried)))
 
 
 def bit_statistics(fps: DataFrame) -> tuple[int, np.ndarray]:
@@ -183,6 +187,16 @@ def near_links(fps: DataFrame, max_bits: int = 4, block: int = BLOCK) -> DataFra
     return placed_entries(entries, "fp", block).mapInArrow(run, "a long, b long")
 
 
+def _groups(fps: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, root, component_id)``: the group of every distinct fingerprint and the smallest id in that group."""
+    distinct = stored(fps.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    roots = stored(components(near_links(distinct, max_bits)))
+    grouped = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "root", F.coalesce("root", "fp"))
+    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return stored(grouped.join(smallest, "root").select("fp", "root", "component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
@@ -193,11 +207,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id
     Other columns are ignored.
     """
     fps = stored(fingerprints(docs, shingle, doc_id, text))
-    distinct = stored(fps.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = stored(components(near_links(distinct, max_bits)))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = stored(grouped.join(smallest, "root").select("fp", "component_id"))
-    return fps.join(labels, "fp").select(
+    return fps.join(_groups(fps, max_bits), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near copies: the one with the smallest id, then the smallest text hash.
+
+    Rows are told apart by id and text, so different texts that share an id, or have none, each stand
+    for themselves. A row without an id is kept only if no other row of its group has one.
+    """
+    keyed = docs.withColumn("_text_hash", F.xxhash64(text))
+    fps = stored(fingerprints(keyed, shingle, doc_id, text, "_text_hash"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("_text_hash").alias("hash")))
+    kept = (fps.join(_groups(fps, max_bits), "fp").groupBy("root").agg(first.alias("first"))
+            .select(F.col("first.id").alias("_kept_id"), F.col("first.hash").alias("_kept_hash")))
+    same = keyed[doc_id].cast("long").eqNullSafe(kept["_kept_id"]) & (keyed["_text_hash"] == kept["_kept_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates([doc_id, "_text_hash"]).drop("_text_hash")
