@@ -1,12 +1,12 @@
 """Katz backoff language model over whole corpora, and the log10 probability of every text under it.
 
-The most frequent words form the vocabulary; every other word belongs to a class of rare words, from
-which it is drawn by its own count. A token's probability comes from the discounted count of its
+Every word and every bigram has its own count. A token's probability comes from the discounted count of its
 bigram if that was seen, else from its unigram, scaled by a backoff weight that makes each context sum to one.
 
 Counts live in tables partitioned by key hash, with a bucket's sorted keys and counts packed in one
-row. A text's score splits into a sum over its tokens, which needs only vocabulary-sized arrays, and
-a correction for each seen bigram and each rare word, which is looked up where the counts are.
+row. A text's score splits into a sum over its tokens and a correction for each seen bigram, which is looked
+up where the counts are. What belongs to the most frequent words is held in arrays of fixed size, which
+saves most lookups; all other words and their bigrams are looked up in tables placed by the rarer word.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ NO_ID = -2 ** 63  # stands for a null document id between the steps
 #: Tokens counted by one bucket of a table, and the count up to which Good-Turing discounts apply.
 BUCKET_TOKENS = 2_000_000
 DISCOUNTED = 5
-PACKED = "bucket int, keys binary, counts binary"
-ASKED = PACKED + ", chunk long, docs binary"
+PACKED = "bucket int, keys binary, counts binary, words binary"
+PAIRS = PACKED + ", known binary"
+TABLE = "bucket int, keys binary, counts binary, values binary"
+ASKED = "bucket int, keys binary, counts binary, chunk long, docs binary"
 ANSWERS = "chunk long, ids binary, sums binary"
 
 
@@ -53,14 +55,13 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys * MIX) >> np.uint64(33)).astype(np.int64) % buckets
 
 
-def _by_bucket(keys: np.ndarray, buckets: int, *columns: np.ndarray):
-    """``(bucket, keys, *columns)`` for every bucket with rows, in the order given."""
-    place = bucket_of(keys, buckets)
+def _by_place(place: np.ndarray, *columns: np.ndarray):
+    """``(place, *columns)`` for every place with rows, in the order given."""
     order = np.argsort(place, kind="stable")
     cuts = np.flatnonzero(np.diff(place[order])) + 1
     for part in np.split(order, cuts):
         if len(part):
-            yield int(place[part[0]]), keys[part], *(c[part] for c in columns)
+            yield int(place[part[0]]), *(c[part] for c in columns)
 
 
 def tokenise(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,76 +76,99 @@ def tokenise(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(known.__getitem__, flat), np.uint64, len(flat)), sizes
 
 
-def tally(docs: DataFrame, keys_of, buckets: int) -> DataFrame:
-    """``(bucket, keys, counts)``: how often each key occurs in the texts of ``docs``, where
-    ``keys_of`` gives the keys of a list of texts. Counts are summed per batch before the shuffle."""
+def counted(keys: np.ndarray, buckets: int):
+    """``(bucket, keys, counts, None)`` of the distinct keys, packed."""
+    keys, n = np.unique(keys, return_counts=True)
+    for b, k, c in _by_place(bucket_of(keys, buckets), keys, n):
+        yield b, pack(k), pack(c.astype(np.uint64)), None
+
+
+def tally(docs: DataFrame, rows_of) -> DataFrame:
+    """``(bucket, keys, counts, words)``: how often each key, or pair of key and word, occurs in the texts of
+    ``docs``. ``rows_of`` gives such rows for a list of texts, so counts are summed per batch before the shuffle."""
 
     def count(batches):
         for batch in small_batches(batches):
-            keys, n = np.unique(keys_of(byte_texts(batch.column("text"))), return_counts=True)
-            rows = [(b, pack(k), pack(c.astype(np.uint64))) for b, k, c in _by_bucket(keys, buckets, n)]
-            yield _packed(rows)
+            yield _packed(list(rows_of(byte_texts(batch.column("text")))), PACKED)
 
     def total(batches):
-        held: dict[int, list] = {}
-        for batch in batches:
-            for b, k, c in zip(*(batch.column(x).to_pylist() for x in ("bucket", "keys", "counts"))):
-                if b not in held and held:
-                    yield _packed([_sum(*held.popitem())])
-                held.setdefault(b, []).append((k, c))
-        if held:
-            yield _packed([_sum(*held.popitem())])
+        for bucket, parts in _buckets(batches, ("keys", "counts", "words")):
+            yield _packed([_sum(bucket, parts)], PACKED)
 
     return (docs.mapInArrow(count, PACKED).repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(total, PACKED))
 
 
-def _packed(rows: list[tuple], names: tuple = ("bucket", "keys", "counts"),
-            types: tuple = (pa.int32(), pa.binary(), pa.binary())) -> pa.RecordBatch:
+def _buckets(batches, names: tuple):
+    """``(bucket, rows)`` for each bucket of a stream sorted by bucket."""
+    at, held = None, []
+    for batch in batches:
+        for b, *row in zip(*(batch.column(x).to_pylist() for x in ("bucket", *names))):
+            if b != at and held:
+                yield at, held
+                held = []
+            at = b
+            held.append(row)
+    if held:
+        yield at, held
+
+
+def _packed(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names, kinds = zip(*(c.split() for c in schema.split(", ")))
+    types = [{"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[k] for k in kinds]
     columns = zip(*rows) if rows else ([],) * len(names)
     return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=list(names))
 
 
 def _sum(bucket: int, parts: list) -> tuple:
-    keys = np.concatenate([unpack(k) for k, _ in parts])
-    counts = np.concatenate([unpack(c, np.int64) for _, c in parts])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return bucket, pack(keys[first]), pack(np.add.reduceat(counts, first))
+    keys = np.concatenate([unpack(k) for k, _, _ in parts])
+    counts = np.concatenate([unpack(c, np.int64) for _, c, _ in parts])
+    paired = parts[0][2] is not None
+    words = np.concatenate([unpack(w) for _, _, w in parts]) if paired else np.zeros(len(keys), np.uint64)
+    order = np.lexsort((words, keys)) if paired else np.argsort(keys, kind="stable")
+    keys, counts, words = keys[order], counts[order], words[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (words[1:] != words[:-1])))
+    return bucket, pack(keys[first]), pack(np.add.reduceat(counts, first)), pack(words[first]) if paired else None
 
 
 @dataclass
 class Vocabulary:
-    """The model's words: sorted hashes with their counts; index ``len(hashes)`` is the class of rare words."""
+    """The most frequent words: sorted hashes with their counts. Index ``len(hashes)`` stands for a word never seen."""
 
     hashes: np.ndarray
     counts: np.ndarray
     tokens: int  # all training tokens
     types: int  # distinct training tokens
-    singletons: int
 
-    def ids(self, tokens: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.hashes, tokens), max(len(self.hashes) - 1, 0))
-        found = self.hashes[at] == tokens if len(self.hashes) else np.zeros(len(tokens), bool)
-        return np.where(found, at, len(self.hashes)).astype(np.uint64)
+    def codes(self, tokens: np.ndarray) -> np.ndarray:
+        """The index of each frequent word, and the hash of every other."""
+        if not len(self.hashes):
+            return tokens
+        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == tokens, at.astype(np.uint64), tokens)
+
+    def log_unigram(self, counts: np.ndarray) -> np.ndarray:
+        """log10 probability of single words with these counts, 0.1 added to each; one unseen word has count 0."""
+        return np.log10(counts + 0.1) - np.log10(self.tokens + 0.1 * (self.types + 1))
 
-    @property
-    def rare_tokens(self) -> int:
-        return self.tokens - int(self.counts.sum())
 
-    @property
-    def unseen_share(self) -> float:
-        """Good-Turing estimate of how many tokens of the rare class are words never seen."""
-        return (self.singletons + 1) / (self.rare_tokens + self.singletons + 2)
+def contexts_of(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The word before each word; a text's first word follows the end token, which is also its last."""
+    before = np.empty_like(codes)
+    before[1:] = codes[:-1]
+    last = np.cumsum(sizes)
+    before[last - sizes] = codes[last - 1]
+    return before
 
 
-def bigram_keys(ids: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """Context id in the upper half, word id in the lower; a text's first word follows the end token."""
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
-    before[np.cumsum(sizes) - sizes] = end
-    return (before << np.uint64(32)) | ids
+def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of bigrams of frequent words: context index in the upper half, word index in the lower."""
+    return (contexts << np.uint64(32)) | words
+
+
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of bigrams with a word outside the arrays, whose code is a hash already."""
+    return contexts * MIX + words
 
 
 def choose_vocabulary(words: DataFrame, size: int) -> Vocabulary:
@@ -157,15 +181,14 @@ def choose_vocabulary(words: DataFrame, size: int) -> Vocabulary:
                 top = np.lexsort((keys, -counts))[:size]
                 yield pa.RecordBatch.from_pydict({
                     "key": pa.array(np.append(keys[top], np.uint64(0)).view(np.int64)),
-                    "n": pa.array(np.append(counts[top], counts.sum())), "types": pa.array(np.append(counts[top] * 0, len(keys))),
-                    "once": pa.array(np.append(counts[top] * 0, (counts == 1).sum()))})
+                    "n": pa.array(np.append(counts[top], counts.sum())), "types": pa.array(np.append(counts[top] * 0, len(keys)))})
 
-    found = words.mapInArrow(best, "key long, n long, types long, once long")
-    tokens, types, once = found.where("types > 0").agg(F.sum("n"), F.sum("types"), F.sum("once")).first()
+    found = words.mapInArrow(best, "key long, n long, types long")
+    tokens, types = found.where("types > 0").agg(F.sum("n"), F.sum("types")).first()
     rows = found.where("types = 0").orderBy(F.desc("n"), "key").limit(size).toPandas()
     hashes, counts = rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], counts[order], tokens or 0, types or 0, once or 0)
+    return Vocabulary(hashes[order], counts[order], tokens or 0, types or 0)
 
 
 def good_turing(count_of_counts: np.ndarray, k: int = DISCOUNTED) -> np.ndarray:
@@ -183,9 +206,27 @@ def good_turing(count_of_counts: np.ndarray, k: int = DISCOUNTED) -> np.ndarray:
     return out
 
 
+def discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts * discounts[np.where(counts <= DISCOUNTED, counts, 0)]
+
+
+def context_weights(count: np.ndarray, kept: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of the backoff weight of contexts, and of what their discounted counts are multiplied with.
+
+    Contexts are given by their count, the sum of discounted counts after them, and the unigram
+    probability of all words seen after them.
+    """
+    left = 1 - covered
+    # A context whose counts are all large keeps one count's worth for unseen words.
+    share = np.where(count > 0, np.where(kept < count, kept / np.maximum(count, 1), count / (count + 1)), 0.0)
+    share = np.where(left < 1e-9, 1.0, share)  # every word was seen after it, so nothing is left to back off to
+    weight = np.where(left < 1e-9, 1.0, (1 - share) / np.maximum(left, 1e-9))
+    return np.log10(weight), np.log10(np.where(count > 0, share / np.maximum(kept, 1e-300), 1.0))
+
+
 @dataclass
 class Backoff:
-    """Everything of the model but its tables: discounts, and log10 values per vocabulary index."""
+    """Discounts, and log10 values per index of the frequent words."""
 
     vocabulary: Vocabulary
     discounts: np.ndarray
@@ -194,18 +235,15 @@ class Backoff:
     seen: np.ndarray  # log10 of what a discounted count is multiplied with after this context
 
     def corrections(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each bigram, its log10 probability less that of backing off (zero if it was never seen)."""
+        """For each bigram of frequent words, its log10 probability less that of backing off (zero if never seen)."""
         context, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        kept = np.maximum(counts, 1) * self.discounts[np.where(counts <= DISCOUNTED, counts, 0)]
+        kept = discounted(np.maximum(counts, 1), self.discounts)
         value = np.log10(kept) + self.seen[context] - self.weight[context] - self.unigram[word]
         return np.where(counts > 0, value, 0.0)
 
 
-def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary) -> Backoff:
-    """Good-Turing discounts and the weights that make the probabilities after each context sum to one."""
-    size = len(vocabulary.hashes) + 1
-    raw = np.append(vocabulary.counts, vocabulary.rare_tokens) + 0.1
-    unigram = raw / raw.sum()
+def count_discounts(bigrams: DataFrame) -> np.ndarray:
+    """Good-Turing discounts from the counts of all bigrams."""
 
     def frequencies(batches):
         n = np.zeros(DISCOUNTED + 2, np.int64)
@@ -215,40 +253,93 @@ def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary) -> Backoff:
         yield pa.RecordBatch.from_pydict({"r": pa.array(np.arange(len(n)), pa.int32()), "n": pa.array(n)})
 
     n = np.zeros(DISCOUNTED + 2, np.int64)
-    for r in bigrams.mapInArrow(frequencies, "r int, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
+    for r in bigrams.select("counts").mapInArrow(frequencies, "r int, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
         n[r["r"]] = r["n"]
-    discounts = good_turing(n)
+    return good_turing(n)
+
+
+def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary, discounts: np.ndarray) -> Backoff:
+    """The weights that make the probabilities after each frequent context sum to one.
+
+    ``bigrams`` has all bigrams after these contexts: packed keys of two frequent words, or context
+    indices with the counts of the other words in ``known``.
+    """
+    size = len(vocabulary.hashes) + 1
+    unigram = vocabulary.log_unigram(np.append(vocabulary.counts, 0))
 
     def sums(batches):
         total = np.zeros((3, size))
         for batch in batches:
-            for k, c in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+            for k, c, known in zip(*(batch.column(x).to_pylist() for x in ("keys", "counts", "known"))):
                 keys, counts = unpack(k), unpack(c, np.int64)
-                context, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                kept = counts * discounts[np.where(counts <= DISCOUNTED, counts, 0)]
-                for i, values in enumerate((counts, kept, unigram[word])):
+                if known is None:
+                    context, word = (keys >> np.uint64(32)).astype(np.int64), unigram[(keys & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+                else:
+                    context, word = keys.astype(np.int64), vocabulary.log_unigram(unpack(known, np.int64))
+                for i, values in enumerate((counts, discounted(counts, discounts), 10 ** word)):
                     total[i] += np.bincount(context, values, minlength=size)
         at = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *(pa.array(x) for x in total[:, at])],
                                          names=["context", "n", "kept", "covered"])
 
-    total = np.zeros((3, size))  # vocabulary-sized, whatever the number of bigrams
+    total = np.zeros((3, size))  # of fixed size, whatever the number of words and bigrams
     per_context = bigrams.mapInArrow(sums, "context int, n double, kept double, covered double").groupBy("context").agg(
         *(F.sum(c).alias(c) for c in ("n", "kept", "covered"))).toPandas()
     total[:, per_context["context"]] = per_context[["n", "kept", "covered"]].to_numpy().T
-    count, kept, covered = total
-    left = 1 - covered
-    # A context whose counts are all large keeps one count's worth for unseen words.
-    share = np.where(count > 0, np.where(kept < count, kept / np.maximum(count, 1), count / (count + 1)), 0.0)
-    share = np.where(left < 1e-9, 1.0, share)  # every word was seen after it, so nothing is left to back off to
-    weight = np.where(left < 1e-9, 1.0, (1 - share) / np.maximum(left, 1e-9))
-    return Backoff(vocabulary, discounts, np.log10(unigram), np.log10(weight),
-                   np.log10(np.where(count > 0, share / np.maximum(kept, 1e-300), 1.0)))
+    return Backoff(vocabulary, discounts, unigram, *context_weights(*total))
+
+
+def with_word_counts(pairs: DataFrame, words: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
+    """``pairs`` with the count of each second word in ``known``, placed anew: those after a frequent context stay in
+    their bucket (numbered from ``buckets``), all others go to the bucket of their context."""
+    frequent = len(vocabulary.hashes)
+
+    def run(batches):
+        for bucket, rows in _buckets(batches, ("keys", "counts", "words")):
+            alone = [r for r in rows if r[2] is None]
+            table = (unpack(alone[0][0]), unpack(alone[0][1], np.int64)) if alone else None
+            for k, c, w in (r for r in rows if r[2] is not None):
+                contexts, counts, second = unpack(k), unpack(c, np.int64), unpack(w)
+                known, rare = np.zeros(len(second), np.int64), second >= frequent
+                known[~rare] = vocabulary.counts[second[~rare].astype(np.int64)]
+                if rare.any():
+                    known[rare] = table[1][np.searchsorted(table[0], second[rare])]
+                place = np.where(contexts < frequent, buckets + bucket, bucket_of(contexts, buckets))
+                yield _packed([(b, *map(pack, columns)) for b, *columns in _by_place(place, contexts, counts, second, known)], PAIRS)
+
+    return words.unionByName(pairs).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, PAIRS)
+
+
+def rare_tables(pairs: DataFrame, backoff: Backoff, buckets: int) -> DataFrame:
+    """``(bucket, keys, counts, values)``: what to look up for words outside the arrays.
+
+    Buckets from 0 hold these words with their backoff weights, those from ``buckets`` the corrections of bigrams
+    after them, and those from ``2 * buckets`` the corrections of bigrams from a frequent word to one of them.
+    """
+    vocabulary = backoff.vocabulary
+
+    def run(batches):
+        for bucket, rows in _buckets(batches, ("keys", "counts", "words", "known")):
+            contexts, words = (np.concatenate([unpack(r[i]) for r in rows]) for i in (0, 2))
+            counts, known = (np.concatenate([unpack(r[i], np.int64) for r in rows]) for i in (1, 3))
+            kept, unigram = discounted(counts, backoff.discounts), vocabulary.log_unigram(known)
+            if bucket < buckets:  # every occurrence of a word is the context of one other
+                own, at = np.unique(contexts, return_inverse=True)
+                total = [np.bincount(at, x) for x in (counts, kept, 10 ** unigram)]
+                weight, seen = context_weights(*total)
+                yield _packed([(bucket, pack(own), pack(total[0].astype(np.int64)), pack(weight))], TABLE)
+            else:
+                at, weight, seen = contexts.astype(np.int64), backoff.weight, backoff.seen
+            keys, values = pair_keys(contexts, words), np.log10(kept) + seen[at] - weight[at] - unigram
+            order = np.argsort(keys)
+            yield _packed([(buckets + bucket, pack(keys[order]), pack(counts[order]), pack(values[order]))], TABLE)
+
+    return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, TABLE)
 
 
 @dataclass
 class Model:
-    words: DataFrame
+    rare: DataFrame
     bigrams: DataFrame
     word_buckets: int
     bigram_buckets: int
@@ -256,22 +347,41 @@ class Model:
 
 
 def fit(docs: DataFrame, vocabulary: int = 1 << 17, text: str = "text") -> Model:
-    """Count all words and bigrams of ``docs`` and derive a model with ``vocabulary`` words of its own."""
+    """Count all words and bigrams of ``docs``. The ``vocabulary`` most frequent words are kept in arrays and all
+    others in tables, which changes where values are looked up but not the model."""
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // (6 * BUCKET_TOKENS) + 1
-    word_buckets = buckets // 8 + 1  # each text has far fewer rare words than bigrams
-    words = stored(tally(rows, lambda texts: tokenise(texts)[0], word_buckets))
+    word_buckets = buckets // 4 + 1  # each text has far fewer rare words than bigrams
+    words = stored(tally(rows, lambda texts: counted(tokenise(texts)[0], word_buckets)))
     known = choose_vocabulary(words, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(known)
-    end = int(known.ids(np.array([xxhash.xxh3_64_intdigest(END)], np.uint64))[0])
+    frequent = len(known.hashes)
 
-    def pairs(texts):
+    def pairs_of(texts):
         tokens, sizes = tokenise(texts)
-        return bigram_keys(shared.value.ids(tokens), sizes, end)
-
-    bigrams = stored(tally(rows, pairs, buckets))
-    return Model(words, bigrams, word_buckets, buckets, backoff_weights(bigrams, known))
+        if not len(tokens):
+            return
+        second = shared.value.codes(tokens)
+        first = contexts_of(second, sizes)
+        common = (first < frequent) & (second < frequent)
+        for b, *columns in counted(bigram_keys(first[common], second[common]), buckets):
+            yield word_buckets + b, *columns
+        first, second = first[~common], second[~common]
+        _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+        first, second = first[at], second[at]
+        place = bucket_of(np.where(second < frequent, first, second), word_buckets)
+        for b, f, c, w in _by_place(place, first, n, second):
+            order = np.lexsort((w, f))
+            yield b, pack(f[order]), pack(c[order]), pack(w[order])
+
+    both = stored(tally(rows, pairs_of))
+    discounts = count_discounts(both)
+    bigrams = both.where("words is null").withColumn("bucket", F.col("bucket") - word_buckets)
+    pairs = stored(with_word_counts(both.where("words is not null"), words, known, word_buckets))
+    after_frequent = bigrams.unionByName(pairs.where(F.col("bucket") >= word_buckets), allowMissingColumns=True)
+    backoff = backoff_weights(after_frequent, known, discounts)
+    return Model(stored(rare_tables(pairs, backoff, word_buckets)), bigrams.drop("words"), word_buckets, buckets, backoff)
 
 
 def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -283,15 +393,14 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.backoff)
     vocabulary = model.backoff.vocabulary
-    rare, nwb, nbb = len(vocabulary.hashes), model.word_buckets, model.bigram_buckets
-    end = int(vocabulary.ids(np.array([xxhash.xxh3_64_intdigest(END)], np.uint64))[0])
+    frequent, nwb = len(vocabulary.hashes), model.word_buckets
     base_scale = np.log10(vocabulary.tokens + 0.1 * (vocabulary.types + 1))
-    unseen = np.log10(vocabulary.unseen_share)
-    drawn = np.log10((1 - vocabulary.unseen_share) / max(vocabulary.rare_tokens, 1))
-    names, types = ("bucket", "keys", "counts", "chunk", "docs"), (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
+    nbb = model.bigram_buckets
 
     def answered(rows):
-        return _packed(rows, ("chunk", "ids", "sums"), (pa.int64(), pa.binary(), pa.binary()))
+        return _packed(rows, ANSWERS)
+
+    names = ("bucket", "keys", "counts", "chunk", "docs", "values")
 
     def ask(batches):
         # A chunk is the texts of one batch; its rows say what to look up in one bucket, or (bucket -1) need no table.
@@ -301,53 +410,62 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
             if not texts:
                 continue
             tokens, sizes = tokenise(texts)
-            ids = backoff.vocabulary.ids(tokens)
+            codes = backoff.vocabulary.codes(tokens)
+            before = contexts_of(codes, sizes)
             numbers = batch.column("doc_id").fill_null(NO_ID).to_numpy()
             digest = xxhash.xxh3_64(numbers.tobytes())
             for t in texts:
                 digest.update(t + b"\0")
             chunk = int(np.uint64(digest.intdigest()).view(np.int64))
             at = np.repeat(np.arange(len(texts)), sizes)
-            keys = bigram_keys(ids, sizes, end)
-            common, word = ids < rare, ids.astype(np.int64)
+            common, earlier = codes < frequent, before < frequent
+            word = np.where(common, codes, frequent).astype(np.int64)
             counts = np.append(backoff.vocabulary.counts, 1)[word]
-            whole = backoff.weight[(keys >> np.uint64(32)).astype(np.int64)] + backoff.unigram[word]
+            # Each word of a text is once the word and once the context, so both its values are summed here.
+            whole = np.where(common, backoff.weight[word] + backoff.unigram[word], 0)
             sums = [sizes] + [np.bincount(at, x, minlength=len(texts))
                               for x in (common, np.where(common, np.log10(counts + 0.1), 0), whole)]
             out = [(-1, pack(numbers), pack(np.concatenate(sums).astype(float)), chunk, b"")]
-            for first, buckets, chosen, asked in ((0, nwb, ~common, tokens), (nwb, nbb, slice(None), keys)):
-                order = np.lexsort((at[chosen], asked[chosen]))
-                k, r = asked[chosen][order], at[chosen][order]
+            both, pairs = common & earlier, pair_keys(before, codes)
+            for first, buckets, chosen, asked, placed in (
+                    (0, nwb, ~common, tokens, tokens), (nwb, nwb, ~earlier, pairs, before),
+                    (2 * nwb, nwb, earlier & ~common, pairs, codes), (3 * nwb, nbb, both, bigram_keys(before, codes), None)):
+                asked, r = asked[chosen], at[chosen]
+                order = np.lexsort((r, asked))
+                k, r = asked[order], r[order]
                 if len(k):
                     new = np.flatnonzero(np.append(True, (k[1:] != k[:-1]) | (r[1:] != r[:-1])))
                     n = np.diff(np.append(new, len(k)))
-                    out += [(first + b, pack(kk), pack(nn), chunk, pack(rr))
-                            for b, kk, rr, nn in _by_bucket(k[new], buckets, r[new], n)]
-            yield _packed(out, names, types)
+                    place = bucket_of(k[new] if placed is None else placed[chosen][order][new], buckets)
+                    out += [(first + b, pack(kk), pack(nn), chunk, pack(rr)) for b, kk, rr, nn in _by_place(place, k[new], r[new], n)]
+            yield _packed(out, ASKED)
 
     def answer(batches):
         backoff, table, at_bucket = shared.value, None, None
         for batch in batches:
-            for b, k, n, chunk, docs_at in zip(*(batch.column(x).to_pylist() for x in names)):
+            for b, k, n, chunk, docs_at, v in zip(*(batch.column(x).to_pylist() for x in names)):
                 if b == -1:
                     yield answered([(chunk, k, n)])
                     continue
                 if docs_at is None:  # the table of a bucket comes before what is asked of it
-                    table, at_bucket = (unpack(k), unpack(n, np.int64)), b
+                    table, at_bucket = (unpack(k), unpack(n, np.int64), v and unpack(v, np.float64)), b
                     continue
                 keys, times, at = unpack(k), unpack(n, np.int64), unpack(docs_at, np.int64)
-                counts = np.zeros(len(keys), np.int64)
+                counts, values = np.zeros(len(keys), np.int64), np.zeros(len(keys))
                 if at_bucket == b:
                     place = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-                    counts = np.where(table[0][place] == keys, table[1][place], 0)
+                    found = table[0][place] == keys
+                    counts = np.where(found, table[1][place], 0)
+                    if table[2] is not None:
+                        values = np.where(found, table[2][place], 0.0)
                 sums = np.zeros((4, at.max() + 1))
                 if b < nwb:
-                    known = counts > 0
-                    sums[1] = np.bincount(at, times * known)
+                    sums[1] = np.bincount(at, times * (counts > 0))
                     sums[2] = np.bincount(at, times * np.log10(counts + 0.1))
-                    sums[3] = np.bincount(at, times * np.where(known, drawn + np.log10(np.maximum(counts, 1)), unseen))
-                else:
-                    sums[3] = np.bincount(at, times * backoff.corrections(keys, counts))
+                    values = values + backoff.vocabulary.log_unigram(counts)
+                elif b >= 3 * nwb:
+                    values = backoff.corrections(keys, counts)
+                sums[3] = np.bincount(at, times * values)
                 yield answered([(chunk, None, pack(sums.ravel()))])
 
     def gather(batches):
@@ -377,7 +495,7 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
             yield rows()
 
     asked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(ask, ASKED)
-    tables = model.words.unionByName(model.bigrams.withColumn("bucket", F.col("bucket") + nwb))
+    tables = model.rare.unionByName(model.bigrams.withColumn("bucket", F.col("bucket") + 3 * nwb), allowMissingColumns=True)
     together = tables.unionByName(asked, allowMissingColumns=True).withColumn("later", F.col("docs").isNotNull())
     spread = F.when(F.col("bucket") < 0, F.col("chunk")).otherwise(F.lit(0))
     answers = (together.repartition("bucket", spread).sortWithinPartitions("bucket", "later").drop("later")
