@@ -2,7 +2,8 @@
 
 Texts are cut after every sentence end, and after one word in 32 (by its hash), so that long stretches
 without full stops are cut too. Where a paragraph begins and ends thus depends only on the words
-there, and a passage copied into the middle of another text still gives the same paragraphs.
+there, and a passage copied into the middle of another text still gives the same paragraphs. Its first and last
+sentence are often cut off there, so the words around shared paragraphs are compared too, exactly.
 """
 
 from __future__ import annotations
@@ -36,20 +37,25 @@ def _scramble(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def cut(texts: list[bytes], min_words: int, shingle: int) -> tuple[np.ndarray, ...]:
-    """``(text, first, end, from_, to, shingles)``: the paragraphs of all texts as word ranges within
-    each text, and their ranges in the array of shingle hashes."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text, and the hashes of all words; the lowest bit marks the end of a paragraph."""
     words = [t.lower().split() for t in texts]
     sizes = np.array(list(map(len, words)), np.int64)
     flat = list(chain.from_iterable(words))
     known = dict.fromkeys(flat)
-    for w in known:  # the lowest bit marks the end of a paragraph
+    for w in known:
         digest = xxhash.xxh3_64_intdigest(w)
         known[w] = digest & ~1 | (w.endswith(b".") or digest >> 59 == 0)
-    hashes = np.fromiter(map(known.__getitem__, flat), np.uint64, len(flat))
-    if len(flat) < shingle:
+    return sizes, np.fromiter(map(known.__getitem__, flat), np.uint64, len(flat))
+
+
+def cut(texts: list[bytes], min_words: int, shingle: int) -> tuple[np.ndarray, ...]:
+    """``(text, first, end, from_, to, shingles)``: the paragraphs of all texts as word ranges within
+    each text, and their ranges in the array of shingle hashes."""
+    sizes, hashes = word_hashes(texts)
+    if len(hashes) < shingle:
         return (*[np.zeros(0, np.int64)] * 5, np.zeros(0, np.uint64))
-    shingles = np.zeros(len(flat) - shingle + 1, np.uint64)
+    shingles = np.zeros(len(hashes) - shingle + 1, np.uint64)
     for j in range(shingle):
         shingles = _scramble(shingles + hashes[j:j + len(shingles)])
     last = np.cumsum(sizes)
@@ -123,10 +129,61 @@ def _links(batches, similarity: float):
             yield pa.RecordBatch.from_pydict({"a": pa.array(content[pairs[:, 0]]), "b": pa.array(content[pairs[:, 1]])})
 
 
+def _surroundings(batch: pa.RecordBatch, length: int, min_words: int) -> dict:
+    """``(doc, start, key)``: every run of ``length`` words around the paragraphs in ``linked``, as far as the next
+    paragraph of ``min_words`` that isn't linked; runs inside linked paragraphs are left out."""
+    sizes, hashes = word_hashes(byte_texts(batch.column("text")))
+    last, total = np.cumsum(sizes), len(hashes)
+    inside = np.zeros(total + 1, bool)
+    for offset, end, ranges in zip((last - sizes).tolist(), last.tolist(), batch.column("linked").to_pylist()):
+        for r in ranges:
+            inside[min(offset + r["first"], end):min(offset + r["end"], end)] = True
+    ends = np.union1d(np.flatnonzero(hashes & np.uint64(1)) + 1, last[sizes > 0]).astype(np.int64)
+    starts = np.append(0, ends)[:-1]
+
+    def beside(flags: np.ndarray) -> np.ndarray:
+        return np.append(flags[1:], False) | np.append(False, flags)[:-1]
+
+    linked = inside[starts]
+    short, reached = ends - starts < min_words, linked
+    while (further := reached | short & beside(reached)).sum() > reached.sum():
+        reached = further
+    near = np.append(0, np.cumsum(np.repeat(reached | beside(reached), ends - starts)))
+    covered = np.append(0, np.cumsum(inside[:-1]))
+    at = np.arange(max(total - length + 1, 0))
+    text = np.repeat(np.arange(len(sizes)), sizes)[at]
+    at = at[(at + length <= last[text]) & (near[at + length] - near[at] == length) & (covered[at + length] - covered[at] < length)]
+    key = np.zeros(len(at), np.uint64)
+    for j in range(length):
+        key = _scramble(key + hashes[at + j])
+    text = np.searchsorted(last, at, side="right")
+    return {"doc": batch.column("doc").take(pa.array(text)), "start": pa.array((at - (last - sizes)[text]).astype(np.int32)),
+            "key": pa.array(key.view(np.int64))}
+
+
+def shared_stretches(texts: DataFrame, copies: DataFrame, length: int, min_words: int) -> DataFrame:
+    """``(doc_id, first_word, end_word, passage_id, removed)``: stretches of at least ``length`` words around the
+    paragraphs ``copies`` that other documents hold word for word."""
+    linked = copies.groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("linked"))
+    runs = stored(map_texts(texts.join(linked, "doc"), partial(_surroundings, length=length, min_words=min_words),
+                            "doc long, start int, key long"))
+    shared = (runs.distinct().groupBy("key").agg(F.count_distinct("doc").alias("n"), F.min("doc").alias("keeper"))
+              .where("n > 1"))
+    by_place = Window.partitionBy("doc").orderBy("start")
+    # Runs that follow each other, in as many documents, make one stretch.
+    follows = ((F.col("start") - F.lag("start").over(by_place) == 1) & (F.col("n") == F.lag("n").over(by_place))
+               & (F.col("keeper") == F.lag("keeper").over(by_place)))
+    return (runs.distinct().join(shared, "key").withColumn("new", (~F.coalesce(follows, F.lit(False))).cast("int"))
+            .withColumn("stretch", F.sum("new").over(by_place)).groupBy("doc", "stretch", "keeper")
+            .agg(F.min("start").alias("first_word"), (F.max("start") + length).alias("end_word"), F.min("key").alias("passage_id"))
+            .select(F.col("doc").alias("doc_id"), "first_word", "end_word", "passage_id", (F.col("doc") > F.col("keeper")).alias("removed")))
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, min_words: int = 6, recall: float = 0.99,
                       rows: int = 1, passage_words: int = 25, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, first_word, end_word, passage_id, removed)``: every paragraph that occurs in more than one document,
-    within a passage of at least ``passage_words`` such words.
+    within a passage of at least ``passage_words`` such words, and every stretch of that length around such paragraphs
+    that documents share word for word, parts of sentences included. Stretches can overlap paragraphs.
 
     Paragraphs are linked at a Jaccard similarity of ``similarity`` over their ``shingle``-word shingles, and
     ``passage_id`` names the connected component. All of its occurrences are ``removed`` except those in the
@@ -150,7 +207,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, shingle: int = 5
              .withColumn("passage_id", F.coalesce("root", "content")))
     spread = stored(named.groupBy("passage_id").agg(F.count_distinct("doc").alias("n"), F.min("doc").alias("keeper"))
                     .where("n > 1"))
-    copies = named.join(spread, "passage_id")
+    copies = stored(named.join(spread, "passage_id"))
+    stretches = shared_stretches(texts, copies, passage_words, min_words)
     # Neighbouring paragraphs, short sentences between them included, make one passage.
     by_place = Window.partitionBy("doc").orderBy("first")
     gap = F.col("first") - F.lag("end").over(by_place)
@@ -160,4 +218,4 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, shingle: int = 5
               .withColumn("length", F.max("end").over(passage) - F.min("first").over(passage)))
     return copies.where(F.col("length") >= passage_words).select(
         F.col("doc").alias("doc_id"), F.col("first").alias("first_word"), F.col("end").alias("end_word"), "passage_id",
-        (F.col("doc") > F.col("keeper")).alias("removed"))
+        (F.col("doc") > F.col("keeper")).alias("removed")).unionByName(stretches)
