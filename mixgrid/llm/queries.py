@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixgrid.llm import decontaminate, katz, lines, packing, paragraphs, secret_spans, simhash, substrings, toxicity, vectors
+from mixgrid.llm import bpe, decontaminate, katz, lines, packing, paragraphs, secret_spans, simhash, substrings, toxicity, vectors
 from mixgrid.llm.storage import read_corpus
 
 
@@ -95,3 +95,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole.join(changed, "row", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"), F.coalesce("n_spans", zero).alias("n_spans"),
         F.coalesce("sha", "all").alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its byte-level BPE tokens, a digest of their ids and one of the bytes that they decode to."""
+    tokens = read_corpus(spark, data_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                         F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
