@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
-import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import duckdb
 import numpy as np
@@ -26,8 +25,6 @@ from pyspark.sql.functions import arrow_udf
 
 # How the vocabulary's texts were cut into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A word always starts at a space before a non-blank, so equal stretches between these are cut only once.
-STRETCH = re.compile(r"(?= \S)")
 LONG = 64
 KNOWN_WORDS = 500_000
 BLOCK_BYTES = 1 << 19
@@ -40,10 +37,11 @@ WITH RECURSIVE state(step, w, i, l, r) AS (
   SELECT 0, w, i, lag(t, 1, -1) OVER (PARTITION BY w ORDER BY i), t
   FROM (SELECT w, i, t FROM tokens UNION ALL SELECT w, max(i) + 1, -1 FROM tokens GROUP BY w)
   UNION ALL
-  (WITH best AS (SELECT w, min((m, i)) AS b FROM state JOIN merges USING (l, r) GROUP BY w)
-   SELECT step + 1, w, CASE WHEN i > b[2] THEN i - 1 ELSE i END,
-          CASE WHEN i = b[2] + 1 THEN b[1] ELSE l END, CASE WHEN i = b[2] - 1 THEN b[1] ELSE r END
-   FROM state JOIN best USING (w) WHERE i <> b[2])
+  (WITH least AS (SELECT w, min(m::BIGINT * 1000 + i) AS code FROM state JOIN merges USING (l, r) GROUP BY w),
+   best AS (SELECT w, (code // 1000)::INT AS m, (code % 1000)::INT AS place FROM least)
+   SELECT step + 1, w, CASE WHEN i > place THEN i - 1 ELSE i END,
+          CASE WHEN i = place + 1 THEN m ELSE l END, CASE WHEN i = place - 1 THEN m ELSE r END
+   FROM state JOIN best USING (w) WHERE i <> place)
 )
 SELECT w, r AS t FROM state WHERE r >= 0 QUALIFY step = max(step) OVER (PARTITION BY w) ORDER BY w, i
 """
@@ -65,7 +63,7 @@ WITH RECURSIVE state(step, w, i, t) AS (
 SELECT w, i, t, step FROM state QUALIFY step = max(step) OVER (PARTITION BY w) ORDER BY w, i
 """
 
-DECODE_SQL = "SELECT doc, string_agg(piece, '' ORDER BY i) AS text FROM ids JOIN pieces USING (t) GROUP BY doc"
+DECODE_SQL = "SELECT doc, array_to_string(list(piece ORDER BY i), '') AS text FROM ids JOIN pieces USING (t) GROUP BY doc"
 
 
 def ranks_file(path: str | None = None) -> str:
@@ -146,17 +144,14 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of every text."""
-        stretches = [STRETCH.split(t) for t in texts]
-        distinct, picks = _coded(stretches)
-        words = [SPLIT.findall(s) for s in distinct]
-        word_list, word_picks = _coded(words)
+        word_list, picks, counts = _coded(map(SPLIT.findall, texts))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self.learn([w for w in word_list if w not in self.known])
         ids = [self.known[w] for w in word_list]
         stops = np.cumsum([0, *map(len, ids)]) // 4
         of_words = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), np.frombuffer(b"".join(ids), np.int32))
-        return _joined(_joined(of_words, word_picks, words), picks, stretches)
+        return _joined(of_words, picks, counts)
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes of every list of ids."""
@@ -176,18 +171,21 @@ def _blocks(words: list[str]) -> Iterator[tuple[int, int]]:
     return ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def _coded(rows: list[list[str]]) -> tuple[list[str], pa.Array]:
-    """The distinct strings of all rows, and the number of each string in them."""
+def _coded(rows: Iterable[list[str]]) -> tuple[list[str], pa.Array, list[int]]:
+    """The distinct strings of all rows, the number of each string in them, and the length of every row."""
     numbers: defaultdict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    picks = np.fromiter(map(numbers.__getitem__, chain.from_iterable(rows)), np.int64)
-    return list(numbers), pa.array(picks)
+    picks, counts = array("i"), []
+    for row in rows:
+        picks.extend(map(numbers.__getitem__, row))
+        counts.append(len(row))
+    return list(numbers), pa.array(np.frombuffer(picks, np.int32)), counts
 
 
-def _joined(lists: pa.ListArray, picks: pa.Array, rows: list[list[str]]) -> pa.ListArray:
-    """For each of ``rows``, the lists picked for its strings, one after another."""
+def _joined(lists: pa.ListArray, picks: pa.Array, counts: list[int]) -> pa.ListArray:
+    """For every row of ``counts`` strings, the lists picked for them, one after another."""
     taken = lists.take(picks)
-    return pa.ListArray.from_arrays(taken.offsets.take(pa.array(np.cumsum([0, *map(len, rows)]))), taken.values)
+    return pa.ListArray.from_arrays(taken.offsets.take(pa.array(np.cumsum([0, *counts]))), taken.values)
 
 
 @lru_cache(maxsize=2)
@@ -223,3 +221,19 @@ def decode(ids: Column | str, path: str | None = None) -> Column:
         return pa.array(vocabulary(path).decode(lists), pa.binary())
 
     return bytes_of(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column | str, path: str | None = None) -> Column:
+    """``struct<ids, decoded>``: the token ids of a text column as from ``encode``, and what ``decode`` makes of them.
+
+    Both come from one step, so a task holds a single vocabulary and the ids aren't sent back to be decoded.
+    """
+    path = ranks_file(path)
+
+    @arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        words = vocabulary(path)
+        ids = words.encode([t or "" for t in texts.to_pylist()])
+        return pa.StructArray.from_arrays([ids, pa.array(words.decode(ids), pa.binary())], ["ids", "decoded"])
+
+    return both(text)

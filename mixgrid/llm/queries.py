@@ -99,7 +99,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its byte-level BPE tokens, a digest of their ids and one of the bytes that they decode to."""
-    tokens = read_corpus(spark, data_dir, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                         F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
+    tokens = read_corpus(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text").alias("tokens"))
+    return tokens.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                         F.sha2("tokens.decoded", 256).alias("decoded_sha256"))

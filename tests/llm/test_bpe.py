@@ -21,9 +21,11 @@ def test_ids_and_round_trip(spark, reference):
     draw = random.Random(5)
     texts = MADE_UP + ["".join(draw.choice("aabcé \n\t'.,sS1中🙂ß-=lm") for _ in range(draw.randrange(80))) for _ in range(500)]
     docs = spark.createDataFrame([*enumerate(texts), (-1, None), (0, "")], "id long, text string").repartition(3)
-    rows = docs.select("id", "text", bpe.encode("text").alias("ids")).withColumn("back", bpe.decode("ids")).collect()
+    rows = docs.select("text", bpe.encode("text").alias("ids"), bpe.round_trip("text").alias("both")).withColumn("back", bpe.decode("ids"))
+    rows = rows.collect()
     assert len(rows) == len(texts) + 2
     for row in rows:
+        assert (row.ids, row.back) == tuple(row.both)
         assert row.ids == reference.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
 
