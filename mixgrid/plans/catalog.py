@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType
 from mixgrid.functions.columns import ext_of_name, file_name_of, stem_of_name, test_folder
 from mixgrid.operators import catalog as cat
 from mixgrid.session import cut_lineage, fresh_path
-from mixgrid.sources.tables import read_catalog, read_library
+from mixgrid.sources.json_array import fields_by_position, read_json_array
+from mixgrid.sources.tables import CATALOG_FIELDS, read_catalog, read_library
 
 # SQL building blocks (DuckDB dialect) for the equivalent statements below: library stems, genre of a tag list, year of a title,
 # clean mixes with the year carried forward, tracklist entries and entries found on disk.
@@ -116,6 +117,14 @@ def catalog_genre_report(spark: SparkSession, data_dir: str, lo: int = 5, hi: in
     return cat.genre_file_report(read_catalog(spark, data_dir), read_library(spark, data_dir), lo, hi)
 
 
+def import_json_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog records of one JSON array in the file ``path``, with their place ``pos`` in it.
+
+    Columns are named by a field's place in its object, whatever the file calls it.
+    """
+    return read_json_array(spark, path).select("pos", *fields_by_position("text", CATALOG_FIELDS))
+
+
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean mixes (genre, carried-forward year, id lists), written as the ``clean_mixes`` table."""
     return write_table(cat.clean_catalog(read_catalog(spark, data_dir)), spark, "clean_mixes")

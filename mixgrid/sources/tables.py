@@ -33,6 +33,13 @@ SCHEMAS = {
     "playlist_seeds": PLAYLIST_SEEDS,
 }
 
+# The fields of a catalog record as the site delivers it, in order, with their types.
+CATALOG_FIELDS = {
+    "mix_id": "STRING", "mix_title": "STRING", "url": "STRING", "audio_source": "STRING", "audio_url": "STRING",
+    "tracks_identified": "INT", "tracks_total": "INT", "transitions": "STRING", "timestamps": "STRING",
+    "tracklist": "ARRAY<STRUCT<id: STRING, title: STRING>>", "tags": "ARRAY<STRUCT<key: STRING>>",
+}
+
 # The raw catalog columns in table order, used by profiles that walk every column.
 MIX_CATALOG_COLUMNS = [
     "src_pos", "mix_id", "mix_title", "url", "audio_source", "audio_url", "tracks_identified",
