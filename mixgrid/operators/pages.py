@@ -280,3 +280,19 @@ def taxonomy_catalog_match(taxonomy_rows: DataFrame, catalog_genres: DataFrame)
     counts = catalog_genres.where(F.col("genre").isNotNull()).groupBy("genre").agg(F.count(F.lit(1)).alias("mixes"))
     return (names.join(counts, "genre", "full_outer")
             .select("genre", "level", F.coalesce("mixes", F.lit(0)).cast("long").alias("mixes")))
+
+
+def named_genres(names: DataFrame, taxonomy_rows: DataFrame, listing_rows: DataFrame, pages: DataFrame,
+                 entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tracklist entries of the mixes listed in the genres called ``names``; names the taxonomy lacks; pages to capture.
+
+    Names match exactly and undecoded, at either level, and count once. A mix listed in several of the genres
+    stands under each of them. ``listing_rows``, ``entries`` and ``taxonomy_rows`` should be materialised.
+    """
+    wanted = names.select(F.col("name").alias("genre")).distinct()
+    known = taxonomy_rows.select(F.col("name").alias("genre"))
+    links = listing_rows.where("link IS NOT NULL").join(wanted.join(known, "genre", "left_semi"), "genre").select("genre", "link").distinct()
+    found = links.join(entries.withColumnRenamed("url", "link"), "link").select(
+        "genre", "link", "mix_title", "pos", "track_id", "artist", "title")
+    captured = pages.where(usable(pages)).select(F.col("url").alias("link"))
+    return found, wanted.join(known, "genre", "left_anti"), links.join(captured, "link", "left_anti")

@@ -117,3 +117,23 @@ def taxonomy_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     tax = pg.taxonomy(_occurrences(spark, data_dir))
     genres = read_catalog(spark, data_dir).select(genre_of("tags").alias("genre"))
     return pg.taxonomy_catalog_match(tax, genres)
+
+
+# Genres whose mixes are collected when none are named; as in the links of the genre index.
+NAMED_GENRES = ("Quartz_House", "Drum_%26_Wire", "Moss_Dub", "Slow_Polar_Disco")
+
+
+def crawl_named_genres(spark: SparkSession, data_dir: str, names: tuple[str, ...] = NAMED_GENRES) -> DataFrame:
+    """Tracklists of all captured mixes in the genres called ``names``, ready for fetching their tracks.
+
+    Names that the genre index lacks are stored as the ``unknown_genres`` table, and listed mix pages without a
+    usable capture as ``uncaptured_mixes``; neither stops the job.
+    """
+    pages = read_pages(spark, data_dir)
+    els = pg.parsed_captures(pages, pg.CHAIN_TAGS)
+    found, unknown, missing = pg.named_genres(
+        spark.createDataFrame([(n,) for n in names], "name string"), pg.taxonomy(pg.taxonomy_occurrences(pages, elements=els)),
+        pg.listings(pages, elements=els), pages, pg.tracklist_entries(pages, elements=els))
+    write_table(unknown, spark, "unknown_genres")
+    write_table(missing, spark, "uncaptured_mixes")
+    return found

@@ -6,6 +6,8 @@ import re
 
 from mixgrid.operators import html
 from mixgrid.operators import pages as pg
+from mixgrid.plans import pages as page_jobs
+from mixgrid.session import latest_path
 from mixgrid.sources.tables import read_pages
 
 T0 = dt.datetime(2024, 1, 1)
@@ -157,3 +159,25 @@ def test_one_parse_serves_every_extraction(spark, sf_mid):
     assert rows(pg.taxonomy_occurrences(pages, elements=els)) == rows(pg.taxonomy_occurrences(pages))
     assert rows(pg.listings(pages, elements=els)) == rows(pg.listings(pages))
     assert rows(pg.tracklist_entries(pages, elements=els)) == rows(pg.tracklist_entries(pages))
+
+
+def test_named_genres_with_repeated_unknown_and_reordered_names(spark, tmp_path):
+    site = "https://mixes.example.org"
+    other = LISTING.replace("/w/Two", "/w/Four")
+    rows = [(site + "/w/Genres", GENRES), (site + "/w/Category:Alpha", LISTING), (site + "/w/Category:Alpha?from=N", LISTING),
+            (site + "/w/Category:Beta_%26_Co", other), (site + "/w/Category:Gamma", LISTING), (site + "/w/Category:Delta", LISTING),
+            (site + "/w/One", MIX), (site + "/w/Four", MIX.replace("Set One", "Set Four"))]
+    pages_df(spark, [(url, T0, 200, page) for url, page in rows] + [(site + "/w/Two", T0, 404, MIX)]).write.parquet(
+        str(tmp_path / "captured_pages.parquet"))
+    entries = {("t0000000001", 0), ("t0000000002", 1)}
+    expected = {(genre, site + link, title, pos, track) for genre, link, title in
+                [("Alpha", "/w/One", "Set One"), ("Beta_%26_Co", "/w/One", "Set One"), ("Beta_%26_Co", "/w/Four", "Set Four")]
+                for track, pos in entries}
+    # "Delta" has a listing but no place in the genre index; "alpha" and "Beta & Co" aren't spelt as there.
+    for names in (["Alpha", "Beta_%26_Co", "Delta", "Alpha", "alpha", "Beta & Co"], ["Beta & Co", "Delta", "Beta_%26_Co", "alpha", "Alpha"]):
+        found = page_jobs.crawl_named_genres(spark, str(tmp_path), names).collect()
+        assert len(found) == len(expected) and {tuple(r)[:5] for r in found} == expected
+        unknown = spark.read.parquet(latest_path(spark, "unknown_genres")).collect()
+        assert sorted(r.genre for r in unknown) == ["Beta & Co", "Delta", "alpha"]
+        missing = spark.read.parquet(latest_path(spark, "uncaptured_mixes")).select("genre", "link").collect()
+        assert [tuple(r) for r in missing] == [("Alpha", site + "/w/Two")]
