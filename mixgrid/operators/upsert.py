@@ -1,75 +1,28 @@
-"""Idempotent merges of new rows into keyed Parquet tables, without deleting anything stored.
-
-State tables are split into hash buckets of their key and kept as numbered versions:
-``<table>/v=<n>/_bucket=<b>/``. A merge reads the newest version of only the buckets its batch
-touches, computes their new content and writes it as the next version; readers take, for every
-bucket, its newest version. Applying a batch twice, or batches in any order, gives the same
-table, so a restarted job may safely re-apply its last batch, and no earlier file is ever removed.
-A version counts only once its write has finished: what a stopped merge left behind is never read,
-and the next merge takes a new number.
+"""Tables that keep the latest capture of every mix and page, while captures arrive in any order.
+
+A merge appends what a batch holds to a plain Parquet table, and the current state is an aggregate over that
+table: the latest capture of each key wins. Appending a batch twice, in part, or late therefore changes nothing,
+so a job that was stopped may apply its last batch again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import genre_of, track_ids_of
-from mixgrid.operators.catalog import latest_capture
 from mixgrid.operators.pages import chosen_captures, tracklist_entries_of
-from mixgrid.session import child_dirs, exists, is_complete
-
-BUCKETS = 16
-LATEST_COLUMNS = ["src_pos", "captured_at", "mix_title", "tracks_identified", "tracks_total", "genre", "tracklist"]
-PAGE_STATE_SCHEMA = "url STRING, fetched_at TIMESTAMP"
-ENTRY_SCHEMA = ("url STRING, fetched_at TIMESTAMP, mix_title STRING, pos INT, track_id STRING, artist STRING, "
-                "title STRING")
-
-
-def _bucket(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was stored there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _bucket_versions(spark: SparkSession, table: str) -> dict[int, str]:
-    """For every bucket, the newest finished version folder name that holds it."""
-    newest: dict[int, str] = {}
-    for version in child_dirs(spark, table):
-        if version.startswith("v=") and is_complete(spark, f"{table}/{version}"):
-            for part in child_dirs(spark, f"{table}/{version}"):
-                if part.startswith("_bucket="):
-                    newest[int(part.split("=", 1)[1])] = version
-    return newest
+from mixgrid.session import exists
 
+CAPTURES = ("mix_id STRING, src_pos BIGINT, captured_at TIMESTAMP, mix_title STRING, tracks_identified INT, tracks_total INT, "
+            "genre STRING, tracklist ARRAY<STRING>")
+ENTRIES = ("url STRING, fetched_at TIMESTAMP, mix_title STRING, pos INT, track_id STRING, artist STRING, "
+           "title STRING")
 
-def _next_version(spark: SparkSession, *tables: str) -> str:
-    """A version that none of ``tables`` has, not even half-written."""
-    taken = [int(v[2:]) for table in tables for v in child_dirs(spark, table) if v.startswith("v=")]
-    return f"v={max(taken, default=-1) + 1:08d}"
 
-
-def read_buckets(spark: SparkSession, table: str, versions: dict[int, str], schema: str | None = None,
-                 buckets: list[int] | None = None) -> DataFrame | None:
-    """Rows of the chosen version of each bucket (all buckets, or only ``buckets``)."""
-    paths = [f"{table}/{v}/_bucket={b}" for b, v in sorted(versions.items())
-             if (buckets is None or b in buckets) and exists(spark, f"{table}/{v}/_bucket={b}")]
-    if not paths:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*paths)
-
-
-def _write_version(df: DataFrame, table: str, version: str) -> None:
-    (df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-     .partitionBy("_bucket").parquet(f"{table}/{version}"))
+def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows appended to the table at ``path`` so far."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def captures_of(raw: DataFrame) -> DataFrame:
@@ -79,75 +32,35 @@ def captures_of(raw: DataFrame) -> DataFrame:
 
 
 def merge_captures(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Merges catalog captures into ``root/latest`` (one row per mix id, latest capture wins, ties to
-    the larger position) and ``root/seen`` (every distinct (mix id, position) seen, append-only)."""
-    recs = batch.where(F.col("mix_id").isNotNull())
-    seen_path, latest_path = f"{root}/seen", f"{root}/latest"
-    seen = read_or_none(spark, seen_path)
-    new_seen = recs.select("mix_id", "src_pos").distinct()
-    if seen is not None:
-        new_seen = new_seen.join(seen.select("mix_id", "src_pos"), ["mix_id", "src_pos"], "left_anti")
-    # Appending while the same table is read is safe: its files were listed when the plan was made.
-    new_seen.withColumn("_bucket", _bucket("mix_id")).write.mode("append").partitionBy("_bucket").parquet(seen_path)
-
-    candidates = latest_capture(recs, LATEST_COLUMNS).withColumn("_bucket", _bucket("mix_id"))
-    touched = [r[0] for r in candidates.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_buckets(spark, latest_path, _bucket_versions(spark, latest_path), buckets=touched)
-    if current is not None:
-        # Every mix of the touched buckets is recomputed, so the new version of a bucket is complete.
-        merged = latest_capture(current.select("mix_id", *LATEST_COLUMNS).unionByName(candidates.drop("_bucket")),
-                                LATEST_COLUMNS)
-        candidates = merged.withColumn("_bucket", _bucket("mix_id"))
-    _write_version(candidates, latest_path, _next_version(spark, latest_path))
+    """Adds the catalog captures of ``batch`` to the mixes under ``root``; records without a mix id are left out."""
+    batch.where(F.col("mix_id").isNotNull()).write.mode("append").parquet(f"{root}/captures")
 
 
 def latest_table(spark: SparkSession, root: str) -> DataFrame:
-    """The merged table with ``versions``, the distinct records seen for each mix id."""
-    versions = spark.read.parquet(f"{root}/seen").groupBy("mix_id").agg(F.count(F.lit(1)).alias("versions"))
-    table = f"{root}/latest"
-    latest = read_buckets(spark, table, _bucket_versions(spark, table))
-    return latest.select("mix_id", *LATEST_COLUMNS).join(versions, "mix_id")
+    """One row per mix id: its latest capture, ties to the larger position, and ``versions``, the records seen.
+
+    Repeats of a record are merged before its mix is, so both steps combine in every task before their shuffle.
+    """
+    captures = _appended(spark, f"{root}/captures", CAPTURES)
+    payload = F.struct(*[c for c in captures.columns if c not in ("mix_id", "src_pos", "captured_at")])
+    records = captures.groupBy("mix_id", "src_pos", "captured_at").agg(F.max_by(payload, "captured_at").alias("record"))
+    latest = F.max_by(F.struct("src_pos", "captured_at", "record"), F.struct("captured_at", "src_pos"))
+    return (records.groupBy("mix_id").agg(latest.alias("l"), F.count(F.lit(1)).alias("versions"))
+            .select("mix_id", "l.src_pos", "l.captured_at", "l.record.*", "versions"))
 
 
 def merge_page_captures(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Keeps ``root/entries`` equal to the tracklists of each url's latest usable capture.
+    """Adds the tracklists of the captured pages in ``batch`` to those under ``root``.
 
-    A capture newer than the stored one replaces all of that page's entries (also with none); an
-    older or equal capture changes nothing. Pages and entries of a bucket are written under the
-    same version, and entries are read at the version of their page bucket, so a bucket whose
-    pages lost all entries reads as empty rather than falling back to older entries. The pages are
-    written last, so entries of a merge that stopped in between are never read.
+    A usable capture without entries leaves a row of its own, so that it can replace an older tracklist.
     """
-    state_path, entries_path = f"{root}/pages", f"{root}/entries"
     chosen = chosen_captures(batch)
-    page_versions = _bucket_versions(spark, state_path)
-    state = read_buckets(spark, state_path, page_versions, PAGE_STATE_SCHEMA)
-    if state is not None:
-        known = state.select("url", F.col("fetched_at").alias("_known"))
-        chosen = chosen.join(known, "url", "left").where(
-            F.col("_known").isNull() | (F.col("fetched_at") > F.col("_known"))).drop("_known")
-    newer = chosen.withColumn("_bucket", _bucket("url"))
-    touched = [r[0] for r in newer.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    version = _next_version(spark, state_path, entries_path)
-    fresh_entries = tracklist_entries_of(newer.drop("_bucket")).withColumn("_bucket", _bucket("url"))
-    pages = newer.select("url", "fetched_at", "_bucket")
-    if state is not None:
-        old_pages = read_buckets(spark, state_path, page_versions, PAGE_STATE_SCHEMA, touched)
-        kept = old_pages.join(pages.select("url"), "url", "left_anti").withColumn("_bucket", _bucket("url"))
-        pages = pages.unionByName(kept.select(pages.columns))
-        old_entries = read_buckets(spark, entries_path, page_versions, ENTRY_SCHEMA, touched)
-        if old_entries is not None:
-            kept_entries = (old_entries.join(newer.select("url"), "url", "left_anti")
-                            .withColumn("_bucket", _bucket("url")))
-            fresh_entries = fresh_entries.unionByName(kept_entries.select(fresh_entries.columns))
-    _write_version(fresh_entries, entries_path, version)
-    _write_version(pages, state_path, version)
-
-
-def page_entries(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current entries table: each bucket at the version of its page state."""
-    return read_buckets(spark, f"{root}/entries", _bucket_versions(spark, f"{root}/pages"), ENTRY_SCHEMA)
+    found = tracklist_entries_of(chosen).unionByName(chosen.select("url", "fetched_at"), allowMissingColumns=True)
+    found.write.mode("append").parquet(f"{root}/entries")
+
+
+def page_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The tracklist entries of every url's latest usable capture."""
+    entries = _appended(spark, f"{root}/entries", ENTRIES)
+    latest = entries.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    return entries.where("track_id IS NOT NULL").join(latest, ["url", "fetched_at"]).distinct().select(entries.columns)

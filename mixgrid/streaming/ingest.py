@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep the latest-capture tables current.
 
 Both read their source table as a file stream and apply each micro-batch with ``foreachBatch``
-to an idempotent, append-only versioned merge. Progress is checkpointed, so a restarted query neither loses nor repeats
-input; a micro-batch re-applied after a failure leaves the tables unchanged.
+to an idempotent merge that only appends. Progress is checkpointed, so a restarted query neither loses nor
+repeats input; a micro-batch re-applied after a failure leaves the tables unchanged.
 """
 
 from __future__ import annotations
@@ -33,5 +33,4 @@ def ingest_pages(spark: SparkSession, data_dir: str, root: str, files_per_batch:
     """Streams ``captured_pages`` into the tracklist entries table under ``root``."""
     source = read_stream(spark, data_dir, "captured_pages", files_per_batch)
     _run(spark, source, upsert.merge_page_captures, root)
-    entries = upsert.page_entries(spark, root)
-    return spark.createDataFrame([], upsert.ENTRY_SCHEMA) if entries is None else entries
+    return upsert.page_entries(spark, root)

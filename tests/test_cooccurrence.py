@@ -1,10 +1,10 @@
 """Co-occurrence jobs against brute force, and merges and streams against their batch results."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -50,36 +50,36 @@ def test_merge_is_idempotent_and_order_free(spark, sf_mid):
     assert_matches_sql(co.upsert_mix_catalog(spark, sf_mid), sf_mid, co.UPSERT_MIX_CATALOG_SQL)
 
 
-def test_page_merge_survives_a_stop_between_and_during_its_writes(spark, sf_mid, monkeypatch):
+def test_page_merge_survives_a_stop_during_its_writes(spark, sf_mid):
     pages = read_pages(spark, sf_mid)
     parts = [pages.where(F.pmod(F.xxhash64("url", "fetched_at"), F.lit(2)) == b) for b in range(2)]
-    write = upsert._write_version
-
-    def stop_before_pages(df, table, version):
-        if table.endswith("/pages"):
-            raise InterruptedError
-        write(df, table, version)
-
-    def stop_during_pages(df, table, version):
-        if table.endswith("/pages"):
-            df.where("_bucket = 3").drop("_bucket").write.parquet(f"{table}/{version}/_bucket=3")
-            raise InterruptedError
-        write(df, table, version)
-
     results = []
-    for stops in ([], [stop_before_pages, stop_during_pages]):
+    for stopped in (False, True):
         root = tempfile.mkdtemp(prefix="merge-pages-")
         for part in parts:
-            for stop in stops:
-                monkeypatch.setattr(upsert, "_write_version", stop)
-                with pytest.raises(InterruptedError):
-                    upsert.merge_page_captures(spark, part, root)
-            monkeypatch.setattr(upsert, "_write_version", write)
             upsert.merge_page_captures(spark, part, root)
+            if stopped:  # some files of the batch were in place before it is applied again, whole
+                written = spark.read.schema(upsert.ENTRIES).parquet(f"{root}/entries")
+                written.sample(0.4, seed=3).write.mode("append").parquet(f"{root}/entries")
+                upsert.merge_page_captures(spark, part, root)
         results.append(sorted(map(tuple, upsert.page_entries(spark, root).collect())))
     assert results[0] == results[1] != []
 
 
+def test_a_page_that_lost_its_tracklist_loses_its_entries(spark):
+    # A made-up page, captured with one entry and later with none.
+    entry = '<title>Set</title><ol><li><span data-youtubeid="t0000000001"></span></li></ol>'
+    rows = [("u", dt.datetime(2024, 1, day), 200, html) for day, html in ((1, entry), (2, "<title>Set</title>"))]
+    captures = spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, html string")
+    root = tempfile.mkdtemp(prefix="merge-lost-")
+    assert upsert.page_entries(spark, root).count() == 0
+    upsert.merge_page_captures(spark, captures.where("day(fetched_at) = 1"), root)
+    assert upsert.page_entries(spark, root).count() == 1
+    upsert.merge_page_captures(spark, captures, root)
+    upsert.merge_page_captures(spark, captures.where("day(fetched_at) = 1"), root)
+    assert upsert.page_entries(spark, root).count() == 0
+
+
 def test_stream_restart_and_equivalence(spark, sf_mid):
     root = tempfile.mkdtemp(prefix="stream-")
     first = ingest.ingest_catalog(spark, sf_mid, root)
