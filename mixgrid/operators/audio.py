@@ -21,7 +21,8 @@ from mixgrid.operators import dsp
 
 DECODED_SCHEMA = ("path STRING, ok BOOLEAN, sample_rate INT, source_channels INT, n_samples BIGINT, "
                   "error STRING, min_amplitude DOUBLE, max_amplitude DOUBLE")
-FRAMES_SCHEMA = "path STRING, frame_idx INT, mel ARRAY<FLOAT>, centroid DOUBLE, zcr DOUBLE"
+FRAMES_SCHEMA = ("path STRING, frame_idx INT, mel ARRAY<FLOAT>, centroid DOUBLE, zcr DOUBLE, file STRUCT<sample_rate: INT, "
+                 "n_samples: BIGINT, peak: DOUBLE, min_amplitude: DOUBLE, max_amplitude: DOUBLE>")
 CHROMA_SCHEMA = "path STRING, frame_idx INT, chroma ARRAY<FLOAT>"
 DESCRIPTOR_SCHEMA = "path STRING, frame_idx INT, mfcc ARRAY<FLOAT>, rms DOUBLE, rolloff DOUBLE"
 STRETCH_SCHEMA = ("file STRING, ratio DOUBLE, sample_rate INT, in_samples BIGINT, out_samples BIGINT, "
@@ -63,22 +64,31 @@ def decode(blobs: DataFrame) -> DataFrame:
 
 
 def _frame_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("path", pa.string()), ("frame_idx", pa.int32()), ("mel", pa.list_(pa.float32())),
-                        ("centroid", pa.float64()), ("zcr", pa.float64())])
+    facts = pa.struct([("sample_rate", pa.int32()), ("n_samples", pa.int64()), ("peak", pa.float64()),
+                       ("min_amplitude", pa.float64()), ("max_amplitude", pa.float64())])
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             try:
                 rate, _, samples = dsp.decode_wav(content)
             except dsp.DecodeError:
                 continue
-            for idx, mel, centroid, zcr in dsp.frame_features(samples, rate):
+            # A quarter of the samples' size, held to know the file's peak before its first frame leaves.
+            parts = list(dsp.frame_features(samples, rate))
+            ends = (float(samples.min()), float(samples.max())) if len(samples) else (None, None)
+            file = (rate, len(samples), max(float(mel.max()) for _, mel, _, _ in parts), *ends)
+            for idx, mel, centroid, zcr in parts:
+                same = pa.StructArray.from_arrays([pa.array([v] * len(idx), f.type) for v, f in zip(file, facts)], fields=list(facts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([path] * len(idx)), pa.array(idx.astype(np.int32)), _float_lists(mel),
-                     pa.array(centroid), pa.array(zcr)], schema=schema)
+                    [pa.array([path] * len(idx)), pa.array(idx.astype(np.int32)), _float_lists(mel), pa.array(centroid),
+                     pa.array(zcr), same], names=["path", "frame_idx", "mel", "centroid", "zcr", "file"])
 
 
 def frames(blobs: DataFrame) -> DataFrame:
-    """Per frame of every decodable file: 128 mel powers, spectral centroid and zero-crossing rate."""
+    """Per frame of every decodable file: 128 mel powers, spectral centroid and zero-crossing rate.
+
+    ``file`` repeats what is known of the whole file (rate, length, amplitudes, largest mel power), so that
+    later steps neither decode it again nor gather its frames to find out. Every decoded file has a frame.
+    """
     return blobs.select("path", "content").mapInArrow(_frame_rows, FRAMES_SCHEMA)
 
 
@@ -90,30 +100,26 @@ def track_features(decoded: DataFrame) -> DataFrame:
 
 
 def mel_decibels(frame_rows: DataFrame) -> DataFrame:
-    """Mel power in dB relative to each file's peak, floored at -80 dB (silence gives 0 dB).
+    """Mel power in dB relative to each file's peak, floored at -80 dB (silence gives 0 dB)."""
+    def decibels(power):
+        return F.lit(10.0) * F.log10(F.greatest(power.cast("double"), F.lit(1e-10)))
 
-    The peak is a window over the file's frames, so the frames (a Python step) are produced once
-    rather than once for a peak aggregate and again for the join back.
-    """
-    peak = F.max(F.array_max("mel")).over(Window.partitionBy("path"))
-    ref = F.lit(10.0) * F.log10(F.greatest(F.col("_peak").cast("double"), F.lit(1e-10)))
-    db = F.transform("mel", lambda v: F.greatest(
-        F.lit(10.0) * F.log10(F.greatest(v.cast("double"), F.lit(1e-10))) - ref, F.lit(-80.0)).cast("float"))
-    return frame_rows.withColumn("_peak", peak).select("path", "frame_idx", db.alias("mel_db"))
+    db = F.transform("mel", lambda v: F.greatest(decibels(v) - decibels(F.col("file.peak")), F.lit(-80.0)).cast("float"))
+    return frame_rows.select("path", "frame_idx", db.alias("mel_db"), "file")
 
 
-def feature_records(decoded: DataFrame, frame_rows: DataFrame) -> DataFrame:
+def feature_records(frame_rows: DataFrame) -> DataFrame:
     """One record per decoded file with its per-frame series in frame order.
 
     A group here is one file's frames, so a record is as large as that file's feature series.
     """
     series = frame_rows.groupBy("path").agg(
-        F.sort_array(F.collect_list(F.struct("frame_idx", "mel", "centroid", "zcr"))).alias("_s"))
+        F.sort_array(F.collect_list(F.struct("frame_idx", "mel", "centroid", "zcr"))).alias("_s"), F.first("file").alias("file"))
     name = file_name_of("path")
-    return decoded.where("ok").join(series, "path").select(
-        "track_id", F.substring_index(name, ".", -1).alias("ext"), "path", "sample_rate",
-        (F.col("n_samples") / F.col("sample_rate")).alias("duration"), F.lit(1).alias("num_channels"),
-        F.struct(F.col("min_amplitude").alias("min"), F.col("max_amplitude").alias("max")).alias("amplitude"),
+    return series.select(
+        cut_last_dot(name).alias("track_id"), F.substring_index(name, ".", -1).alias("ext"), "path", "file.sample_rate",
+        (F.col("file.n_samples") / F.col("file.sample_rate")).alias("duration"), F.lit(1).alias("num_channels"),
+        F.struct(F.col("file.min_amplitude").alias("min"), F.col("file.max_amplitude").alias("max")).alias("amplitude"),
         F.col("_s.mel").alias("mel"), F.col("_s.centroid").alias("centroid"), F.col("_s.zcr").alias("zcr"))
 
 
@@ -136,27 +142,27 @@ def mean_profiles(mel_db: DataFrame, chunk: int = 64) -> DataFrame:
     return files.select("path", F.transform("_sum", lambda v: v / F.col("_n")).alias("profile"))
 
 
-def spectrogram_grid(mel_db: DataFrame, decoded: DataFrame, width: int = 64) -> DataFrame:
+def spectrogram_grid(mel_db: DataFrame, width: int = 64) -> DataFrame:
     """Fits each file's decibel spectrogram to ``width`` time columns x 128 bands.
 
     A long file averages the frames of each column; a short file repeats frames. Columns are
     element-wise means of the frames' arrays (``zip_with`` over the collected frames of one
     column), so only one column's frames are ever gathered together.
     """
-    n = decoded.where("ok").select("path", (F.floor(F.col("n_samples") / dsp.HOP) + 1).alias("_n"))
     f = F.col("frame_idx")
     w = F.lit(width)
     cols = F.when(F.col("_n") >= w, F.array(F.floor(f * w / F.col("_n"))))
     cols = cols.otherwise(F.sequence(F.ceil(f * w / F.col("_n")), F.ceil((f + 1) * w / F.col("_n")) - 1))
-    spread = (mel_db.join(n, "path").withColumn("_cols", cols)
-              .select("path", F.explode("_cols").alias("col"), "mel_db"))
+    spread = (mel_db.withColumn("_n", F.floor(F.col("file.n_samples") / dsp.HOP) + 1).withColumn("_cols", cols)
+              .select("path", "file.sample_rate", F.explode("_cols").alias("col"), "mel_db"))
     summed = spread.groupBy("path", "col").agg(
         _sum_arrays(F.collect_list(F.col("mel_db").cast("array<double>"))).alias("_sum"),
-        F.count(F.lit(1)).alias("_n"))
-    per_col = summed.select("path", "col", F.transform("_sum", lambda v: (v / F.col("_n")).cast("float"))
+        F.count(F.lit(1)).alias("_n"), F.first("sample_rate").alias("sample_rate"))
+    per_col = summed.select("path", "sample_rate", "col", F.transform("_sum", lambda v: (v / F.col("_n")).cast("float"))
                             .alias("column"))
-    grid = per_col.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("col", "column"))).alias("_g"))
-    return grid.select("path", F.lit(dsp.N_MELS).alias("height"), F.lit(width).alias("width"),
+    grid = per_col.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("col", "column"))).alias("_g"),
+                                       F.first("sample_rate").alias("sample_rate"))
+    return grid.select("path", "sample_rate", F.lit(dsp.N_MELS).alias("height"), F.lit(width).alias("width"),
                        F.flatten(F.col("_g.column")).alias("grid"))
 
 
@@ -167,21 +173,19 @@ def onset_strength(mel_db: DataFrame) -> DataFrame:
     rise = F.aggregate(F.zip_with("mel_db", "_prev", lambda a, b: F.greatest(a - b, F.lit(0.0))),
                        F.lit(0.0), lambda acc, x: acc + x)
     return (mel_db.withColumn("_prev", prev)
-            .select("path", "frame_idx",
+            .select("path", "frame_idx", "file.sample_rate",
                     F.when(F.col("_prev").isNull(), F.lit(0.0)).otherwise(rise / dsp.N_MELS).alias("onset")))
 
 
-def estimate_tempo(onsets: DataFrame, decoded: DataFrame) -> DataFrame:
+def estimate_tempo(onsets: DataFrame) -> DataFrame:
     """One tempo per file from the autocorrelation of its onset envelope (grouped per file)."""
-    rates = decoded.where("ok").select("path", "sample_rate")
-
     def per_file(pdf):
         import pandas as pd
         pdf = pdf.sort_values("frame_idx")
         bpm = dsp.tempo_from_onsets(pdf["onset"].to_numpy(dtype=float), int(pdf["sample_rate"].iloc[0]))
         return pd.DataFrame({"path": [pdf["path"].iloc[0]], "bpm": [bpm]})
 
-    return onsets.join(rates, "path").groupBy("path").applyInPandas(per_file, "path STRING, bpm DOUBLE")
+    return onsets.groupBy("path").applyInPandas(per_file, "path STRING, bpm DOUBLE")
 
 
 def _chroma_rows(batches):

@@ -114,6 +114,11 @@ def mel_filters(rate: int, n_fft: int = N_FFT, n_mels: int = N_MELS) -> np.ndarr
     return weights
 
 
+def band_centres(rate: int, n_mels: int = N_MELS) -> np.ndarray:
+    """Frequency in Hz at the middle of every mel band."""
+    return _mel_to_hz(np.linspace(_hz_to_mel(0.0), _hz_to_mel(rate / 2.0), n_mels + 2))[1:-1]
+
+
 @lru_cache(maxsize=1)
 def hann(n: int = N_FFT) -> np.ndarray:
     """Periodic Hann window."""

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixgrid.functions.columns import cut_last_dot, file_name_of
 from mixgrid.operators import audio as au
 from mixgrid.operators.neighbors import nearest_others
-from mixgrid.plans.catalog import tracks, write_table
+from mixgrid.plans.catalog import scan_library, tracks, write_table
 from mixgrid.plans.playlists import playlists
-from mixgrid.session import cut_lineage, fresh_path, store_path
+from mixgrid.session import cut_lineage, exists, fresh_path, store_path
 from mixgrid.operators.catalog import library_stems
-from mixgrid.sources.tables import read_audio, read_library
+from mixgrid.sources.tables import read_audio, read_library, read_transcodes
 
 SPECTROGRAM_WIDTH = 64
 FEATURE_TYPE = "mel"
@@ -51,38 +50,34 @@ def track_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-frame mel power spectrum, spectral centroid and zero-crossing rate of every decoded file."""
-    return au.frames(_blobs(spark, data_dir))
+    return au.frames(_blobs(spark, data_dir)).drop("file")
 
 
 def mel_decibels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mel power in decibels relative to each file's own peak."""
-    return au.mel_decibels(au.frames(_blobs(spark, data_dir)))
+    return au.mel_decibels(au.frames(_blobs(spark, data_dir))).drop("file")
 
 
 def feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ten-field feature record per decoded file."""
-    blobs = _blobs(spark, data_dir)
-    return au.feature_records(au.decode(blobs), au.frames(blobs))
+    return au.feature_records(au.frames(_blobs(spark, data_dir)))
 
 
 def extract_pending_frames(spark: SparkSession, blobs: DataFrame, store: str, batches: int = 1) -> int:
     """Append frame features of files with no rows in ``store``; returns the files considered.
 
+    Which files are pending is settled on paths alone; a batch then reads the audio of its own files only.
     Work is split into ``batches`` appends by a hash of the path, each a complete unit: a stopped
     run loses at most the batch in flight, and a rerun picks up exactly the files still missing.
     """
-    try:
-        stored = spark.read.parquet(store).select("path").distinct()
-    except AnalysisException:
-        stored = None
-    pending = blobs if stored is None else blobs.join(stored, "path", "left_anti")
-    pending = cut_lineage(pending.select("path", "content"))
-    done = 0
+    paths = blobs.select("path")
+    if exists(spark, store):
+        paths = paths.join(spark.read.schema("path STRING").parquet(store), "path", "left_anti")
+    pending = cut_lineage(paths.withColumn("batch", F.pmod(F.xxhash64("path"), F.lit(batches))))
     for b in range(batches):
-        part = pending.where(F.pmod(F.xxhash64("path"), F.lit(batches)) == b)
+        part = blobs.join(pending.where(F.col("batch") == b).select("path"), "path", "left_semi")
         au.frames(part).write.mode("append").parquet(store)
-        done += part.count()
-    return done
+    return pending.count()
 
 
 def resume_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +87,7 @@ def resume_feature_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     blobs = _blobs(spark, data_dir)
     extract_pending_frames(spark, blobs, store, batches=2)
     extract_pending_frames(spark, blobs, store, batches=1)
-    return spark.read.parquet(store).groupBy("path").agg(F.count(F.lit(1)).alias("frames"))
+    return spark.read.schema("path STRING").parquet(store).groupBy("path").agg(F.count(F.lit(1)).alias("frames"))
 
 
 def _decoded_track_files(decoded: DataFrame) -> DataFrame:
@@ -100,52 +95,83 @@ def _decoded_track_files(decoded: DataFrame) -> DataFrame:
     return (decoded.where("ok").groupBy("track_id").agg(F.min("path").alias("path")))
 
 
-def extract_spectrograms(spark: SparkSession, data_dir: str, width: int = SPECTROGRAM_WIDTH) -> DataFrame:
-    """Fixed-size dB spectrogram pictures, one per (mix, track) for training and one per decoded
-    library file for scoring, appended to the ``features`` store; stored keys are skipped."""
-    store = store_path(spark, f"features/{_dataset_key(data_dir)}")
+PICTURES = ("path STRING, track_id STRING, sample_rate INT, height INT, width INT, grid ARRAY<FLOAT>, "
+            "feature_type STRING, split STRING")
+
+
+def _picture_store(spark: SparkSession, data_dir: str) -> str:
+    return store_path(spark, f"pictures/{_dataset_key(data_dir)}")
+
+
+def read_pictures(spark: SparkSession, data_dir: str, split: str, feature_type: str = FEATURE_TYPE) -> DataFrame:
+    """The stored pictures of one feature type and split; only their folders are read."""
+    store = _picture_store(spark, data_dir)
+    if not exists(spark, store):
+        return spark.createDataFrame([], PICTURES)
+    return spark.read.schema(PICTURES).parquet(store).where((F.col("feature_type") == feature_type) & (F.col("split") == split))
+
+
+def mixes_of_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ``(mix_id, track_id)`` of tracks on disk in mixes with an id."""
+    return tracks(spark, data_dir).where(F.col("mix_id").isNotNull()).select("mix_id", "track_id").distinct()
+
+
+def store_pictures(spark: SparkSession, data_dir: str, width: int = SPECTROGRAM_WIDTH) -> None:
+    """Adds the spectrogram pictures that the store lacks, one per audio file and split.
+
+    Files of tracks that mixes play are for training (``train``), those that ``scan_library`` lists for labelling
+    (``test``). Pictures stay apart from the mixes, so the store grows with the files, however often they
+    are played. Pending files are found by path, and a file for both splits is read once.
+    """
     blobs = _blobs(spark, data_dir)
-    decoded = cut_lineage(au.decode(blobs))
-    pairs = (tracks(spark, data_dir).where(F.col("mix_id").isNotNull()).select("mix_id", "track_id").distinct()
-             .join(_decoded_track_files(decoded), "track_id")
-             .select(F.lit("train").alias("split"), "mix_id", "track_id", "path"))
-    tests = decoded.where("ok").select(F.lit("test").alias("split"), F.lit("test").alias("mix_id"), "track_id", "path")
-    wanted = pairs.unionByName(tests)
-    try:
-        stored = spark.read.parquet(store).select("split", "mix_id", "track_id")
-        wanted = wanted.join(stored, ["split", "mix_id", "track_id"], "left_anti")
-    except AnalysisException:
-        pass
+    names = blobs.select("path", cut_last_dot(file_name_of("path")).alias("track_id"))
+    train = names.join(mixes_of_tracks(spark, data_dir), "track_id", "left_semi").withColumn("split", F.lit("train"))
+    test = names.join(scan_library(spark, data_dir).select("path"), "path", "left_semi").withColumn("split", F.lit("test"))
+    wanted = train.unionByName(test)
+    for split in ("train", "test"):
+        stored = read_pictures(spark, data_dir, split).select("path", "split")
+        wanted = wanted.join(stored, ["path", "split"], "left_anti")
     wanted = cut_lineage(wanted)
-    paths = wanted.select("path").distinct()
-    grids = au.spectrogram_grid(au.mel_decibels(au.frames(blobs.join(paths, "path"))), decoded, width)
-    new = wanted.join(grids, "path").select(F.lit(FEATURE_TYPE).alias("feature_type"), "split", "mix_id",
-                                             "track_id", "height", "width", "grid")
-    new.write.mode("append").partitionBy("feature_type", "split").parquet(store)
-    return spark.read.parquet(store)
+    grids = au.spectrogram_grid(au.mel_decibels(au.frames(blobs.join(wanted, "path", "left_semi"))), width)
+    new = grids.join(wanted, "path").withColumn("feature_type", F.lit(FEATURE_TYPE))
+    (new.select("path", "track_id", "sample_rate", "height", "width", "grid", "feature_type", "split")
+     .write.mode("append").partitionBy("feature_type", "split").parquet(_picture_store(spark, data_dir)))
+
+
+def training_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored training picture per track: that of the smallest path."""
+    rows = read_pictures(spark, data_dir, "train")
+    first = rows.groupBy("track_id").agg(F.min("path").alias("path"))
+    return rows.join(first, ["track_id", "path"])
+
+
+def extract_spectrograms(spark: SparkSession, data_dir: str, width: int = SPECTROGRAM_WIDTH) -> DataFrame:
+    """Fixed-size dB spectrogram pictures: one per (mix, track) for training, and one per decoded library file,
+    under the mix id ``test``, for labelling. They come from the picture store; stored ones aren't made again."""
+    store_pictures(spark, data_dir, width)
+    columns = ["feature_type", "split", "mix_id", "track_id", "height", "width", "grid"]
+    train = training_pictures(spark, data_dir).join(mixes_of_tracks(spark, data_dir), "track_id")
+    return train.select(columns).unionByName(read_pictures(spark, data_dir, "test").withColumn("mix_id", F.lit("test")).select(columns))
 
 
 def export_features_by_mix(spark: SparkSession, data_dir: str, max_rows: int = 300) -> DataFrame:
     """Per-track feature summaries written as one folder per mix (``test`` for unmatched files),
     at most ``max_rows`` rows per file; returns what was written."""
-    blobs = _blobs(spark, data_dir)
-    decoded = au.decode(blobs).where("ok")
-    fr = au.frames(blobs).groupBy("path").agg(F.avg("centroid").alias("centroid_mean"),
-                                              F.avg("zcr").alias("zcr_mean"))
-    pairs = tracks(spark, data_dir).where(F.col("mix_id").isNotNull()).select("mix_id", "track_id").distinct()
-    files = decoded.select("path", "track_id", (F.col("n_samples") / F.col("sample_rate")).alias("duration"))
-    matched = files.join(pairs, "track_id", "left").withColumn("mix_id", F.coalesce("mix_id", F.lit("test")))
-    out = matched.join(fr, "path").select("mix_id", "track_id", "path", "duration", "centroid_mean", "zcr_mean")
+    files = au.frames(_blobs(spark, data_dir)).groupBy("path").agg(
+        F.first("file").alias("file"), F.avg("centroid").alias("centroid_mean"), F.avg("zcr").alias("zcr_mean"))
+    matched = files.withColumn("track_id", cut_last_dot(file_name_of("path"))).join(mixes_of_tracks(spark, data_dir), "track_id", "left")
+    out = matched.select(F.coalesce("mix_id", F.lit("test")).alias("mix_id"), "track_id", "path",
+                         (F.col("file.n_samples") / F.col("file.sample_rate")).alias("duration"), "centroid_mean", "zcr_mean")
     path = fresh_path(spark, f"features_by_mix/{_dataset_key(data_dir)}")
     # Range partitioning on (mix_id, path) gives each mix folder about one file per task range while
     # still spreading a very large mix (such as the unmatched 'test' files) over several tasks.
     # The partition count is explicit so AQE keeps the writers parallel (one folder per mix means
     # many small files; coalescing them into one task would serialise every file commit).
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (out.repartitionByRange(writers, "mix_id", "path").write.mode("errorifexists").option("maxRecordsPerFile", max_rows)
-     .partitionBy("mix_id").parquet(path))
-    written = spark.read.schema(out.schema).parquet(path)
-    return written.select("mix_id", "track_id", "path", "duration", "centroid_mean", "zcr_mean")
+    # Folders are named by a copy of the id: read back from a folder's name, an empty id would be null.
+    (out.withColumn("mix", F.col("mix_id")).repartitionByRange(writers, "mix_id", "path").write.mode("errorifexists")
+     .option("maxRecordsPerFile", max_rows).partitionBy("mix").parquet(path))
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def brightness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +198,11 @@ def similar_tracks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def estimate_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     """One estimated tempo per decoded file (files without a measurable beat give null)."""
-    blobs = _blobs(spark, data_dir)
-    return au.estimate_tempo(au.onset_strength(au.mel_decibels(au.frames(blobs))), au.decode(blobs))
+    return _tempo(_blobs(spark, data_dir))
+
+
+def _tempo(blobs: DataFrame) -> DataFrame:
+    return au.estimate_tempo(au.onset_strength(au.mel_decibels(au.frames(blobs))))
 
 
 def chromagram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,12 +216,12 @@ def extended_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _track_audio(spark: SparkSession, data_dir: str, track_ids: DataFrame) -> DataFrame:
-    """The WAV blob of each wanted track id (smallest path when a track has several files).
+    """The WAV audio of each wanted track id, its own or transcoded (smallest path when a track has several files).
 
     Paths are chosen from names alone; only the chosen blobs' contents are then read, by a join
     on path against that short list.
     """
-    blobs = _blobs(spark, data_dir)
+    blobs = read_audio(spark, data_dir).unionByName(read_transcodes(spark, data_dir))
     names = blobs.select(cut_last_dot(file_name_of("path")).alias("track_id"), "path")
     chosen = names.join(track_ids.distinct(), "track_id").groupBy("track_id").agg(F.min("path").alias("path"))
     return blobs.select("path", "content").join(chosen, "path")
@@ -226,12 +255,11 @@ def audit_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
     stretched, rows = _stretched(spark, data_dir)
     ok = stretched.where(F.col("error").isNull())
     blobs_after = ok.select(F.concat_ws("|", "file", F.col("ratio").cast("string")).alias("path"), "content")
-    after = au.estimate_tempo(au.onset_strength(au.mel_decibels(au.frames(blobs_after))), au.decode(blobs_after))
+    after = _tempo(blobs_after)
     originals = (_track_audio(spark, data_dir, rows.select("track_id"))
                  .join(rows.select("file", "track_id").distinct(), "track_id")
                  .join(ok.select("file").distinct(), "file").select("file", "path", "content"))
-    before = au.estimate_tempo(au.onset_strength(au.mel_decibels(au.frames(originals))), au.decode(originals))
-    before = originals.select("file", "path").join(before, "path").groupBy("file").agg(
+    before = originals.select("file", "path").join(_tempo(originals), "path").groupBy("file").agg(
         F.min_by("bpm", "path").alias("measured_before"))
     after = after.select(F.substring_index("path", "|", 1).alias("file"),
                          F.substring_index("path", "|", -1).cast("double").alias("stretch_ratio"),

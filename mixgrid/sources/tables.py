@@ -28,6 +28,7 @@ SCHEMAS = {
     "mix_catalog": MIX_CATALOG,
     "library_files": LIBRARY_FILES,
     "audio_blobs": AUDIO_BLOBS,
+    "transcodes": AUDIO_BLOBS,
     "captured_pages": CAPTURED_PAGES,
     "track_tempos": TRACK_TEMPOS,
     "playlist_seeds": PLAYLIST_SEEDS,
@@ -72,6 +73,11 @@ def read_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "audio_blobs")
 
 
+def read_transcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WAV versions of library files in other formats, under the files' own paths."""
+    return read_table(spark, data_dir, "transcodes")
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """HTTP captures of the site's pages."""
     return read_table(spark, data_dir, "captured_pages")

@@ -104,8 +104,7 @@ def test_spectrum_matches_a_direct_dft():
 
 
 def test_click_track_tempo(blobs):
-    got = {r.path: r.bpm for r in au.estimate_tempo(
-        au.onset_strength(au.mel_decibels(au.frames(blobs))), au.decode(blobs)).collect()}
+    got = {r.path: r.bpm for r in au.estimate_tempo(au.onset_strength(au.mel_decibels(au.frames(blobs)))).collect()}
     assert got["/lib/clicks.wav"] == pytest.approx(60 * 22050 / (512 * 22), rel=1e-6)
     assert got["/lib/silence.wav"] is None
 
@@ -125,9 +124,8 @@ def test_chroma_of_a_is_pitch_class_a(blobs):
 
 
 def test_grid_has_fixed_size(spark, blobs):
-    decoded = au.decode(blobs)
-    grid = au.spectrogram_grid(au.mel_decibels(au.frames(blobs)), decoded, width=64).collect()
-    assert {r.path for r in grid} == {r.path for r in decoded.where("ok").collect()}
+    grid = au.spectrogram_grid(au.mel_decibels(au.frames(blobs)), width=64).collect()
+    assert {r.path for r in grid} == {r.path for r in au.decode(blobs).where("ok").collect()}
     assert all(len(r.grid) == 64 * 128 and r.height == 128 and r.width == 64 for r in grid)
 
 

@@ -54,8 +54,8 @@ def test_export_layout(spark, sf_mid):
     written = audio.export_features_by_mix(spark, sf_mid, max_rows=2)
     out = written.collect()
     root = os.path.dirname(os.path.dirname(written.inputFiles()[0].replace("file://", "")))
-    folders = {d for d in os.listdir(root) if d.startswith("mix_id=")}
-    assert folders == {f"mix_id={m}" for m in {r.mix_id for r in out}}
+    folders = {d for d in os.listdir(root) if d.startswith("mix=")}
+    assert folders == {f"mix={m}" for m in {r.mix_id for r in out}}
     for folder in folders:
         files = [f for f in os.listdir(os.path.join(root, folder)) if f.endswith(".parquet")]
         counts = [duckdb.connect().execute(f"SELECT count(*) FROM '{os.path.join(root, folder, f)}'").fetchone()[0]
@@ -96,7 +96,7 @@ def test_training_examples_and_labels(spark, sf_mid):
 
 
 def test_every_fifth_track_is_held_out(spark):
-    for tracks, held in ((1, 0), (2, 1), (6, 1), (7, 2), (100, 20)):
+    for tracks, held in ((1, 0), (2, 1), (4, 1), (5, 1), (7, 1), (9, 1), (12, 2), (100, 20)):
         examples = spark.range(3 * tracks).select(F.concat(F.lit("t"), F.col("id") % tracks).alias("track_id"), "id")
         got = {(r.track_id, r.held_out) for r in ml.ml.split_tracks(examples).collect()}
         assert len(got) == tracks and sum(h for _, h in got) == held
