@@ -106,3 +106,17 @@ def global_rank(df: DataFrame, order_cols: list[str], out_col: str, partitions:
     if total_col:
         out = out.withColumn(total_col, F.col("_all_rows"))
     return out.drop("_part", "_row", "_offset", "_all_rows")
+
+
+def running_total(df: DataFrame, order_cols: list[str], value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Sum of ``value_col`` over all rows up to and including each one, in ``order_cols`` order over the whole table.
+
+    Works like ``global_rank``: range partitions are summed apart, and start at the broadcast total of those before.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = cut_lineage(df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parted.groupBy("_part").agg(F.sum(value_col).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    so_far = F.sum(value_col).over(Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0))
+    return parted.join(F.broadcast(starts), "_part").withColumn(out_col, F.col("_start") + so_far).drop("_part", "_start")

@@ -6,6 +6,7 @@ from mixgrid.operators import catalog as cat
 from mixgrid.operators import coplay
 from mixgrid.operators import playlists as pl
 from mixgrid.operators import reports as rep
+from mixgrid.operators.ordering import running_total
 from mixgrid.sources.tables import read_catalog, read_library, read_seeds, read_tempos
 
 
@@ -40,3 +41,13 @@ def test_playlists_ignore_partitioning(spark, sf_mid):
         got = (rows(pl.build_playlists(seeds, variant)), rows(pl.sort_by_tempo(variant)))
         expected = expected or got
         assert got == expected
+
+
+def test_running_total_over_partitions(spark):
+    rows = [(i * 7 % 50 // 5, i, i % 4) for i in range(50)]
+    got = running_total(spark.createDataFrame(rows, "k int, i int, v long").repartition(6), ["k", "i"], "v", "total", partitions=7)
+    expected, total = {}, 0
+    for _, i, v in sorted(rows):
+        total += v
+        expected[i] = total
+    assert {r.i: r.total for r in got.collect()} == expected
