@@ -57,15 +57,15 @@ def co_played(raw: DataFrame, min_mixes: int = 2) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("mixes")).where(F.col("mixes") >= min_mixes))
 
 
-def transitions(raw: DataFrame) -> DataFrame:
-    """Counts of adjacent identified pairs (a null id breaks the chain; self-transitions count)."""
+def transitions(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts of adjacent identified pairs (a null id breaks the chain; self-transitions count), apart for each value of ``by``."""
     ids = track_ids_of("tracklist")
     n = F.size(ids)
     steps = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1),
                                        lambda i: F.struct(F.element_at(ids, i).alias("f"),
                                                           F.element_at(ids, i + 1).alias("t"))))
-    pairs = raw.select(F.explode(steps).alias("s")).where(F.col("s.f").isNotNull() & F.col("s.t").isNotNull())
-    return pairs.groupBy(F.col("s.f").alias("from_track"), F.col("s.t").alias("to_track")) \
+    pairs = raw.select(*by, F.explode(steps).alias("s")).where(F.col("s.f").isNotNull() & F.col("s.t").isNotNull())
+    return pairs.groupBy(*by, F.col("s.f").alias("from_track"), F.col("s.t").alias("to_track")) \
         .agg(F.count(F.lit(1)).alias("transitions"))
 
 

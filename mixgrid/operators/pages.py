@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixgrid.functions.columns import CATEGORY_PREFIX, decode_category, library_target, search_url, site_link, video_url
+from mixgrid.functions.columns import CATEGORY_PREFIX, decode_category, genre_of, library_target, search_url, site_link, video_url
 from mixgrid.operators.html import page_elements
 from mixgrid.session import cut_lineage
 
@@ -296,3 +296,44 @@ def named_genres(names: DataFrame, taxonomy_rows: DataFrame, listing_rows: DataF
         "genre", "link", "mix_title", "pos", "track_id", "artist", "title")
     captured = pages.where(usable(pages)).select(F.col("url").alias("link"))
     return found, wanted.join(known, "genre", "left_anti"), links.join(captured, "link", "left_anti")
+
+
+def balanced_crawl(listing_rows: DataFrame, pages: DataFrame, goal: int) -> DataFrame:
+    """``(genre, link, captured, to_fetch)``: listed mix pages to capture next, so that each genre comes to ``goal`` captured mixes.
+
+    Which pages are chosen depends on a hash of their links, so the same input gives the same choice. A mix
+    listed in two genres counts in both. At most ``goal`` links of a genre pass the first, partial ranking.
+    """
+    captured = pages.where(usable(pages)).select(F.col("url").alias("link"), F.lit(True).alias("captured")).distinct()
+    links = (listing_rows.where("genre IS NOT NULL AND link IS NOT NULL").select("genre", "link").distinct()
+             .join(captured, "link", "left"))
+    counts = links.groupBy("genre").agg(F.count("captured").alias("captured"), F.count(F.lit(1)).alias("listed"))
+    needs = counts.select("genre", "captured", F.greatest(F.lit(0).cast("long"), F.least(
+        goal - F.col("captured"), F.col("listed") - F.col("captured"))).alias("to_fetch"))
+    order = Window.partitionBy("genre").orderBy(F.xxhash64("link"), "link")
+    first = links.where("captured IS NULL").drop("captured").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= goal)
+    return first.join(needs, "genre").where("nth <= to_fetch").select("genre", "link", "captured", "to_fetch")
+
+
+def refreshed_catalog(raw: DataFrame, entries: DataFrame, listing_rows: DataFrame) -> DataFrame:
+    """One row per mix page url: its latest catalog record or the tracklist captured from the page, whichever is newer.
+
+    A record without a genre takes the first (decoded) one that lists its page.
+    """
+    record = F.struct("mix_id", "mix_title", genre_of("tags").alias("genre"), "tracklist", "captured_at")
+    records = raw.where("url IS NOT NULL").groupBy("url").agg(F.max_by(record, F.struct("captured_at", "src_pos")).alias("r"))
+    track = F.struct("pos", F.struct(F.col("track_id").alias("id"), F.concat("artist", F.lit(" - "), "title").alias("title")).alias("track"))
+    captured = entries.groupBy("url").agg(F.struct(
+        F.max("fetched_at").alias("fetched_at"), F.max("mix_title").alias("mix_title"),
+        F.array_sort(F.collect_list(track)).getField("track").alias("tracklist")).alias("p"))
+    listed = listing_rows.groupBy(F.col("link").alias("url")).agg(F.min(decode_category("genre")).alias("listed_genre"))
+    both = records.join(captured, "url", "full_outer").join(listed, "url", "left")
+    newer = F.col("p").isNotNull() & (F.col("r").isNull() | (F.col("p.fetched_at") > F.col("r.captured_at")))
+
+    def either(page: str, catalog: str) -> Column:
+        return F.when(newer, F.col(page)).otherwise(F.col(catalog))
+
+    return both.select("url", F.when(newer, "page").otherwise("catalog").alias("source"),
+                       either("p.fetched_at", "r.captured_at").alias("updated_at"), "r.mix_id",
+                       either("p.mix_title", "r.mix_title").alias("mix_title"), F.coalesce("r.genre", "listed_genre").alias("genre"),
+                       either("p.tracklist", "r.tracklist").alias("tracklist"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mixgrid.functions.columns import genre_of
 from mixgrid.operators import pages as pg
 from mixgrid.plans.catalog import stems, write_table
+from mixgrid.session import cut_lineage
 from mixgrid.sources.tables import read_catalog, read_pages
 
 # Same result in SQL (DuckDB dialect): capture counts per url and the time of the latest usable capture.
@@ -137,3 +138,18 @@ def crawl_named_genres(spark: SparkSession, data_dir: str, names: tuple[str, ...
     write_table(unknown, spark, "unknown_genres")
     write_table(missing, spark, "uncaptured_mixes")
     return found
+
+
+def plan_balanced_crawl(spark: SparkSession, data_dir: str, goal: int = 20) -> DataFrame:
+    """The mix pages to fetch next, so that every genre comes to ``goal`` captured mixes if it lists as many."""
+    pages = read_pages(spark, data_dir)
+    return pg.balanced_crawl(cut_lineage(pg.listings(pages)), pages, goal)
+
+
+def refresh_catalog_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog brought up to date from newer captures of the mix pages, with the mixes that only pages know;
+    written as the ``refreshed_catalog`` table."""
+    pages = read_pages(spark, data_dir)
+    els = pg.parsed_captures(pages, pg.CHAIN_TAGS)
+    return write_table(pg.refreshed_catalog(read_catalog(spark, data_dir), pg.tracklist_entries(pages, elements=els),
+                                            pg.listings(pages, elements=els)), spark, "refreshed_catalog")

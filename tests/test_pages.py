@@ -181,3 +181,35 @@ def test_named_genres_with_repeated_unknown_and_reordered_names(spark, tmp_path)
         assert sorted(r.genre for r in unknown) == ["Beta & Co", "Delta", "alpha"]
         missing = spark.read.parquet(latest_path(spark, "uncaptured_mixes")).select("genre", "link").collect()
         assert [tuple(r) for r in missing] == [("Alpha", site + "/w/Two")]
+
+
+def test_crawl_plan_reaches_its_goal(spark):
+    listed = [("A", f"a{i}") for i in range(9)] * 2 + [("B", "a1"), ("B", "b1"), ("B", None), (None, "x"), ("C", "c1")]
+    rows = spark.createDataFrame(listed, "genre string, link string")
+    captures = [("a0", T0, 200, "x"), ("a0", T1, 200, "x"), ("a1", T0, 404, "x"), ("c1", T0, 200, "x"), ("b1", T0, 200, None)]
+    plan = pg.balanced_crawl(rows, pages_df(spark, captures), goal=4).collect()
+    chosen = {g: {r.link for r in plan if r.genre == g} for g in "ABC"}
+    assert len(plan) == 5 and len(chosen["A"]) == 3 and chosen["A"] < {f"a{i}" for i in range(1, 9)}
+    assert chosen["B"] == {"a1", "b1"} and not chosen["C"]
+    assert {(r.genre, r.captured, r.to_fetch) for r in plan} == {("A", 1, 3), ("B", 0, 2)}
+    later = pages_df(spark, captures + [(r.link, T1, 200, "x") for r in plan])
+    assert pg.balanced_crawl(rows, later, goal=4).count() == 0
+
+
+def test_newer_pages_replace_catalog_records(spark):
+    schema = ("url string, src_pos long, captured_at timestamp, mix_id string, mix_title string, "
+              "tags array<struct<key: string>>, tracklist array<struct<id: string, title: string>>")
+    record = [("old", 1, T0, "m1", "Old", [("Category:G",)], [("a", "t")]), ("new", 2, T1, "m2", "New", None, None),
+              ("new", 3, T0, "m0", "Older", [("Category:G",)], None), ("same", 4, T1, "m4", "Same", [], []), (None, 5, T1, "m5", "x", None, None)]
+    entries = [("old", T1, "Page", 4, "b", "B", "two"), ("old", T1, "Page", 0, "c", None, "one"), ("new", T0, "Page", 0, "b", "B", "two"),
+               ("same", T1, "Page", 0, "b", "B", "two"), ("only", T0, None, 0, "b", "B", "two")]
+    listed = [("Moss_Dub", "new"), ("Drum_%26_Wire", "new"), ("Other", "old"), ("Moss_Dub", "only")]
+    rows = pg.refreshed_catalog(
+        spark.createDataFrame(record, schema),
+        spark.createDataFrame(entries, "url string, fetched_at timestamp, mix_title string, pos int, track_id string, artist string, title string"),
+        spark.createDataFrame(listed, "genre string, link string")).collect()
+    assert {r.url: (r.source, r.updated_at, r.mix_id, r.mix_title, r.genre, r.tracklist) for r in rows} == {
+        "old": ("page", T1, "m1", "Page", "G", [("c", None), ("b", "B - two")]),
+        "new": ("catalog", T1, "m2", "New", "Drum & Wire", None),
+        "same": ("catalog", T1, "m4", "Same", None, []),
+        "only": ("page", T0, None, None, "Moss Dub", [("b", "B - two")])}
