@@ -171,7 +171,7 @@ def export_features_by_mix(spark: SparkSession, data_dir: str, max_rows: int = 3
     # Folders are named by a copy of the id: read back from a folder's name, an empty id would be null.
     (out.withColumn("mix", F.col("mix_id")).repartitionByRange(writers, "mix_id", "path").write.mode("errorifexists")
      .option("maxRecordsPerFile", max_rows).partitionBy("mix").parquet(path))
-    return spark.read.schema(out.schema).parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(out.columns)
 
 
 def brightness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +232,8 @@ def _stretched(spark: SparkSession, data_dir: str):
     rows = cut_lineage(playlists(spark, data_dir).withColumn("track_id", cut_last_dot("file")))
     jobs = (rows.select("file", "track_id", F.col("stretch_ratio").alias("ratio")).distinct()
             .join(_track_audio(spark, data_dir, rows.select("track_id")), "track_id"))
+    # Stretching takes far longer than moving the audio, so the jobs are dealt out over all cores.
+    jobs = jobs.repartition(2 * spark.sparkContext.defaultParallelism, "file", "ratio")
     return cut_lineage(au.stretch_files(jobs)), rows
 
 
