@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 # How the vocabulary's texts were cut into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LONG = 64
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 800_000
 BLOCK_BYTES = 1 << 19
 STEP_ROWS = 1 << 22
 
@@ -43,7 +43,7 @@ WITH RECURSIVE state(step, w, i, l, r) AS (
           CASE WHEN i = place + 1 THEN m ELSE l END, CASE WHEN i = place - 1 THEN m ELSE r END
    FROM state JOIN best USING (w) WHERE i <> place)
 )
-SELECT w, r AS t FROM state WHERE r >= 0 QUALIFY step = max(step) OVER (PARTITION BY w) ORDER BY w, i
+SELECT w, r AS t FROM state JOIN (SELECT w, max(step) AS step FROM state GROUP BY w) USING (w, step) WHERE r >= 0 ORDER BY w, i
 """
 
 # The same for long words: a step contracts all pairs of the least rank that don't overlap, and steps are limited.
