@@ -5,14 +5,14 @@ bigram if that was seen, else from its unigram, scaled by a backoff weight that
 
 Counts live in tables partitioned by key hash, with a bucket's sorted keys and counts packed in one
 row. A text's score splits into a sum over its tokens and a correction for each seen bigram, which is looked
-up where the counts are. What belongs to the most frequent words is held in arrays of fixed size, which
-saves most lookups; all other words and their bigrams are looked up in tables placed by the rarer word.
+up where the counts are. What belongs to the most frequent words, and to the most frequent bigrams of these, is held
+in arrays of bounded size, which saves most lookups; all others are looked up in tables placed by the rarer word.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixgrid.llm.batches import ROWS, byte_texts, small_batches
 from mixgrid.llm.storage import stored
+from mixgrid.llm.words import hash_words, text_bytes, word_places
 
-END = b""  # ends every text and is the context of its first word
+END = np.uint64(0x5851F42D4C957F2D)  # the code of the token that ends every text and is the context of its first word
 MIX = np.uint64(0x9E3779B97F4A7C15)
-CHUNK_ROWS = ROWS
+CHUNK_TOKENS = 2_000_000  # texts of one task are counted and looked up together, about as many tokens at a time
+STEPS = 2 ** 20  # stored corrections are rounded to a part of one in this many
 NO_ID = -2 ** 63  # stands for a null document id between the steps
 #: Tokens counted by one bucket of a table, and the count up to which Good-Turing discounts apply.
 BUCKET_TOKENS = 2_000_000
 DISCOUNTED = 5
+COUNT_CLASSES = 8 * 64  # eight for each doubling of a count
 PACKED = "bucket int, keys binary, counts binary, words binary"
 PAIRS = PACKED + ", known binary"
 TABLE = "bucket int, keys binary, counts binary, values binary"
@@ -39,16 +41,27 @@ ANSWERS = "chunk long, ids binary, sums binary"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers or doubles (eight bytes each) as compressed differences, byte by byte."""
+    """Whole numbers or doubles (eight bytes each), compressed byte by byte; rising numbers are kept as differences."""
     bits = np.ascontiguousarray(values).view(np.uint64)
-    steps = np.diff(bits, prepend=np.uint64(0))
-    return zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+    rising = bool((bits[1:] >= bits[:-1]).all())
+    steps = np.diff(bits, prepend=np.uint64(0)) if rising else bits
+    return bytes([rising]) + zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpack(data: bytes, kind=np.uint64) -> np.ndarray:
     """Inverse of :func:`pack`."""
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64).view(kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data[1:]), np.uint8).reshape(8, -1)
+    bits = np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+    return (np.cumsum(bits, dtype=np.uint64) if data[0] else bits).view(kind)
+
+
+def pack_logs(values: np.ndarray) -> bytes:
+    """Logarithms, rounded to a part of one in ``STEPS``."""
+    return pack(np.round(values * STEPS).astype(np.int64))
+
+
+def unpack_logs(data: bytes) -> np.ndarray:
+    return unpack(data, np.int64) / STEPS
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -64,32 +77,43 @@ def _by_place(place: np.ndarray, *columns: np.ndarray):
             yield int(place[part[0]]), *(c[part] for c in columns)
 
 
-def tokenise(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each closed by the end token, and the number of tokens of each text."""
-    split = [t.lower().split() for t in texts]
-    sizes = np.array([len(w) + 1 for w in split], np.int64)
-    flat = list(chain.from_iterable(chain(w, (END,)) for w in split))
-    known = dict.fromkeys(flat)
-    digest = xxhash.xxh3_64_intdigest
-    for w in known:
-        known[w] = digest(w)
-    return np.fromiter(map(known.__getitem__, flat), np.uint64, len(flat)), sizes
-
-
-def counted(keys: np.ndarray, buckets: int):
-    """``(bucket, keys, counts, None)`` of the distinct keys, packed."""
+    data, offsets = text_bytes(texts)
+    starts, ends, sizes = word_places(data, offsets)
+    return np.insert(hash_words(data, starts, ends), np.cumsum(sizes), END), sizes + 1
+
+
+def token_chunks(batches):
+    """``(ids, tokens, sizes)`` of the texts of several batches at a time; ``ids`` is None where there is no column ``doc_id``."""
+    held, total = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = batch.column("doc_id").fill_null(NO_ID).to_numpy() if "doc_id" in batch.schema.names else None
+        held.append((ids, *tokenise(batch.column("text"))))
+        total += len(held[-1][1])
+        if total >= CHUNK_TOKENS:
+            yield tuple(None if c[0] is None else np.concatenate(c) for c in zip(*held))
+            held, total = [], 0
+    if held:
+        yield tuple(None if c[0] is None else np.concatenate(c) for c in zip(*held))
+
+
+def counted(keys: np.ndarray, buckets: int, place=lambda keys: keys):
+    """``(bucket, keys, counts, None)`` of the distinct keys, packed; equal values of ``place`` share a bucket."""
     keys, n = np.unique(keys, return_counts=True)
-    for b, k, c in _by_place(bucket_of(keys, buckets), keys, n):
+    for b, k, c in _by_place(bucket_of(place(keys), buckets), keys, n):
         yield b, pack(k), pack(c.astype(np.uint64)), None
 
 
 def tally(docs: DataFrame, rows_of) -> DataFrame:
     """``(bucket, keys, counts, words)``: how often each key, or pair of key and word, occurs in the texts of
-    ``docs``. ``rows_of`` gives such rows for a list of texts, so counts are summed per batch before the shuffle."""
+    ``docs``. ``rows_of`` gives such rows for the tokens of many texts, so counts are summed before the shuffle."""
 
     def count(batches):
-        for batch in small_batches(batches):
-            yield _packed(list(rows_of(byte_texts(batch.column("text")))), PACKED)
+        for _, tokens, sizes in token_chunks(batches):
+            yield _packed(list(rows_of(tokens, sizes)), PACKED)
 
     def total(batches):
         for bucket, parts in _buckets(batches, ("keys", "counts", "words")):
@@ -140,6 +164,9 @@ class Vocabulary:
     tokens: int  # all training tokens
     types: int  # distinct training tokens
 
+    def __reduce__(self):  # sent to many tasks, so packed
+        return _vocabulary, (pack(self.hashes), pack(self.counts), self.tokens, self.types)
+
     def codes(self, tokens: np.ndarray) -> np.ndarray:
         """The index of each frequent word, and the hash of every other."""
         if not len(self.hashes):
@@ -152,6 +179,10 @@ class Vocabulary:
         return np.log10(counts + 0.1) - np.log10(self.tokens + 0.1 * (self.types + 1))
 
 
+def _vocabulary(hashes: bytes, counts: bytes, tokens: int, types: int) -> Vocabulary:
+    return Vocabulary(unpack(hashes), unpack(counts, np.int64), tokens, types)
+
+
 def contexts_of(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The word before each word; a text's first word follows the end token, which is also its last."""
     before = np.empty_like(codes)
@@ -166,6 +197,11 @@ def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (contexts << np.uint64(32)) | words
 
 
+def bigram_place(keys: np.ndarray) -> np.ndarray:
+    """Bigrams of one context stand in at most four buckets, so that few tasks hold a part of its sums."""
+    return keys & np.uint64(0xFFFFFFFF00000003)
+
+
 def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of bigrams with a word outside the arrays, whose code is a hash already."""
     return contexts * MIX + words
@@ -230,9 +266,23 @@ class Backoff:
 
     vocabulary: Vocabulary
     discounts: np.ndarray
-    unigram: np.ndarray  # log10 of the unigram probability
     weight: np.ndarray  # log10 of the backoff weight after this context
     seen: np.ndarray  # log10 of what a discounted count is multiplied with after this context
+    frequent: tuple[bytes, bytes]  # packed sorted keys of the most frequent bigrams of frequent words, and their counts
+
+    def __reduce__(self):
+        return _backoff, (self.vocabulary, self.discounts, pack_logs(self.weight), pack_logs(self.seen), self.frequent)
+
+    @cached_property
+    def unigram(self) -> np.ndarray:
+        """log10 of the unigram probability."""
+        return self.vocabulary.log_unigram(np.append(self.vocabulary.counts, 0))
+
+    @cached_property
+    def bigrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and corrections of the most frequent bigrams; a last key, larger than any other, belongs to none."""
+        keys, counts = unpack(self.frequent[0]), unpack(self.frequent[1], np.int64)
+        return np.append(keys, np.uint64(2 ** 64 - 1)), np.append(self.corrections(keys, counts), 0.0)
 
     def corrections(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each bigram of frequent words, its log10 probability less that of backing off (zero if never seen)."""
@@ -242,20 +292,48 @@ class Backoff:
         return np.where(counts > 0, value, 0.0)
 
 
-def count_discounts(bigrams: DataFrame) -> np.ndarray:
-    """Good-Turing discounts from the counts of all bigrams."""
+def _backoff(vocabulary: Vocabulary, discounts: np.ndarray, weight: bytes, seen: bytes, frequent: tuple) -> Backoff:
+    return Backoff(vocabulary, discounts, unpack_logs(weight), unpack_logs(seen), frequent)
+
 
-    def frequencies(batches):
-        n = np.zeros(DISCOUNTED + 2, np.int64)
+def count_classes(counts: np.ndarray) -> np.ndarray:
+    """Classes of rising counts: those up to ``DISCOUNTED + 1`` have their own, larger ones share it with close ones."""
+    return np.where(counts <= DISCOUNTED + 1, counts, DISCOUNTED + 2 + (8 * np.log2(counts)).astype(np.int64))
+
+
+def class_sizes(bigrams: DataFrame) -> np.ndarray:
+    """How many bigrams have a count of each class."""
+
+    def sizes(batches):
+        n = np.zeros(COUNT_CLASSES + DISCOUNTED + 3, np.int64)
         for batch in batches:
             for c in batch.column("counts").to_pylist():
-                n += np.bincount(np.minimum(unpack(c, np.int64), DISCOUNTED + 2), minlength=DISCOUNTED + 3)[:-1]
-        yield pa.RecordBatch.from_pydict({"r": pa.array(np.arange(len(n)), pa.int32()), "n": pa.array(n)})
+                n += np.bincount(count_classes(unpack(c, np.int64)), minlength=len(n))
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_pydict({"r": pa.array(at, pa.int32()), "n": pa.array(n[at])})
 
-    n = np.zeros(DISCOUNTED + 2, np.int64)
-    for r in bigrams.select("counts").mapInArrow(frequencies, "r int, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
+    n = np.zeros(COUNT_CLASSES + DISCOUNTED + 3, np.int64)
+    for r in bigrams.select("counts").mapInArrow(sizes, "r int, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
         n[r["r"]] = r["n"]
-    return good_turing(n)
+    return n
+
+
+def frequent_bigrams(bigrams: DataFrame, sizes: np.ndarray, most: int) -> tuple[bytes, bytes]:
+    """Packed ``(keys, counts)`` sorted by key: the highest whole classes of counts that hold no more than ``most`` bigrams."""
+    least = len(sizes) - int((np.cumsum(sizes[::-1]) <= most).sum())
+
+    def best(batches):
+        for batch in batches:
+            for k, c in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                keys, counts = unpack(k), unpack(c, np.int64)
+                top = count_classes(counts) >= least
+                yield pa.RecordBatch.from_pydict({"keys": [pack(keys[top])], "counts": [pack(counts[top])]})
+
+    rows = bigrams.select("keys", "counts").mapInArrow(best, "keys binary, counts binary").collect()
+    keys = np.concatenate([np.zeros(0, np.uint64), *(unpack(r["keys"]) for r in rows)])
+    counts = np.concatenate([np.zeros(0, np.int64), *(unpack(r["counts"], np.int64) for r in rows)])
+    order = np.argsort(keys)
+    return pack(keys[order]), pack(counts[order])
 
 
 def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary, discounts: np.ndarray) -> Backoff:
@@ -265,9 +343,9 @@ def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary, discounts: np.nd
     indices with the counts of the other words in ``known``.
     """
     size = len(vocabulary.hashes) + 1
-    unigram = vocabulary.log_unigram(np.append(vocabulary.counts, 0))
 
     def sums(batches):
+        unigram = vocabulary.log_unigram(np.append(vocabulary.counts, 0))
         total = np.zeros((3, size))
         for batch in batches:
             for k, c, known in zip(*(batch.column(x).to_pylist() for x in ("keys", "counts", "known"))):
@@ -279,14 +357,14 @@ def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary, discounts: np.nd
                 for i, values in enumerate((counts, discounted(counts, discounts), 10 ** word)):
                     total[i] += np.bincount(context, values, minlength=size)
         at = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *(pa.array(x) for x in total[:, at])],
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *(pa.array(x.astype(np.float32)) for x in total[:, at])],
                                          names=["context", "n", "kept", "covered"])
 
     total = np.zeros((3, size))  # of fixed size, whatever the number of words and bigrams
-    per_context = bigrams.mapInArrow(sums, "context int, n double, kept double, covered double").groupBy("context").agg(
+    per_context = bigrams.mapInArrow(sums, "context int, n float, kept float, covered float").groupBy("context").agg(
         *(F.sum(c).alias(c) for c in ("n", "kept", "covered"))).toPandas()
     total[:, per_context["context"]] = per_context[["n", "kept", "covered"]].to_numpy().T
-    return Backoff(vocabulary, discounts, unigram, *context_weights(*total))
+    return Backoff(vocabulary, discounts, *context_weights(*total), frequent=(pack(np.zeros(0)), pack(np.zeros(0))))
 
 
 def with_word_counts(pairs: DataFrame, words: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataFrame:
@@ -327,12 +405,13 @@ def rare_tables(pairs: DataFrame, backoff: Backoff, buckets: int) -> DataFrame:
                 own, at = np.unique(contexts, return_inverse=True)
                 total = [np.bincount(at, x) for x in (counts, kept, 10 ** unigram)]
                 weight, seen = context_weights(*total)
-                yield _packed([(bucket, pack(own), pack(total[0].astype(np.int64)), pack(weight))], TABLE)
+                yield _packed([(bucket, pack(own), pack(total[0].astype(np.int64)), pack_logs(weight))], TABLE)
             else:
                 at, weight, seen = contexts.astype(np.int64), backoff.weight, backoff.seen
             keys, values = pair_keys(contexts, words), np.log10(kept) + seen[at] - weight[at] - unigram
             order = np.argsort(keys)
-            yield _packed([(buckets + bucket, pack(keys[order]), pack(counts[order]), pack(values[order]))], TABLE)
+            yield _packed([(buckets + bucket, pack(keys[order]), pack(counts[order]),
+                            pack_logs(values[order]))], TABLE)
 
     return pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, TABLE)
 
@@ -346,26 +425,23 @@ class Model:
     backoff: Backoff
 
 
-def fit(docs: DataFrame, vocabulary: int = 1 << 17, text: str = "text") -> Model:
-    """Count all words and bigrams of ``docs``. The ``vocabulary`` most frequent words are kept in arrays and all
-    others in tables, which changes where values are looked up but not the model."""
+def fit(docs: DataFrame, vocabulary: int = 1 << 19, bigrams: int = 1 << 21, text: str = "text") -> Model:
+    """Count all words and bigrams of ``docs``. The ``vocabulary`` most frequent words, and up to ``bigrams`` bigrams of
+    these, are kept in arrays and all others in tables, which changes where values are looked up but not the model."""
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // (6 * BUCKET_TOKENS) + 1
     word_buckets = buckets // 4 + 1  # each text has far fewer rare words than bigrams
-    words = stored(tally(rows, lambda texts: counted(tokenise(texts)[0], word_buckets)))
+    words = stored(tally(rows, lambda tokens, _: counted(tokens, word_buckets)))
     known = choose_vocabulary(words, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(known)
     frequent = len(known.hashes)
 
-    def pairs_of(texts):
-        tokens, sizes = tokenise(texts)
-        if not len(tokens):
-            return
+    def pairs_of(tokens, sizes):
         second = shared.value.codes(tokens)
         first = contexts_of(second, sizes)
         common = (first < frequent) & (second < frequent)
-        for b, *columns in counted(bigram_keys(first[common], second[common]), buckets):
+        for b, *columns in counted(bigram_keys(first[common], second[common]), buckets, bigram_place):
             yield word_buckets + b, *columns
         first, second = first[~common], second[~common]
         _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
@@ -376,12 +452,14 @@ def fit(docs: DataFrame, vocabulary: int = 1 << 17, text: str = "text") -> Model
             yield b, pack(f[order]), pack(c[order]), pack(w[order])
 
     both = stored(tally(rows, pairs_of))
-    discounts = count_discounts(both)
-    bigrams = both.where("words is null").withColumn("bucket", F.col("bucket") - word_buckets)
+    classes = class_sizes(both)
+    discounts = good_turing(classes[:DISCOUNTED + 2])
+    common = both.where("words is null").withColumn("bucket", F.col("bucket") - word_buckets)
     pairs = stored(with_word_counts(both.where("words is not null"), words, known, word_buckets))
-    after_frequent = bigrams.unionByName(pairs.where(F.col("bucket") >= word_buckets), allowMissingColumns=True)
+    after_frequent = common.unionByName(pairs.where(F.col("bucket") >= word_buckets), allowMissingColumns=True)
     backoff = backoff_weights(after_frequent, known, discounts)
-    return Model(stored(rare_tables(pairs, backoff, word_buckets)), bigrams.drop("words"), word_buckets, buckets, backoff)
+    backoff = replace(backoff, frequent=frequent_bigrams(common, class_sizes(common), bigrams))
+    return Model(stored(rare_tables(pairs, backoff, word_buckets)), common.drop("words"), word_buckets, buckets, backoff)
 
 
 def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -403,40 +481,42 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
     names = ("bucket", "keys", "counts", "chunk", "docs", "values")
 
     def ask(batches):
-        # A chunk is the texts of one batch; its rows say what to look up in one bucket, or (bucket -1) need no table.
+        # A chunk is some texts of one task; its rows say what to look up in one bucket, or (bucket -1) need no table.
         backoff = shared.value
-        for batch in small_batches(batches):
-            texts = byte_texts(batch.column("text"))
-            if not texts:
-                continue
-            tokens, sizes = tokenise(texts)
+        for numbers, tokens, sizes in token_chunks(batches):
             codes = backoff.vocabulary.codes(tokens)
             before = contexts_of(codes, sizes)
-            numbers = batch.column("doc_id").fill_null(NO_ID).to_numpy()
-            digest = xxhash.xxh3_64(numbers.tobytes())
-            for t in texts:
-                digest.update(t + b"\0")
+            digest = xxhash.xxh3_64(numbers.tobytes() + sizes.tobytes())
+            digest.update(tokens.tobytes())
             chunk = int(np.uint64(digest.intdigest()).view(np.int64))
-            at = np.repeat(np.arange(len(texts)), sizes)
+            at = np.repeat(np.arange(len(sizes)), sizes)
             common, earlier = codes < frequent, before < frequent
             word = np.where(common, codes, frequent).astype(np.int64)
             counts = np.append(backoff.vocabulary.counts, 1)[word]
             # Each word of a text is once the word and once the context, so both its values are summed here.
             whole = np.where(common, backoff.weight[word] + backoff.unigram[word], 0)
-            sums = [sizes] + [np.bincount(at, x, minlength=len(texts))
+            both = common & earlier
+            keys = bigram_keys(before[both], codes[both])
+            held_keys, values = backoff.bigrams
+            place = np.searchsorted(held_keys, keys)
+            held = held_keys[place] == keys
+            here = np.flatnonzero(both)[held]
+            whole[here] += values[place[held]]
+            both[here] = False
+            sums = [sizes] + [np.bincount(at, x, minlength=len(sizes))
                               for x in (common, np.where(common, np.log10(counts + 0.1), 0), whole)]
             out = [(-1, pack(numbers), pack(np.concatenate(sums).astype(float)), chunk, b"")]
-            both, pairs = common & earlier, pair_keys(before, codes)
+            pairs = pair_keys(before, codes)
             for first, buckets, chosen, asked, placed in (
                     (0, nwb, ~common, tokens, tokens), (nwb, nwb, ~earlier, pairs, before),
-                    (2 * nwb, nwb, earlier & ~common, pairs, codes), (3 * nwb, nbb, both, bigram_keys(before, codes), None)):
+                    (2 * nwb, nwb, earlier & ~common, pairs, codes), (3 * nwb, nbb, both, bigram_keys(before, codes), bigram_place(bigram_keys(before, codes)))):
                 asked, r = asked[chosen], at[chosen]
                 order = np.lexsort((r, asked))
                 k, r = asked[order], r[order]
                 if len(k):
                     new = np.flatnonzero(np.append(True, (k[1:] != k[:-1]) | (r[1:] != r[:-1])))
                     n = np.diff(np.append(new, len(k)))
-                    place = bucket_of(k[new] if placed is None else placed[chosen][order][new], buckets)
+                    place = bucket_of(placed[chosen][order][new], buckets)
                     out += [(first + b, pack(kk), pack(nn), chunk, pack(rr)) for b, kk, rr, nn in _by_place(place, k[new], r[new], n)]
             yield _packed(out, ASKED)
 
@@ -448,7 +528,7 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
                     yield answered([(chunk, k, n)])
                     continue
                 if docs_at is None:  # the table of a bucket comes before what is asked of it
-                    table, at_bucket = (unpack(k), unpack(n, np.int64), v and unpack(v, np.float64)), b
+                    table, at_bucket = (unpack(k), unpack(n, np.int64), v and unpack_logs(v)), b
                     continue
                 keys, times, at = unpack(k), unpack(n, np.int64), unpack(docs_at, np.int64)
                 counts, values = np.zeros(len(keys), np.int64), np.zeros(len(keys))
@@ -486,10 +566,11 @@ def score(docs: DataFrame, model: Model, is_held_out: Column, doc_id: str = "doc
                 if chunk != held:
                     if held is not None:
                         yield rows()
-                    held, copies, sums = chunk, 0, np.zeros((4, CHUNK_ROWS))
+                    held, copies, sums = chunk, 0, np.zeros((4, 0))
                 if own is not None:
                     ids, copies = unpack(own, np.int64), copies + 1
                 values = unpack(part, np.float64).reshape(4, -1)
+                sums = np.pad(sums, ((0, 0), (0, max(0, values.shape[1] - sums.shape[1]))))
                 sums[:, :values.shape[1]] += values
         if held is not None:
             yield rows()
