@@ -207,26 +207,6 @@ def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return contexts * MIX + words
 
 
-def choose_vocabulary(words: DataFrame, size: int) -> Vocabulary:
-    """The ``size`` most frequent words (ties to the smaller hash) of a table made by :func:`tally`."""
-
-    def best(batches):
-        for batch in batches:
-            for k, c in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                keys, counts = unpack(k), unpack(c, np.int64)
-                top = np.lexsort((keys, -counts))[:size]
-                yield pa.RecordBatch.from_pydict({
-                    "key": pa.array(np.append(keys[top], np.uint64(0)).view(np.int64)),
-                    "n": pa.array(np.append(counts[top], counts.sum())), "types": pa.array(np.append(counts[top] * 0, len(keys)))})
-
-    found = words.mapInArrow(best, "key long, n long, types long")
-    tokens, types = found.where("types > 0").agg(F.sum("n"), F.sum("types")).first()
-    rows = found.where("types = 0").orderBy(F.desc("n"), "key").limit(size).toPandas()
-    hashes, counts = rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], counts[order], tokens or 0, types or 0)
-
-
 def good_turing(count_of_counts: np.ndarray, k: int = DISCOUNTED) -> np.ndarray:
     """Discount factors for counts 0 to ``k`` (index 0 is unused); larger counts aren't discounted.
 
@@ -301,25 +281,28 @@ def count_classes(counts: np.ndarray) -> np.ndarray:
     return np.where(counts <= DISCOUNTED + 1, counts, DISCOUNTED + 2 + (8 * np.log2(counts)).astype(np.int64))
 
 
-def class_sizes(bigrams: DataFrame) -> np.ndarray:
-    """How many bigrams have a count of each class."""
+def class_sizes(table: DataFrame) -> tuple[np.ndarray, int]:
+    """How many keys of a table made by :func:`tally` have a count of each class, and the sum of all counts."""
+    classes = COUNT_CLASSES + DISCOUNTED + 3
 
     def sizes(batches):
-        n = np.zeros(COUNT_CLASSES + DISCOUNTED + 3, np.int64)
+        n, total = np.zeros(classes, np.int64), 0
         for batch in batches:
             for c in batch.column("counts").to_pylist():
-                n += np.bincount(count_classes(unpack(c, np.int64)), minlength=len(n))
+                counts = unpack(c, np.int64)
+                n += np.bincount(count_classes(counts), minlength=classes)
+                total += int(counts.sum())
         at = np.flatnonzero(n)
-        yield pa.RecordBatch.from_pydict({"r": pa.array(at, pa.int32()), "n": pa.array(n[at])})
+        yield pa.RecordBatch.from_pydict({"r": pa.array(np.append(at, classes), pa.int32()), "n": pa.array(np.append(n[at], total))})
 
-    n = np.zeros(COUNT_CLASSES + DISCOUNTED + 3, np.int64)
-    for r in bigrams.select("counts").mapInArrow(sizes, "r int, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
+    n = np.zeros(classes + 1, np.int64)
+    for r in table.select("counts").mapInArrow(sizes, "r int, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
         n[r["r"]] = r["n"]
-    return n
+    return n[:-1], int(n[-1])
 
 
-def frequent_bigrams(bigrams: DataFrame, sizes: np.ndarray, most: int) -> tuple[bytes, bytes]:
-    """Packed ``(keys, counts)`` sorted by key: the highest whole classes of counts that hold no more than ``most`` bigrams."""
+def most_frequent(table: DataFrame, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(keys, counts)`` sorted by key: the highest whole classes of counts that hold no more than ``most`` keys."""
     least = len(sizes) - int((np.cumsum(sizes[::-1]) <= most).sum())
 
     def best(batches):
@@ -329,11 +312,17 @@ def frequent_bigrams(bigrams: DataFrame, sizes: np.ndarray, most: int) -> tuple[
                 top = count_classes(counts) >= least
                 yield pa.RecordBatch.from_pydict({"keys": [pack(keys[top])], "counts": [pack(counts[top])]})
 
-    rows = bigrams.select("keys", "counts").mapInArrow(best, "keys binary, counts binary").collect()
+    rows = table.select("keys", "counts").mapInArrow(best, "keys binary, counts binary").collect()
     keys = np.concatenate([np.zeros(0, np.uint64), *(unpack(r["keys"]) for r in rows)])
     counts = np.concatenate([np.zeros(0, np.int64), *(unpack(r["counts"], np.int64) for r in rows)])
     order = np.argsort(keys)
-    return pack(keys[order]), pack(counts[order])
+    return keys[order], counts[order]
+
+
+def choose_vocabulary(words: DataFrame, size: int) -> Vocabulary:
+    """Up to ``size`` of the most frequent words of a table made by :func:`tally`."""
+    sizes, tokens = class_sizes(words)
+    return Vocabulary(*most_frequent(words, sizes, size), tokens, int(sizes.sum()))
 
 
 def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary, discounts: np.ndarray) -> Backoff:
@@ -362,8 +351,9 @@ def backoff_weights(bigrams: DataFrame, vocabulary: Vocabulary, discounts: np.nd
 
     total = np.zeros((3, size))  # of fixed size, whatever the number of words and bigrams
     per_context = bigrams.mapInArrow(sums, "context int, n float, kept float, covered float").groupBy("context").agg(
-        *(F.sum(c).alias(c) for c in ("n", "kept", "covered"))).toPandas()
-    total[:, per_context["context"]] = per_context[["n", "kept", "covered"]].to_numpy().T
+        *(F.sum(c).alias(c) for c in ("n", "kept", "covered"))).toArrow()
+    for row, name in zip(total, ("n", "kept", "covered")):
+        row[per_context["context"].to_numpy()] = per_context[name].to_numpy()
     return Backoff(vocabulary, discounts, *context_weights(*total), frequent=(pack(np.zeros(0)), pack(np.zeros(0))))
 
 
@@ -452,13 +442,13 @@ def fit(docs: DataFrame, vocabulary: int = 1 << 19, bigrams: int = 1 << 21, text
             yield b, pack(f[order]), pack(c[order]), pack(w[order])
 
     both = stored(tally(rows, pairs_of))
-    classes = class_sizes(both)
+    classes, _ = class_sizes(both)
     discounts = good_turing(classes[:DISCOUNTED + 2])
     common = both.where("words is null").withColumn("bucket", F.col("bucket") - word_buckets)
     pairs = stored(with_word_counts(both.where("words is not null"), words, known, word_buckets))
     after_frequent = common.unionByName(pairs.where(F.col("bucket") >= word_buckets), allowMissingColumns=True)
     backoff = backoff_weights(after_frequent, known, discounts)
-    backoff = replace(backoff, frequent=frequent_bigrams(common, class_sizes(common), bigrams))
+    backoff = replace(backoff, frequent=tuple(map(pack, most_frequent(common, class_sizes(common)[0], bigrams))))
     return Model(stored(rare_tables(pairs, backoff, word_buckets)), common.drop("words"), word_buckets, buckets, backoff)
 
 
