@@ -46,7 +46,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, doc_
     # Written first, so that the join below reads two plain shuffles and Spark can split a very common line.
     common = stored(held.groupBy("h1", "h2").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
                     .where(F.col("n") >= min_docs).drop("n"))
-    return held.join(common, ["h1", "h2"]).where("doc < keeper").select("doc", "h1", "h2").distinct()
+    # Dealt out by document at once, which is how the callers gather them.
+    return held.join(common, ["h1", "h2"]).where("doc < keeper").select("doc", "h1", "h2").repartition("doc").distinct()
+
+
+def _key_sets(drops: pa.ListArray) -> list[set[bytes]]:
+    """The hashes in every row of ``drops`` (lists of ``h1`` and ``h2``), as ``_keys`` gives them; null counts as none."""
+    flat = drops.flatten()
+    pairs = np.stack([flat.field("h1").to_numpy(), flat.field("h2").to_numpy()], axis=1)
+    keys = pairs.view("V16").ravel().tolist()
+    ends = np.cumsum(drops.value_lengths().fill_null(0).to_numpy()).tolist()
+    return [set(keys[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, doc_id: str = "doc_id",
@@ -63,11 +73,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     @arrow_udf("struct<text string, n_lines long, n_dropped long>")
     def rebuild(texts: pa.Array, drops: pa.Array) -> pa.Array:
         kept, before, lost = [], [], []
-        for t, drop in zip(byte_texts(texts), drops.to_pylist()):
+        for t, gone in zip(byte_texts(texts), _key_sets(drops)):
             parts = t.split(b"\n")
             before.append(len(parts))
-            if drop:
-                gone = {np.array([d["h1"], d["h2"]], np.int64).tobytes() for d in drop}
+            if gone:
                 parts = [p for p, k in zip(parts, _keys(parts, min_chars)) if k not in gone]
             kept.append(b"\n".join(parts))
             lost.append(before[-1] - len(parts))
