@@ -2,6 +2,7 @@
 
 import math
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -139,3 +140,18 @@ def test_mean_profile_equals_numpy(blobs):
 
 def test_duration_math():
     assert math.isclose(dsp.frame_count(0), 1)
+
+
+def peak_mb(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_pitch_classes_of_a_long_file_take_little_memory():
+    samples = np.random.default_rng(1).normal(0, 0.1, 500_000)
+    assert peak_mb(lambda: dsp.chroma(samples, 22050)) < 80
+    assert np.allclose(dsp.chroma(samples[:40_000], 22050, block=7), dsp.chroma(samples[:40_000], 22050, block=1000))
