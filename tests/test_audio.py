@@ -155,3 +155,9 @@ def test_pitch_classes_of_a_long_file_take_little_memory():
     samples = np.random.default_rng(1).normal(0, 0.1, 500_000)
     assert peak_mb(lambda: dsp.chroma(samples, 22050)) < 80
     assert np.allclose(dsp.chroma(samples[:40_000], 22050, block=7), dsp.chroma(samples[:40_000], 22050, block=1000))
+
+
+def test_stretching_a_long_file_holds_few_spectra():
+    samples = np.random.default_rng(2).normal(0, 0.1, 1_000_000)
+    assert peak_mb(lambda: dsp.stretch(samples, 1.2)) < 50
+    assert np.allclose(dsp.stretch(samples[:40_000], 1.3, block=5), dsp.stretch(samples[:40_000], 1.3, block=1000))
