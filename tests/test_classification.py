@@ -1,11 +1,14 @@
 """Labels from stored pictures, on a small library of steady tones made up for the test; and jobs on empty tables."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mixgrid.operators import dsp
+from mixgrid.operators import ml as features
 from mixgrid.plans import audio, ml
 from mixgrid.sources.tables import SCHEMAS
 
@@ -75,3 +78,14 @@ def test_an_empty_mix_id_stays_empty(spark, tmp_path):
     folder = write_tables(spark, tmp_path, mix_catalog=[record], library_files=[("/lib/a.wav", 1, now)],
                           audio_blobs=[("/lib/a.wav", tone(300.0, 8000, 1))])
     assert [r.mix_id for r in audio.export_features_by_mix(spark, folder).collect()] == [""]
+
+
+def test_picture_features_hold_no_lists_of_numbers():
+    grids = pa.FixedSizeListArray.from_arrays(pa.array(np.full(400 * 8192, -40.0, np.float32)), 8192).cast(pa.list_(pa.float32()))
+    batch = pa.RecordBatch.from_pydict({"path": ["p"] * 400, "track_id": ["t"] * 400, "sample_rate": [22050] * 400,
+                                        "height": [128] * 400, "grid": grids})
+    tracemalloc.start()
+    rows = sum(b.num_rows for b in features._common_axis([batch], 64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 400 and peak < 20e6
