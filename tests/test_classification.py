@@ -91,10 +91,10 @@ def test_picture_features_hold_no_lists_of_numbers():
     assert rows == 400 and peak < 20e6
 
 
-def test_exported_features_are_not_read_back_from_a_file_per_mix(spark, tmp_path):
+def test_exported_features_have_a_file_per_mix(spark, tmp_path):
     now = dt.datetime(2025, 1, 1)
     record = (1, "m", "x", None, None, None, 1, 1, None, None, [("a", "x")], [("Category:G",)], now)
     folder = write_tables(spark, tmp_path, mix_catalog=[record], library_files=[("/lib/a.wav", 1, now)],
                           audio_blobs=[("/lib/a.wav", tone(300.0, 8000, 1)), ("/lib/b.wav", tone(300.0, 8000, 1))])
     out = audio.export_features_by_mix(spark, folder)
-    assert {r.mix_id for r in out.collect()} == {"m", "test"} and not out.inputFiles()
+    assert {r.mix_id for r in out.collect()} == {"m", "test"} and len(out.inputFiles()) == 2
