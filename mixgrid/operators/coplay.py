@@ -93,7 +93,7 @@ def similar_mixes(raw: DataFrame, k: int = 5, hot_threshold: int = 256, max_hot:
     # Pairs sharing a cold track: the cold overlap is counted while the pairs are formed, and the
     # hot overlap is added from the two records' (short) hot-track lists.
     cold_overlap = (cold.join(cold.select("track_id", F.col("src_pos").alias("b")), "track_id")
-                    .where(F.col("src_pos") != F.col("b"))
+                    .where(F.col("src_pos") < F.col("b"))
                     .groupBy(F.col("src_pos").alias("a"), "b").agg(F.count(F.lit(1)).alias("_cold")))
     ha = hot_sets.select(F.col("src_pos").alias("a"), F.col("_h").alias("_ha"))
     hb = hot_sets.select(F.col("src_pos").alias("b"), F.col("_h").alias("_hb"))
@@ -112,13 +112,16 @@ def similar_mixes(raw: DataFrame, k: int = 5, hot_threshold: int = 256, max_hot:
     crowded = hot_sets.where(F.size("_h") > max_hot).select("src_pos")
     direct = (hot.join(crowded, "src_pos").join(hot.select("track_id", F.col("src_pos").alias("b")), "track_id")
               .where(F.col("src_pos") != F.col("b")).select(F.col("src_pos").alias("a"), "b"))
-    hot_pairs = via_subsets.unionByName(direct).unionByName(direct.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    hot_pairs = via_subsets.unionByName(direct).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     left = sets.select(F.col("src_pos").alias("a"), F.col("ids").alias("_ia"))
     right = sets.select(F.col("src_pos").alias("b"), F.col("ids").alias("_ib"))
     via_hot = (hot_pairs.distinct().join(left, "a").join(right, "b")
                .select("a", "b", F.size(F.array_intersect("_ia", "_ib")).cast("long").alias("shared")))
 
-    scored = via_cold.unionByName(via_hot).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    # Up to here each pair stands once, the smaller position first; only the ranking needs both directions.
+    once = via_cold.unionByName(via_hot).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    scored = once.select(ways.alias("_way"), "shared").select("_way.*", "shared")
     order = Window.partitionBy("a").orderBy(F.col("shared").desc(), F.col("b").asc())
     return (scored.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
             .select(F.col("a").alias("src_pos"), "rank", F.col("b").alias("other_src_pos"), "shared"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import shutil
 import tempfile
 
@@ -24,6 +25,11 @@ def test_similar_mixes_exact_with_hot_tracks(spark, sf_mid, odd_dir):
             assert_matches_sql(got, data_dir, co.SIMILAR_MIXES_SQL)
 
 
+def test_similar_mixes_count_each_pair_once(spark, sf_mid):
+    plan = coplay.similar_mixes(read_catalog(spark, sf_mid))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(\(src_pos#\d+L < b#\d+L\) AND \(track_id", plan)
+
+
 def test_co_played_and_transitions(spark, sf_mid):
     assert_matches_sql(co.co_played_tracks(spark, sf_mid), sf_mid, co.CO_PLAYED_TRACKS_SQL)
     assert_matches_sql(co.track_transitions(spark, sf_mid), sf_mid, co.TRACK_TRANSITIONS_SQL)
